@@ -8,7 +8,7 @@ the latest value per key across batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -58,7 +58,12 @@ def latest_per_key(batches: DataFrame, keys: list[str], order: list[str]) -> Dat
             .select("_r.*"))
 
 
-def row_number_latest(batches: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Same as :func:`latest_per_key` using a window; for small tables only."""
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
-    return batches.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+def materialize(spark: SparkSession, df: DataFrame, path: str,
+                partition_by: list[str] | None = None) -> DataFrame:
+    """Persist a derived table that later jobs read, and return the written table.
+
+    Writing cuts the lineage: later jobs read the stored rows instead of recomputing
+    the joins that made them. A rerun replaces the table.
+    """
+    write_table(df, path, partition_by)
+    return spark.read.parquet(path)
