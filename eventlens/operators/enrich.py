@@ -22,14 +22,14 @@ HOUR_MS = 3_600_000
 
 
 def user_department(user_events: DataFrame, department_versions: DataFrame,
-                    how: str = "left") -> DataFrame:
+                    how: str = "left", dedupe: bool = True) -> DataFrame:
     """Each user event with the department version valid at its time.
 
     Output: ``seq, department_id, user_id, name, salary, department_name,
     department_budget, event_time``; with ``how="left"`` an event without a valid
     version keeps its row with null department values.
     """
-    users = distinct_by(user_events, "seq").select(
+    users = (distinct_by(user_events, "seq") if dedupe else user_events).select(
         "seq", "department_id", "user_id", "name", "salary", "event_time")
     joined = as_of_join(users, department_versions, "department_id", "department_id",
                         F.col("event_time"), how=how,

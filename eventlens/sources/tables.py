@@ -23,16 +23,24 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, base_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a table from its earliest file.
+    """Streaming read of the table file ``<base_dir>/<name>.parquet`` from the start.
 
-    The stream watches ``base_dir`` for files named like the table, so new files for
-    the table (``<name>.parquet`` or a folder of that name) arrive as new micro-batches.
+    The stream watches ``base_dir`` for files with exactly that name.
     """
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(base_dir)
+
+
+def read_stream_folder(spark: SparkSession, folder: str, name: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of a landing folder where files of table ``name`` arrive; each
+    new file is read once, from the earliest, in the order files appear."""
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = table_path(base_dir, name)
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: str,
