@@ -66,7 +66,7 @@ def unit_draw(*parts: str | Column) -> Column:
 
 def int_draw(n: int, *parts: str | Column) -> Column:
     """A reproducible uniform integer in [0, n) from the parts."""
-    return F.pmod(F.xxhash64(*[col(p) for p in parts]), F.lit(n)).cast("int")
+    return F.pmod(F.xxhash64(*[col(p) for p in parts]), F.lit(n)).cast("long")
 
 
 def utf8_text(b: str | Column) -> Column:

@@ -38,7 +38,7 @@ MONTH_MS = 30 * 86_400_000
 
 def _pick(options: tuple[str, ...], *parts) -> F.Column:
     return F.element_at(F.array(*[F.lit(o) for o in options]),
-                        int_draw(len(options), *parts) + 1)
+                        (int_draw(len(options), *parts) + 1).cast("int"))
 
 
 def seed_country_risks(user_events: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def generate_logins(users: DataFrame, seed: int = 42, start_ms: int = 1_740_787_
     ``start_ms``; burst logins are one millisecond apart."""
     s = F.lit(seed)
     ids = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    slots = (ids.withColumn("_slots", int_draw(3, s, F.lit("slots"), "user_id") + 1)
+    slots = (ids.withColumn("_slots", (int_draw(3, s, F.lit("slots"), "user_id") + 1).cast("int"))
              .withColumn("slot", F.explode(F.sequence(F.lit(1), F.col("_slots")))))
     burst = unit_draw(s, F.lit("burst"), "user_id", "slot") < F.lit(BURST_PROBABILITY)
     staged = (slots.withColumn("_burst", burst)
