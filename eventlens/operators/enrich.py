@@ -29,8 +29,9 @@ def user_department(user_events: DataFrame, department_versions: DataFrame,
     department_budget, event_time``; with ``how="left"`` an event without a valid
     version keeps its row with null department values.
     """
-    users = (distinct_by(user_events, "seq") if dedupe else user_events).select(
-        "seq", "department_id", "user_id", "name", "salary", "event_time")
+    cols = ["department_id", "user_id", "name", "salary", "event_time"]
+    users = (distinct_by(user_events, "seq", cols=cols) if dedupe
+             else user_events.select("seq", *cols))
     joined = as_of_join(users, department_versions, "department_id", "department_id",
                         F.col("event_time"), how=how,
                         columns=["department_name", "department_budget"], prefix="d_")
@@ -48,8 +49,7 @@ def user_department_inner(user_events: DataFrame, department_versions: DataFrame
 def user_country_risk(user_events: DataFrame, risk_versions: DataFrame) -> DataFrame:
     """User events with the risk level of their country valid at the event's time
     (inner join): ``seq, name, country, salary, risk_level``."""
-    users = distinct_by(user_events, "seq").select("seq", "name", "country", "salary",
-                                                   "event_time")
+    users = distinct_by(user_events, "seq", cols=["name", "country", "salary", "event_time"])
     joined = as_of_join(users, risk_versions, "country", "country", F.col("event_time"),
                         how="inner", columns=["risk_level"], prefix="r_")
     return joined.select("seq", "name", "country", "salary", "risk_level")
@@ -78,7 +78,8 @@ def login_user_pairs(logins: DataFrame, user_rows: DataFrame, within_ms: int = H
     """Pair each login (copies once) with every user row of the same user within
     ``within_ms``. ``user_rows`` carries ``user_id, seq, event_time, country, salary,
     status`` plus any other columns to keep."""
-    l = distinct_by(logins, "seq").select(
+    l = distinct_by(logins, "seq", cols=["user_id", "login_id", "login_status", "device",
+                                         "event_time"]).select(
         F.col("seq").alias("login_seq"), "user_id", "login_id", "login_status", "device",
         F.col("event_time").alias("login_time"))
     u = user_rows.select(F.col("seq").alias(user_seq), F.col("user_id").alias("u_user_id"),
@@ -88,10 +89,15 @@ def login_user_pairs(logins: DataFrame, user_rows: DataFrame, within_ms: int = H
     return pairs
 
 
+def _user_side(user_events: DataFrame) -> DataFrame:
+    return distinct_by(user_events, "seq", cols=["user_id", "country", "salary", "status",
+                                                 "event_time"])
+
+
 def interval_join_logins_users(logins: DataFrame, user_events: DataFrame,
                                within_ms: int = HOUR_MS) -> DataFrame:
     """Every (login, user event) pair of one user at most an hour apart."""
-    pairs = login_user_pairs(logins, distinct_by(user_events, "seq"), within_ms)
+    pairs = login_user_pairs(logins, _user_side(user_events), within_ms)
     return pairs.select("login_seq", "user_seq", "user_id", "login_id", "login_status",
                         "device", "country", "salary", "status", "login_time", "user_time")
 
@@ -111,7 +117,7 @@ def user_activity_stream(logins: DataFrame, user_events: DataFrame, risk_version
                          within_ms: int = HOUR_MS) -> DataFrame:
     """Logins joined to user events within an hour, then to the country risk current at
     the pair's time."""
-    pairs = login_user_pairs(logins, distinct_by(user_events, "seq"), within_ms)
+    pairs = login_user_pairs(logins, _user_side(user_events), within_ms)
     return user_activity(pairs, risk_versions)
 
 
@@ -120,9 +126,9 @@ def high_risk_activity(activity: DataFrame, min_salary: float = 100000.0) -> Dat
     device other than CORPORATE_DEVICE (exact text; a null in any of them drops the row)."""
     return activity.where(
         (F.col("salary") > F.lit(min_salary))
-        & status_is("risk_level", "HIGH")
-        & status_is("login_status", "FAILED")
-        & F.coalesce(F.col("device") != F.lit("CORPORATE_DEVICE"), F.lit(False)))
+        & (F.col("risk_level") == F.lit("HIGH"))
+        & (F.col("login_status") == F.lit("FAILED"))
+        & (F.col("device") != F.lit("CORPORATE_DEVICE")))
 
 
 def profile_versions(user_events: DataFrame) -> DataFrame:

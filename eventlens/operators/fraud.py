@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import alert_text, is_failed, tumbling_window
+from eventlens.functions.columns import alert_text, tumbling_window
 from eventlens.operators.scans import running_count, running_max_before
 from eventlens.sources.tables import distinct_by
 
@@ -20,14 +20,19 @@ WINDOW_SIZE = "10 minutes"
 THRESHOLD = 5
 
 
-def failed_logins(logins: DataFrame, dedupe: bool = True) -> DataFrame:
+def failed_logins(logins: DataFrame, dedupe: bool = True,
+                  cols: list[str] | None = None) -> DataFrame:
     """Logins whose status is exactly ``FAILED``; copies of a message kept once.
 
-    The status filter runs before deduplication (copies are equal in every column), so
-    only failed rows are shuffled.
+    The status test is a plain equality, so it reaches the Parquet scan as a pushed
+    filter; it runs before deduplication (copies are equal in every column), so only
+    failed rows are shuffled. ``cols`` limits the columns kept (with ``seq`` when
+    deduplicating; ``dedupe=False`` is for inputs already free of copies).
     """
-    failed = logins.where(is_failed("login_status"))
-    return distinct_by(failed, "seq") if dedupe else failed
+    failed = logins.where(F.col("login_status") == F.lit("FAILED"))
+    if not dedupe:
+        return failed if cols is None else failed.select(*cols)
+    return distinct_by(failed, "seq", cols=cols)
 
 
 def with_window(df: DataFrame, size: str = WINDOW_SIZE, ts: str = "event_time") -> DataFrame:
@@ -51,7 +56,8 @@ def windowed_counts(rows: DataFrame, key: str, size: str = WINDOW_SIZE, ts: str
 def tumbling_failed_counts(logins: DataFrame, size: str = WINDOW_SIZE,
                            dedupe: bool = True) -> DataFrame:
     """Failed logins per user and tumbling window, every window with at least one."""
-    return windowed_counts(failed_logins(logins, dedupe), "user_id", size)
+    failed = failed_logins(logins, dedupe, cols=["user_id", "event_time"])
+    return windowed_counts(failed, "user_id", size)
 
 
 def over_threshold(counts: DataFrame, threshold: int = THRESHOLD,
@@ -82,7 +88,7 @@ def alert_records(alerts: DataFrame) -> DataFrame:
 def count_changes(logins: DataFrame, size: str = WINDOW_SIZE) -> DataFrame:
     """The running failed count of each (user, window) after every failed login, in
     ``seq`` order: one row per failed login, as an emit-changes aggregate publishes."""
-    failed = with_window(failed_logins(logins), size)
+    failed = with_window(failed_logins(logins, cols=["user_id", "event_time"]), size)
     counted = running_count(failed, ["user_id", "window_start"], "seq", "running_count")
     return counted.select("seq", "user_id", "window_start", "window_end", "running_count")
 
@@ -104,7 +110,8 @@ def flag_late(logins: DataFrame, size: str = WINDOW_SIZE, grace_ms: int = 0) ->
     ``event_time`` among earlier failed logins of that partition. A row is late when
     that stream time has reached its window end plus the grace period.
     """
-    failed = with_window(failed_logins(logins), size)
+    failed = with_window(failed_logins(logins, cols=["user_id", "topic_partition", "event_time"]),
+                         size)
     timed = running_max_before(failed, ["topic_partition"], "seq", "event_time", "_stream_time")
     close = F.col("window_end") + F.expr(f"INTERVAL {int(grace_ms)} MILLISECONDS")
     return (timed.withColumn("is_late", F.coalesce(F.col("_stream_time") >= close, F.lit(False)))
@@ -140,7 +147,7 @@ def fraud_activity(logins: DataFrame, user_ids: DataFrame, retention_start=None)
 
 def lifetime_failed_over_threshold(logins: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """Users with more than ``threshold`` failed logins over the whole input (no windows)."""
-    counts = (failed_logins(logins).groupBy("user_id")
+    counts = (failed_logins(logins, cols=["user_id"]).groupBy("user_id")
               .agg(F.count(F.lit(1)).alias("failed_count")))
     return over_threshold(counts, threshold)
 
@@ -149,7 +156,8 @@ def ip_failed_bursts(logins: DataFrame, size: str = WINDOW_SIZE,
                      threshold: int = THRESHOLD) -> DataFrame:
     """Source addresses with more than ``threshold`` failed logins in a tumbling window,
     with the number of distinct accounts those logins targeted."""
-    failed = failed_logins(logins.where(F.col("ip").isNotNull()))
+    failed = failed_logins(logins.where(F.col("ip").isNotNull()),
+                           cols=["user_id", "ip", "event_time"])
     counts = (failed.groupBy(F.col("ip"), tumbling_window("event_time", size).alias("w"))
               .agg(F.count(F.lit(1)).alias("failed_count"),
                    F.count_distinct("user_id").alias("distinct_users"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import epoch_ms, int_draw, unit_draw, uuid_text
+from eventlens.sources.tables import distinct_by
 
 # Country codes the generator draws from, and those rated HIGH risk.
 COUNTRIES = ("USA", "IN", "UK", "BR", "CA", "FR", "DE", "CN", "RU", "NG")
@@ -112,7 +113,7 @@ def inject_failed_bursts(logins: DataFrame, targets: DataFrame, n: int = BURST_S
     at_ms = int(datetime.fromisoformat(at).replace(tzinfo=timezone.utc).timestamp() * 1000)
     t = F.timestamp_millis(F.lit(at_ms))
     cols = ["login_id", "user_id", "login_status", "device", "ip", "login_time", "event_time"]
-    originals = logins.dropDuplicates(["seq"]).select(*cols, F.lit(False).alias("injected"))
+    originals = distinct_by(logins, "seq", cols=cols).select(*cols, F.lit(False).alias("injected"))
     ids = targets.select("user_id").where(F.col("user_id").isNotNull()).distinct()
     injected = (ids.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(n))))
                 .select(uuid_text(F.lit("injected"), F.lit(at), "user_id", "k").alias("login_id"),

@@ -24,9 +24,9 @@ MESSAGE_KEY = ("topic", "partition", "offset")
 NEEDLE = "FAILED"
 
 
-def messages(log: DataFrame) -> DataFrame:
+def messages(log: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """One row per message: rows sharing (topic, partition, offset) are copies."""
-    return distinct_by(log, *MESSAGE_KEY)
+    return distinct_by(log, *MESSAGE_KEY, cols=cols)
 
 
 def value_contains(needle: str = NEEDLE):
@@ -40,7 +40,8 @@ def payload_contains(log: DataFrame, topic: str = "login-events",
                      needle: str = NEEDLE) -> DataFrame:
     """Messages of ``topic`` whose value bytes contain ``needle``."""
     kept = log.where((F.col("topic") == topic) & value_contains(needle))
-    return messages(kept).select("topic", "partition", "offset", "key", "timestamp")
+    return messages(kept, cols=["key", "timestamp"]).select(
+        "topic", "partition", "offset", "key", "timestamp")
 
 
 def raw_fraud_alerts(log: DataFrame, topic: str = "login-events", size: str = "10 minutes",
@@ -48,7 +49,7 @@ def raw_fraud_alerts(log: DataFrame, topic: str = "login-events", size: str = "1
     """The alert rule over raw messages: values containing ``needle``, grouped by the
     key bytes, counted in tumbling windows on the message timestamp."""
     kept = messages(log.where((F.col("topic") == topic) & value_contains(needle)
-                              & F.col("key").isNotNull()))
+                              & F.col("key").isNotNull()), cols=["key", "timestamp"])
     counts = (kept.groupBy(F.col("key"), tumbling_window("timestamp", size).alias("w"))
               .agg(F.count(F.lit(1)).alias("failed_count"))
               .where(F.col("failed_count") > threshold))
@@ -60,7 +61,8 @@ def raw_fraud_alerts(log: DataFrame, topic: str = "login-events", size: str = "1
 def schema_usage(log: DataFrame, schema_fields: DataFrame) -> DataFrame:
     """Messages per topic and header schema id (null id: no valid header), with the
     subject and version of the id and the first and last timestamps."""
-    counted = (messages(log).withColumn("schema_id", header_schema_id("value"))
+    counted = (messages(log, cols=["value", "timestamp"])
+               .withColumn("schema_id", header_schema_id("value"))
                .groupBy("topic", "schema_id")
                .agg(F.count(F.lit(1)).alias("messages"),
                     F.min("timestamp").alias("first_timestamp"),
@@ -190,7 +192,7 @@ def _mode_table(spark) -> DataFrame:
 
 def messages_per_schema(log: DataFrame) -> DataFrame:
     """Stored messages per header schema id."""
-    return (messages(log).withColumn("schema_id", header_schema_id("value"))
+    return (messages(log, cols=["value"]).withColumn("schema_id", header_schema_id("value"))
             .where(F.col("schema_id").isNotNull())
             .groupBy("schema_id").agg(F.count(F.lit(1)).alias("records")))
 

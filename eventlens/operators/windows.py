@@ -17,7 +17,8 @@ def hopping_login_stats(logins: DataFrame, size: str = "30 minutes",
     window before a partial aggregation, so the shuffle carries one partial count per
     task and group). A login with another or null status still makes its windows appear.
     """
-    rows = distinct_by(logins, "seq") if dedupe else logins
+    cols = ["user_id", "login_status", "event_time"]
+    rows = distinct_by(logins, "seq", cols=cols) if dedupe else logins
     return (rows.groupBy(F.col("user_id"), hopping_window("event_time", size, advance).alias("w"))
             .agg(F.count_if(status_is("login_status", "FAILED")).alias("fail_count"),
                  F.count_if(status_is("login_status", "SUCCESS")).alias("success_count"))

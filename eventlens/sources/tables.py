@@ -59,10 +59,15 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: str,
     return df.select("key", "value", "topic", "partition", "offset", "timestamp")
 
 
-def distinct_by(df: DataFrame, *keys: str) -> DataFrame:
-    """One row per key where rows sharing the key are copies of one message.
+def distinct_by(df: DataFrame, *keys: str, cols: list[str] | None = None) -> DataFrame:
+    """One row per key, where rows sharing the key are copies of one message.
 
-    Deduplication is a hash aggregate: rows are combined map-side before the shuffle on
-    the key, so repeated copies cost little network traffic.
+    Copies are equal in every column, so this is a plain ``distinct`` over the key and
+    the columns a caller needs (``cols``; all columns by default). That runs as a hash
+    aggregate that combines copies map-side before the shuffle, and projecting first
+    keeps unused columns out of the shuffle.
     """
-    return df.dropDuplicates(list(keys))
+    if cols is not None:
+        wanted = list(dict.fromkeys([*keys, *cols]))
+        df = df.select(*wanted)
+    return df.distinct()
