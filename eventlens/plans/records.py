@@ -16,15 +16,18 @@ LOGIN_SUBJECT = "login-events-value"
 USER_SUBJECT = "user-events-value"
 
 
-def _decoded(spark: SparkSession, base_dir: str) -> DataFrame:
+def _decoded(spark: SparkSession, base_dir: str, schemas: logio.SchemaSet | None = None) -> DataFrame:
     log = records.messages(read_table(spark, base_dir, "topic_log"))
-    return logio.decode_records(log, read_table(spark, base_dir, "schema_fields"))
+    schemas = schemas or logio.SchemaSet.load(read_table(spark, base_dir, "schema_fields"))
+    return logio.decode_records(log, schemas)
 
 
-def write_decoded(spark: SparkSession, decoded: DataFrame, schema_fields: DataFrame,
+def write_decoded(spark: SparkSession, decoded: DataFrame, schema_fields: "DataFrame | logio.SchemaSet",
                   root: str) -> DataFrame:
     """Write all decoded messages, one typed table per topic for readable records and a
     quarantine table for unreadable ones; return the table of all messages."""
+    if not isinstance(schema_fields, logio.SchemaSet):
+        schema_fields = logio.SchemaSet.load(schema_fields)
     stored = materialize(spark, decoded, f"{root}/messages")
     for topic in TOPICS:
         write_table(logio.typed_records(stored, schema_fields, topic),
@@ -36,8 +39,8 @@ def write_decoded(spark: SparkSession, decoded: DataFrame, schema_fields: DataFr
 def decode_topic_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every message decoded by its schema id; readable records also land in typed
     per-topic tables, unreadable ones in a quarantine with the reason and raw bytes."""
-    schema_fields = read_table(spark, base_dir, "schema_fields")
-    return write_decoded(spark, _decoded(spark, base_dir), schema_fields,
+    schemas = logio.SchemaSet.load(read_table(spark, base_dir, "schema_fields"))
+    return write_decoded(spark, _decoded(spark, base_dir, schemas), schemas,
                          work_dir(spark, "decode_topic_log"))
 
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.functions.columns import big_endian_uint, utf8_text, utf8_valid
-from eventlens.operators.changelog import broadcast_if_small
 from eventlens.schemas import AVRO_TYPES
 from eventlens.sources import avro
 
@@ -52,17 +51,54 @@ def registry(schema_fields: DataFrame) -> DataFrame:
     return schema_fields.select("schema_id", "subject", "version").distinct()
 
 
+class SchemaSet:
+    """The registered schemas, collected once (after a size check) for use as codec
+    metadata: field layouts per schema id, and the id-to-subject table."""
+
+    def __init__(self, rows: list):
+        self.rows = rows
+        fields: dict[int, list[tuple[int, str, str]]] = {}
+        self.ids: dict[int, tuple[str, int]] = {}
+        for r in rows:
+            fields.setdefault(int(r.schema_id), []).append((int(r.position), r.name, r.type))
+            self.ids[int(r.schema_id)] = (r.subject, int(r.version))
+        self.layouts = {sid: ([n for _, n, _ in sorted(f)], [t for _, _, t in sorted(f)])
+                        for sid, f in fields.items()}
+
+    @classmethod
+    def load(cls, schema_fields: DataFrame) -> "SchemaSet":
+        rows = (schema_fields.select("subject", "version", "schema_id", "position", "name", "type")
+                .distinct().limit(MAX_SCHEMA_ROWS + 1).collect())
+        if len(rows) > MAX_SCHEMA_ROWS:
+            raise ValueError("schema table too large to use as codec metadata")
+        return cls(rows)
+
+    def registry_frame(self, spark) -> DataFrame:
+        """``_sid, subject, version`` as a small DataFrame, marked for broadcast (its size
+        is the number of registered schemas)."""
+        rows = [(sid, subj, ver) for sid, (subj, ver) in sorted(self.ids.items())]
+        return F.broadcast(spark.createDataFrame(rows, "_sid int, subject string, version int"))
+
+    def struct_of_topic(self, topic: str) -> T.StructType:
+        """Every field any version of the topic's subject has, typed as in the latest
+        version that has it."""
+        latest: dict[str, tuple[int, int, str]] = {}
+        subject = subject_of(topic)
+        for r in sorted((r for r in self.rows if r.subject == subject),
+                        key=lambda r: (r.version, r.position)):
+            latest[r.name] = (r.version, r.position, r.type)
+        ordered = sorted(latest.items(), key=lambda kv: (kv[1][1], kv[0]))
+        return T.StructType([T.StructField(n, AVRO_TYPES.get(t, T.StringType()))
+                             for n, (_, _, t) in ordered])
+
+
+def as_schema_set(schema_fields: "DataFrame | SchemaSet") -> SchemaSet:
+    return schema_fields if isinstance(schema_fields, SchemaSet) else SchemaSet.load(schema_fields)
+
+
 def schema_layouts(schema_fields: DataFrame) -> dict[int, tuple[list[str], list[str]]]:
     """Field names and types per schema id, in position order (bounded metadata)."""
-    rows = (schema_fields.select("schema_id", "position", "name", "type").distinct()
-            .limit(MAX_SCHEMA_ROWS + 1).collect())
-    if len(rows) > MAX_SCHEMA_ROWS:
-        raise ValueError("schema table too large to use as codec metadata")
-    layouts: dict[int, list[tuple[int, str, str]]] = {}
-    for r in rows:
-        layouts.setdefault(int(r.schema_id), []).append((int(r.position), r.name, r.type))
-    return {sid: ([n for _, n, _ in sorted(f)], [t for _, _, t in sorted(f)])
-            for sid, f in layouts.items()}
+    return SchemaSet.load(schema_fields).layouts
 
 
 def body_decoder(layouts: dict[int, tuple[list[str], list[str]]]):
@@ -90,7 +126,7 @@ def body_decoder(layouts: dict[int, tuple[list[str], list[str]]]):
     return decode_bodies
 
 
-def decode_records(log: DataFrame, schema_fields: DataFrame) -> DataFrame:
+def decode_records(log: DataFrame, schema_fields: "DataFrame | SchemaSet") -> DataFrame:
     """Decode every message by its schema id.
 
     Output: ``topic, partition, offset, timestamp, key`` (UTF-8 text, invalid bytes
@@ -98,8 +134,9 @@ def decode_records(log: DataFrame, schema_fields: DataFrame) -> DataFrame:
     unreadable), ``error`` (null, ``null_value``, ``bad_magic``, ``unknown_schema`` or
     ``bad_body``) and ``raw`` (the value bytes of unreadable messages).
     """
-    reg = broadcast_if_small(registry(schema_fields).withColumnRenamed("schema_id", "_sid"))
-    decoder = body_decoder(schema_layouts(schema_fields))
+    schemas = as_schema_set(schema_fields)
+    reg = schemas.registry_frame(log.sparkSession)
+    decoder = body_decoder(schemas.layouts)
     framed = log.withColumn("schema_id", header_schema_id("value"))
     joined = framed.join(reg, framed["schema_id"] == reg["_sid"], "left")
     body = F.when(F.col("_sid").isNotNull(), F.expr("substring(value, 6)"))
@@ -163,22 +200,10 @@ def subject_of(topic: str) -> str:
     return f"{topic}-value"
 
 
-def topic_struct(schema_fields: DataFrame, topic: str) -> T.StructType:
-    """A struct holding every field any version of the topic's subject has, typed as in
-    the latest version that has it (bounded metadata)."""
-    rows = (schema_fields.where(F.col("subject") == subject_of(topic))
-            .select("version", "position", "name", "type").distinct().collect())
-    latest: dict[str, tuple[int, int, str]] = {}
-    for r in sorted(rows, key=lambda r: (r.version, r.position)):
-        latest[r.name] = (r.version, r.position, r.type)
-    ordered = sorted(latest.items(), key=lambda kv: (kv[1][1], kv[0]))
-    return T.StructType([T.StructField(n, AVRO_TYPES.get(t, T.StringType()))
-                         for n, (_, _, t) in ordered])
-
-
-def typed_records(decoded: DataFrame, schema_fields: DataFrame, topic: str) -> DataFrame:
+def typed_records(decoded: DataFrame, schema_fields: "DataFrame | SchemaSet",
+                  topic: str) -> DataFrame:
     """Readable records of one topic as typed columns (fields a version lacks are null)."""
-    struct = topic_struct(schema_fields, topic)
+    struct = as_schema_set(schema_fields).struct_of_topic(topic)
     readable = decoded.where((F.col("topic") == topic) & F.col("error").isNull())
     return readable.select("partition", "offset", "timestamp", "key", "schema_id", "version",
                            F.from_json("record", struct).alias("_r")).select(
