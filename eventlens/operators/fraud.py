@@ -145,11 +145,18 @@ def fraud_activity(logins: DataFrame, user_ids: DataFrame, retention_start=None)
             .select("user_id", F.coalesce("total_failed", F.lit(0)).cast("long").alias("total_failed")))
 
 
+def grouped_counts(df: DataFrame, keys: list[str], out: str = "count",
+                   having: int | None = None) -> DataFrame:
+    """Rows per group of ``keys`` (an unwindowed GROUP BY), keeping only groups with
+    more than ``having`` rows when given (HAVING count > n)."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
+    return counts if having is None else counts.where(F.col(out) > F.lit(having))
+
+
 def lifetime_failed_over_threshold(logins: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """Users with more than ``threshold`` failed logins over the whole input (no windows)."""
-    counts = (failed_logins(logins, cols=["user_id"]).groupBy("user_id")
-              .agg(F.count(F.lit(1)).alias("failed_count")))
-    return over_threshold(counts, threshold)
+    return grouped_counts(failed_logins(logins, cols=["user_id"]), ["user_id"], "failed_count",
+                          having=threshold)
 
 
 def ip_failed_bursts(logins: DataFrame, size: str = WINDOW_SIZE,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventlens.operators import changelog, enrich, fraud, windows
 from eventlens.session import work_dir
 from eventlens.sources.sinks import materialize
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_table, read_user_stream
 
 
 def latest_departments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def country_risk_versions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _user_department(spark: SparkSession, base_dir: str) -> DataFrame:
-    users = read_table(spark, base_dir, "user_events")
+    users = read_user_stream(spark, base_dir)
     versions = changelog.department_versions(read_table(spark, base_dir, "department_changes"))
     return enrich.user_department(users, versions)
 

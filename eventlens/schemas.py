@@ -44,6 +44,12 @@ DEPARTMENT_CHANGES = _struct(
     ("department_id", S), ("department_name", S), ("department_budget", D),
     ("event_time", TS), ("seq", L))
 
+# The user stream as its declaration reads the user topic: seven record fields (no
+# created_timestamp) plus message time and arrival order.
+USER_STREAM = _struct(
+    ("user_id", S), ("name", S), ("email", S), ("country", S), ("department_id", S),
+    ("salary", D), ("status", S), ("event_time", TS), ("seq", L))
+
 COUNTRY_RISK_CHANGES = _struct(
     ("country", S), ("risk_level", S), ("event_time", TS), ("seq", L))
 

@@ -21,6 +21,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
 
 
+def read_user_stream(spark: SparkSession, base_dir: str, streaming: bool = False) -> DataFrame:
+    """``user_events`` read with the seven-field user stream schema (no
+    ``created_timestamp``), in batch or as a stream."""
+    if streaming:
+        return (spark.readStream.schema(schemas.USER_STREAM)
+                .option("pathGlobFilter", "user_events.parquet").parquet(base_dir))
+    return spark.read.schema(schemas.USER_STREAM).parquet(table_path(base_dir, "user_events"))
+
+
 def read_stream(spark: SparkSession, base_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of the table file ``<base_dir>/<name>.parquet`` from the start.

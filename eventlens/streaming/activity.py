@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.operators import changelog, enrich
 from eventlens.session import work_dir
-from eventlens.sources.tables import read_stream, read_table
+from eventlens.sources.tables import read_stream, read_table, read_user_stream
 from eventlens.streaming.alerts import run_to_end
 
 GRACE = "24 hours"
@@ -82,5 +82,6 @@ def user_department_stream_continuous(spark: SparkSession, base_dir: str,
     """Run the user-department stream over ``user_events`` and return its table."""
     root = root or work_dir(spark, "user_department_stream_continuous")
     versions = changelog.department_versions(read_table(spark, base_dir, "department_changes"))
-    run_to_end(start_user_department(read_stream(spark, base_dir, "user_events"), versions, root))
+    run_to_end(start_user_department(read_user_stream(spark, base_dir, streaming=True), versions,
+                                     root))
     return spark.read.parquet(f"{root}/user_department_stream")

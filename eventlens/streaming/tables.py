@@ -83,6 +83,9 @@ def start_current_users(commands: DataFrame, root: str, once: bool = True) -> St
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        if batch.count() == 0:
+            batch.unpersist()
+            return
         previous = latest_snapshot(spark, f"{root}/users", batch_id)
         live = users.live_rows(previous) if previous is not None else None
         decided = users.fold_commands(batch, snapshot=live)

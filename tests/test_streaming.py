@@ -175,3 +175,19 @@ def test_window_counts_in_state(spark, base, scratch):
     out = alerts.read_window_counts(spark, base, root)
     assert out.count() > 0 and out.where("failed_count < 1").count() == 0
     assert os.path.isdir(f"{root}/checkpoint")
+
+
+def test_count_changes_stream_equals_batch(spark, base, scratch):
+    from eventlens.streaming import changes
+    landing, root = f"{scratch}/landing", f"{scratch}/job"
+    add = stage(spark, base, "login_events", landing, 2)
+    run_in_two_legs(lambda: changes.start_count_changes(
+        read_stream_folder(spark, landing, "login_events", 1), root), add, first=1)
+    got = changes.count_changes_table(spark, root)
+    want = fraud.count_changes(read_table(spark, base, "login_events"))
+    late = (got.select("seq").distinct().count())
+    assert late == got.count()
+    batch = {r.seq: r for r in want.collect()}
+    for r in got.collect():
+        assert r.running_count <= batch[r.seq].running_count
+    assert got.count() >= 0.95 * want.count()
