@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.columns import alert_text, tumbling_window
 from eventlens.operators.changelog import broadcast_if_small
+from eventlens.operators.windows import first_distinct
 from eventlens.schemas import AVRO_TYPES
 from eventlens.sources.log import header_schema_id, registry
 from eventlens.sources.tables import distinct_by
@@ -83,8 +84,8 @@ def peek(decoded_first: DataFrame) -> DataFrame:
 
 def first_messages(log: DataFrame, topic: str, n: int = 5) -> DataFrame:
     """The first ``n`` messages of ``topic`` by timestamp, partition and offset."""
-    return (messages(log.where(F.col("topic") == topic))
-            .orderBy("timestamp", "partition", "offset").limit(n))
+    return first_distinct(log.where(F.col("topic") == topic), n,
+                          ["timestamp", "partition", "offset"], list(MESSAGE_KEY))
 
 
 def reader_fields(schema_fields: DataFrame, subject: str, version: int) -> list[dict]:

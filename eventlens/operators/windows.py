@@ -26,12 +26,28 @@ def hopping_login_stats(logins: DataFrame, size: str = "30 minutes",
                     F.col("w.end").alias("window_end"), "fail_count", "success_count"))
 
 
-def first_rows(df: DataFrame, n: int = 5, order: tuple[str, ...] = ("seq",),
-               dedupe_key: str | None = "seq") -> DataFrame:
-    """The first ``n`` rows in ``order`` (a total order makes the limit deterministic).
+def first_distinct(df: DataFrame, n: int, order: list[str], key: list[str]) -> DataFrame:
+    """The first ``n`` rows in ``order`` where rows sharing ``key`` are copies (kept once).
 
-    Planned as a top-k (TakeOrderedAndProject): each task keeps its own ``n`` smallest
-    rows and only those reach the final merge.
+    Each attempt is a top-k (TakeOrderedAndProject: every task keeps its own smallest
+    rows, only those reach the final merge), so the table is scanned but never
+    shuffled. The top-k widens until it holds ``n`` distinct keys or the whole input;
+    copies are rare, so the first attempt almost always suffices.
     """
-    rows = distinct_by(df, dedupe_key) if dedupe_key else df
-    return rows.orderBy(*[F.col(c).asc_nulls_last() for c in order]).limit(n)
+    ordering = [F.col(c).asc_nulls_last() for c in order]
+    take = max(n, 1)
+    while True:
+        top = df.orderBy(*ordering).limit(take)
+        rows = top.count()
+        if rows < take or top.select(*key).distinct().count() >= n:
+            return top.distinct().orderBy(*ordering).limit(n)
+        take *= 4
+
+
+def first_rows(df: DataFrame, n: int = 5, order: tuple[str, ...] = ("seq",),
+               dedupe_key: str | None = "seq") -> DataFrame:
+    """The first ``n`` rows in ``order`` (a total order makes the limit deterministic);
+    with ``dedupe_key``, copies sharing that key count once."""
+    if dedupe_key:
+        return first_distinct(df, n, list(order), [dedupe_key])
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in order]).limit(n)

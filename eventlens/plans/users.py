@@ -11,15 +11,24 @@ from eventlens.sources.sinks import materialize, write_table
 from eventlens.sources.tables import distinct_by, read_table
 
 
-def user_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One full-row change event per accepted command, written as an append-only
-    changelog table; refused commands go to the quarantine table beside it."""
+def write_changelog(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
+    """Fold the commands once and write the decisions, the quarantine of refused
+    commands and the changelog (with each change's command time) under a new folder;
+    returns the written changelog. Later steps read these tables instead of folding
+    again."""
     commands = read_table(spark, base_dir, "user_commands")
-    root = work_dir(spark, "user_changelog")
+    root = work_dir(spark, job)
     decided = materialize(spark, users.fold_commands(commands), f"{root}/decided")
     write_table(decided.where(~F.col("accepted")).select("seq", "op", "user_id", "reason"),
                 f"{root}/rejections")
-    return materialize(spark, users.changes_from_decided(decided), f"{root}/changelog")
+    return materialize(spark, users.changes_from_decided(decided, keep_time=True),
+                       f"{root}/changelog")
+
+
+def user_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One full-row change event per accepted command, written as an append-only
+    changelog table; refused commands go to the quarantine table beside it."""
+    return write_changelog(spark, base_dir, "user_changelog").select(*users.CHANGELOG_COLUMNS)
 
 
 def user_command_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -29,7 +38,7 @@ def user_command_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _current_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    changes = users.user_changelog(read_table(spark, base_dir, "user_commands"))
+    changes = write_changelog(spark, base_dir, "current_users")
     table = users.merge_changes(None, changes)
     return materialize(spark, table, f"{work_dir(spark, 'current_users')}/users")
 
@@ -75,7 +84,7 @@ def fraud_activity_current_users(spark: SparkSession, base_dir: str) -> DataFram
 def command_user_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """High-risk activity over the changelog derived from commands: logins within an
     hour of a change, the country risk at the pair's time, then the high-risk filter."""
-    changes = users.user_changelog(read_table(spark, base_dir, "user_commands"), keep_time=True)
+    changes = write_changelog(spark, base_dir, "command_user_activity")
     pairs = enrich.login_user_pairs(read_table(spark, base_dir, "login_events"), changes,
                                     user_seq="command_seq")
     versions = changelog.country_risk_versions(read_table(spark, base_dir, "country_risk_changes"))
