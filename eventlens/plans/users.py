@@ -11,16 +11,18 @@ from eventlens.sources.sinks import materialize, write_table
 from eventlens.sources.tables import distinct_by, read_table
 
 
-def write_changelog(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
-    """Fold the commands once and write the decisions, the quarantine of refused
-    commands and the changelog (with each change's command time) under a new folder;
-    returns the written changelog. Later steps read these tables instead of folding
-    again."""
+def write_changelog(spark: SparkSession, base_dir: str, job: str,
+                    quarantine: bool = False) -> DataFrame:
+    """Fold the commands once and write the changelog (with each change's command time)
+    under a new folder, and with ``quarantine`` the decisions and the refused commands
+    too; returns the written changelog. Later steps read it instead of folding again."""
     commands = read_table(spark, base_dir, "user_commands")
     root = work_dir(spark, job)
-    decided = materialize(spark, users.fold_commands(commands), f"{root}/decided")
-    write_table(decided.where(~F.col("accepted")).select("seq", "op", "user_id", "reason"),
-                f"{root}/rejections")
+    decided = users.fold_commands(commands)
+    if quarantine:
+        decided = materialize(spark, decided, f"{root}/decided")
+        write_table(decided.where(~F.col("accepted")).select("seq", "op", "user_id", "reason"),
+                    f"{root}/rejections")
     return materialize(spark, users.changes_from_decided(decided, keep_time=True),
                        f"{root}/changelog")
 
@@ -28,7 +30,8 @@ def write_changelog(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
 def user_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     """One full-row change event per accepted command, written as an append-only
     changelog table; refused commands go to the quarantine table beside it."""
-    return write_changelog(spark, base_dir, "user_changelog").select(*users.CHANGELOG_COLUMNS)
+    return write_changelog(spark, base_dir, "user_changelog", quarantine=True).select(
+        *users.CHANGELOG_COLUMNS)
 
 
 def user_command_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
