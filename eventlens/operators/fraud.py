@@ -79,12 +79,6 @@ def fraud_alerts(logins: DataFrame, size: str = WINDOW_SIZE, threshold: int = TH
     return format_alerts(over_threshold(counts, threshold))
 
 
-def alert_records(alerts: DataFrame) -> DataFrame:
-    """Alerts as keyed text records: ``key`` = user id, ``value`` = alert text."""
-    return alerts.select(F.col("user_id").alias("key"), F.col("alert").alias("value"),
-                         "window_start", "window_end", "failed_count")
-
-
 def count_changes(logins: DataFrame, size: str = WINDOW_SIZE) -> DataFrame:
     """The running failed count of each (user, window) after every failed login, in
     ``seq`` order: one row per failed login, as an emit-changes aggregate publishes."""

@@ -133,16 +133,6 @@ def user_command_rejections(commands: DataFrame, snapshot: DataFrame | None = No
     return refused.select("seq", "op", "user_id", "reason")
 
 
-def current_from_changelog(changes: DataFrame, keep_seq: bool = False) -> DataFrame:
-    """The table after the changes: per user id the latest change, absent when it is a
-    delete. One aggregate (max by ``seq``), combined map-side."""
-    payload = F.struct(*[F.col(c) for c in CHANGELOG_COLUMNS])
-    latest = (changes.groupBy("user_id").agg(F.max_by(payload, F.col("seq")).alias("_c"))
-              .select("_c.*"))
-    current = latest.where(F.col("op") != "delete")
-    return current.select(*TABLE_COLUMNS, *(["seq"] if keep_seq else []))
-
-
 def merge_changes(table: DataFrame | None, changes: DataFrame) -> DataFrame:
     """Merge changelog rows into a stored table keyed by user id.
 

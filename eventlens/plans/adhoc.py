@@ -14,7 +14,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import changelog, enrich
-from eventlens.sources.tables import distinct_by, read_table
+from eventlens.sources.sinks import read_batches, write_batch
+from eventlens.sources.tables import distinct_by, read_stream, read_table, read_user_stream
 
 DEFAULT_LIMIT = 5
 
@@ -89,3 +90,77 @@ def run_example_select(spark: SparkSession, base_dir: str) -> DataFrame:
     the default limit: the five busiest (user, window) failure counts."""
     register_views(spark, base_dir)
     return run_select(spark, EXAMPLE_SELECT)
+
+
+def register_stream_views(spark: SparkSession, base_dir: str) -> list[str]:
+    """Register the same five views with the event tables read as streams:
+    ``login_stream``, ``user_stream`` and ``user_activity_stream`` are streaming (copies
+    of a message dropped within a day's watermark), the two dimension tables are their
+    current batch tables."""
+    from eventlens.streaming.activity import GRACE, activity_stream_rows
+    logins = read_stream(spark, base_dir, "login_events")
+    users = read_user_stream(spark, base_dir, streaming=True)
+    risks = read_table(spark, base_dir, "country_risk_changes")
+    views = {
+        "login_stream": logins.withWatermark("event_time", GRACE).dropDuplicates(["seq", "event_time"]),
+        "user_stream": users.withWatermark("event_time", GRACE).dropDuplicates(["seq", "event_time"]),
+        "user_activity_stream": activity_stream_rows(
+            logins, read_stream(spark, base_dir, "user_events"),
+            changelog.country_risk_versions(risks)),
+        "department_table": changelog.latest_departments(
+            read_table(spark, base_dir, "department_changes")),
+        "country_risk_table": changelog.latest_country_risks(risks),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)
+
+
+def run_select_stream(spark: SparkSession, sql: str, root: str, mode: str = "append",
+                      default_limit: int = DEFAULT_LIMIT, once: bool = True) -> DataFrame:
+    """Run one SELECT over streaming views continuously (``once``: until the input is
+    read), each micro-batch's output written under ``<root>/rows`` keyed by batch id;
+    returns the rows written. Without a trailing LIMIT at most ``default_limit`` rows
+    are produced. ``mode`` is the output mode: append for row queries, update or
+    complete for aggregates."""
+    from eventlens.streaming.alerts import run_to_end
+    text = check_select(sql)
+    df = spark.sql(text)
+    if not df.isStreaming:
+        raise RejectedStatement("the statement reads no stream; use run_select")
+    if not _TRAILING_LIMIT.search(_QUOTED.sub("''", text)):
+        df = df.limit(default_limit)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{root}/rows", batch_id)
+
+    writer = (df.writeStream.outputMode(mode).foreachBatch(sink)
+              .option("checkpointLocation", f"{root}/checkpoint"))
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="5 seconds")
+    run_to_end(writer.start())
+    try:
+        return read_batches(spark, f"{root}/rows")
+    except Exception:
+        return spark.createDataFrame([], df.schema)
+
+
+# A continuous windowed count: the busiest (user, 10-minute window) failure counts.
+EXAMPLE_STREAM_SELECT = """
+SELECT user_id, window.start AS window_start, window.end AS window_end,
+       count(*) AS failed_count
+FROM (SELECT * FROM login_stream WHERE login_status = 'FAILED')
+GROUP BY user_id, window(event_time, '10 minutes')
+ORDER BY failed_count DESC, user_id, window_start
+"""
+
+
+def run_example_select_stream(spark: SparkSession, base_dir: str,
+                              root: str | None = None) -> DataFrame:
+    """Register the streaming views over ``base_dir`` and run the windowed failed-login
+    count continuously in complete mode under the default limit."""
+    from eventlens.session import work_dir
+    register_stream_views(spark, base_dir)
+    root = root or work_dir(spark, "select_stream")
+    rows = run_select_stream(spark, EXAMPLE_STREAM_SELECT, root, mode="complete")
+    latest = rows.agg({"batch_id": "max"}).collect()[0][0]
+    return rows.where(rows.batch_id == latest).drop("batch_id") if latest is not None else rows

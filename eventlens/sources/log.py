@@ -96,11 +96,6 @@ def as_schema_set(schema_fields: "DataFrame | SchemaSet") -> SchemaSet:
     return schema_fields if isinstance(schema_fields, SchemaSet) else SchemaSet.load(schema_fields)
 
 
-def schema_layouts(schema_fields: DataFrame) -> dict[int, tuple[list[str], list[str]]]:
-    """Field names and types per schema id, in position order (bounded metadata)."""
-    return SchemaSet.load(schema_fields).layouts
-
-
 def body_decoder(layouts: dict[int, tuple[list[str], list[str]]]):
     """A pandas UDF ``(schema_id, body) -> struct<record, ok>``: the body as a JSON
     object of field values when it is exactly one record of the schema."""

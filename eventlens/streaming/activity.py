@@ -26,9 +26,10 @@ ACTIVITY_COLUMNS = ["login_seq", "user_seq", "user_id", "login_id", "login_statu
                     "country", "salary", "risk_level", "event_time"]
 
 
-def activity_rows(logins: DataFrame, user_events: DataFrame, risk_versions: DataFrame,
-                  grace: str = GRACE) -> DataFrame:
-    """Streaming high-risk activity rows from the login and user streams."""
+def activity_stream_rows(logins: DataFrame, user_events: DataFrame, risk_versions: DataFrame,
+                         grace: str = GRACE) -> DataFrame:
+    """Streaming user activity rows (every login-user pair within an hour with the
+    country risk at the pair's time) from the login and user streams."""
     l = (logins.withWatermark("event_time", grace).dropDuplicates(["seq", "event_time"])
          .select(F.col("seq").alias("login_seq"), F.col("user_id").alias("l_user_id"),
                  "login_id", "login_status", "device", F.col("event_time").alias("login_time")))
@@ -39,7 +40,13 @@ def activity_rows(logins: DataFrame, user_events: DataFrame, risk_versions: Data
         AND user_time >= login_time - INTERVAL {WITHIN}
         AND user_time <= login_time + INTERVAL {WITHIN}"""), "inner")
     pairs = pairs.withColumnRenamed("l_user_id", "user_id").drop("u_user_id")
-    return enrich.high_risk_activity(enrich.user_activity(pairs, risk_versions))
+    return enrich.user_activity(pairs, risk_versions)
+
+
+def activity_rows(logins: DataFrame, user_events: DataFrame, risk_versions: DataFrame,
+                  grace: str = GRACE) -> DataFrame:
+    """Streaming high-risk activity rows from the login and user streams."""
+    return enrich.high_risk_activity(activity_stream_rows(logins, user_events, risk_versions, grace))
 
 
 def start_activity(logins: DataFrame, user_events: DataFrame, risk_versions: DataFrame,

@@ -31,3 +31,15 @@ def test_default_limit_and_views(spark, sf0001):
     assert adhoc.run_select(spark, "SELECT * FROM login_stream LIMIT 7").count() == 7
     assert adhoc.run_select(spark, "select * from user_stream limit 2;").count() == 2
     assert adhoc.run_example_select(spark, sf0001).count() == 5
+
+
+def test_streaming_select_with_limit(spark, sf0001, scratch):
+    adhoc.register_stream_views(spark, sf0001)
+    rows = adhoc.run_select_stream(
+        spark, "SELECT login_id FROM login_stream WHERE login_status = 'FAILED'", f"{scratch}/a")
+    assert rows.count() == 5
+    top = adhoc.run_example_select_stream(spark, sf0001, f"{scratch}/b").collect()
+    batch = adhoc.run_example_select(spark, sf0001).collect()
+    assert [r.failed_count for r in top] == [r.failed_count for r in batch]
+    with pytest.raises(adhoc.RejectedStatement):
+        adhoc.run_select_stream(spark, "SELECT * FROM department_table", f"{scratch}/c")
