@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import os
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -86,8 +85,8 @@ def test_encoded_logins_decode_to_the_same_fields(spark, sf001):
         assert r.error == f"missing:{first}"
 
 
-def test_text_view_matches_python_decoding(spark, data_root):
-    log = read_table(spark, os.path.join(data_root, "odd"), "topic_log")
+def test_text_view_matches_python_decoding(spark, odd_dir):
+    log = read_table(spark, odd_dir, "topic_log")
     rows = logio.text_view(log.dropDuplicates(["topic", "partition", "offset"])).collect()
     raw = {(r.topic, r.partition, r.offset): r for r in log.collect()}
     for r in rows:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from eventlens.plans import result_sql, result_sql_names
@@ -13,8 +11,11 @@ from tests.jobs import job
 NAMES = result_sql_names()
 
 
-@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_result_sql(spark, data_root, dataset, name):
-    base = os.path.join(data_root, dataset)
-    assert_same(job(name)(spark, base), base, result_sql(name))
+def test_job_matches_result_sql(spark, sf001, name):
+    assert_same(job(name)(spark, sf001), sf001, result_sql(name))
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_result_sql_on_odd_rows(spark, odd_dir, name):
+    assert_same(job(name)(spark, odd_dir), odd_dir, result_sql(name))

@@ -87,7 +87,19 @@ def test_fold_with_small_blocks_matches(spark):
         scans.carry_forward.__defaults__ = (True, old, "_carried")
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
 def test_stored_commands_match_model(spark, data_root, sf):
-    base = os.path.join(data_root, sf)
-    _compare(spark, read_table(spark, base, "user_commands"))
+    _compare(spark, read_table(spark, os.path.join(data_root, sf), "user_commands"))
+
+
+def test_odd_commands_match_model(spark, odd_dir):
+    _compare(spark, read_table(spark, odd_dir, "user_commands"))
+
+
+def test_users_table_round_trip(spark, scratch):
+    from eventlens.sources.users_table import read_users, write_users
+    df = spark.createDataFrame(EDGE_COMMANDS, schemas.USER_COMMANDS)
+    table = users.live_rows(users.merge_changes(None, users.user_changelog(df)))
+    write_users(table, f"{scratch}/users")
+    write_users(table, f"{scratch}/users")
+    assert sorted(read_users(spark, f"{scratch}/users").collect()) == sorted(table.collect())
