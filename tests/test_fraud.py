@@ -128,3 +128,16 @@ def test_blocked_scans_equal_plain_windows(spark):
                .transform(lambda d: scans.carry_forward(d, ["k"], "seq", ["v"], False, block, "_p"))
                .select("seq", "n", "m", F.col("v_c").alias("c"), F.col("v_p").alias("p")))
         assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_hopping_totals_are_six_times_the_logins(spark, sf001):
+    from eventlens.sources.tables import read_table
+    logins = read_table(spark, sf001, "login_events")
+    per_window = (logins.dropDuplicates(["seq"])
+                  .groupBy(F.col("user_id"), F.window("event_time", "30 minutes", "5 minutes"))
+                  .count().agg(F.sum("count")).collect()[0][0])
+    distinct = logins.dropDuplicates(["seq"]).count()
+    assert per_window == 6 * distinct
+    stats = windows.hopping_login_stats(logins)
+    failed = logins.dropDuplicates(["seq"]).where(F.col("login_status") == "FAILED").count()
+    assert stats.agg(F.sum("fail_count")).collect()[0][0] == 6 * failed

@@ -45,3 +45,12 @@ def test_seeded_dimensions(spark):
     assert risks == {"RU": "HIGH", "ru": "LOW", "ZZ": "LOW"}
     depts = {r.department_id: r.department_name for r in generate.seed_departments(users).collect()}
     assert depts == {"ENG": "ENG Department", "eng": "eng Department"}
+
+
+def test_generated_users_do_not_depend_on_partitioning(spark):
+    a = generate.generate_users(spark, 5_000, seed=9)
+    b = generate.generate_users(spark, 5_000, seed=9).repartition(7)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    salaries = a.agg(F.min("salary"), F.max("salary")).collect()[0]
+    assert 40000 <= salaries[0] and salaries[1] < 140000
+    assert a.select("country").distinct().count() == len(generate.COUNTRIES)
