@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.operators.scans import carry_forward_by
 from eventlens.sources.tables import distinct_by
 
 # Dimension tables up to this many rows are broadcast to every task in joins.
@@ -161,3 +162,27 @@ def latest_departments(changes: DataFrame) -> DataFrame:
 def latest_country_risks(changes: DataFrame) -> DataFrame:
     """The current country risk table: ``country, risk_level, updated_at``."""
     return latest_by_key(changes, "country", ["risk_level"])
+
+
+def as_of_lookup(events: DataFrame, versions: DataFrame, key: str, at: Column,
+                 value_cols: list[str], time_col: str = "event_time", seq: str = "seq",
+                 bucket_micros: int = BUCKET_MICROS) -> DataFrame:
+    """Each event with the values of the latest version of its key at or before ``at``
+    (versions at the same time ordered by ``seq``); nulls when there is none.
+
+    Built as a union of events and versions, ordered per key by time, with the version
+    values carried forward in time-bucket blocks: no event is paired with more than the
+    one version it takes, and a key with a huge number of events or versions is spread
+    over its buckets. Use it where the version table is too large to broadcast.
+    """
+    payload = F.struct(*[F.col(c) for c in value_cols])
+    ev = (events.withColumn("_t", at).withColumn("_kind", F.lit(1))
+          .withColumn("_vseq", F.lit(None).cast("long")))
+    vr = versions.select(F.col(key), F.col(time_col).alias("_t"), F.lit(0).alias("_kind"),
+                         F.col(seq).cast("long").alias("_vseq"), payload.alias("_v"))
+    both = ev.unionByName(vr, allowMissingColumns=True)
+    carried = carry_forward_by(both, [key],
+                               F.floor(F.unix_micros(F.col("_t")) / F.lit(bucket_micros)),
+                               ["_t", "_kind", "_vseq"], ["_v"], inclusive=True, suffix="_c")
+    return (carried.where(F.col("_kind") == 1)
+            .select(*events.columns, *[F.col(f"_v_c.{c}").alias(c) for c in value_cols]))

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import status_is, utc_date
-from eventlens.operators.changelog import as_of_join, blocked_validity_ranges, broadcast_if_small
+from eventlens.operators.changelog import (as_of_join, as_of_lookup, blocked_validity_ranges,
+                                           broadcast_if_small)
 from eventlens.sources.tables import distinct_by
 
 HOUR_MS = 3_600_000
@@ -145,14 +146,13 @@ def profile_versions(user_events: DataFrame) -> DataFrame:
 def alerts_with_profile(alerts: DataFrame, user_events: DataFrame,
                         risk_versions: DataFrame) -> DataFrame:
     """Each alert with the user's profile from the latest user event strictly before the
-    window end, and the risk of that profile's country valid at the window end (left
-    joins)."""
-    versions = profile_versions(user_events)
-    # A profile valid just before window_end: event_time < window_end.
+    window end (ties on time: greater ``seq``), and the risk of that profile's country
+    valid at the window end (left joins: missing values stay null)."""
+    profile_cols = ["name", "country", "department_id", "salary", "status"]
+    users = distinct_by(user_events, "seq", cols=["user_id", *profile_cols, "event_time"])
+    # Strictly before window_end: the latest event at or before one microsecond earlier.
     before_end = F.col("window_end") - F.expr("INTERVAL 1 MICROSECOND")
-    with_profile = as_of_join(alerts, versions, "user_id", "user_id", before_end, how="left",
-                              columns=["name", "country", "department_id", "salary", "status"],
-                              prefix="p_", broadcast_rows=None)
+    with_profile = as_of_lookup(alerts, users, "user_id", before_end, profile_cols)
     with_risk = as_of_join(with_profile, risk_versions, "country", "country",
                            F.col("window_end"), how="left", columns=["risk_level"], prefix="r_")
     return with_risk.select("user_id", "window_start", "window_end", "failed_count", "name",

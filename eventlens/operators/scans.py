@@ -54,12 +54,13 @@ def running_max_before(df: DataFrame, keys: list[str], order_col: str, value_col
             .drop("_blk", "_carry"))
 
 
-def _block_carry(d: DataFrame, keys: list[str], order_col: str,
+def _block_carry(d: DataFrame, keys: list[str], order_cols: list[str],
                  value_cols: list[str]) -> DataFrame:
     """Per (keys, block): for each value column, the last non-null value of all earlier
     blocks of the group."""
+    order = F.struct(*[F.col(c) for c in order_cols])
     per_block = d.groupBy(*keys, "_blk").agg(*[
-        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order_col))).alias(f"_v_{c}")
+        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(f"_v_{c}")
         for c in value_cols])
     earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     return per_block.select(*keys, "_blk", *[
@@ -67,19 +68,29 @@ def _block_carry(d: DataFrame, keys: list[str], order_col: str,
         for c in value_cols])
 
 
-def carry_forward(df: DataFrame, keys: list[str], order_col: str, value_cols: list[str],
-                  inclusive: bool = True, block: int = DEFAULT_BLOCK,
-                  suffix: str = "_carried") -> DataFrame:
-    """For each column in ``value_cols`` add ``<col><suffix>``: the last non-null value of
-    that column in the group, in ``order_col`` order, up to and including this row
-    (``inclusive``) or strictly before it."""
-    d = _with_block(df, order_col, block)
+def carry_forward_by(df: DataFrame, keys: list[str], block: F.Column, order_cols: list[str],
+                     value_cols: list[str], inclusive: bool = True,
+                     suffix: str = "_carried") -> DataFrame:
+    """:func:`carry_forward` with explicit blocks: ``block`` is a column whose value
+    rises with the ``order_cols`` order within a group (a time bucket, say), and
+    ``order_cols`` order the rows inside a block."""
+    d = df.withColumn("_blk", block)
     frame_end = Window.currentRow if inclusive else -1
-    inside = (Window.partitionBy(*keys, "_blk").orderBy(order_col)
+    inside = (Window.partitionBy(*keys, "_blk").orderBy(*order_cols)
               .rowsBetween(Window.unboundedPreceding, frame_end))
-    out = d.join(_block_carry(d, keys, order_col, value_cols), [*keys, "_blk"], "left")
+    out = d.join(_block_carry(d, keys, order_cols, value_cols), [*keys, "_blk"], "left")
     for c in value_cols:
         out = out.withColumn(
             f"{c}{suffix}",
             F.coalesce(F.last(c, ignorenulls=True).over(inside), F.col(f"_carry_{c}")))
     return out.drop("_blk", *[f"_carry_{c}" for c in value_cols])
+
+
+def carry_forward(df: DataFrame, keys: list[str], order_col: str, value_cols: list[str],
+                  inclusive: bool = True, block: int = DEFAULT_BLOCK,
+                  suffix: str = "_carried") -> DataFrame:
+    """For each column in ``value_cols`` add ``<col><suffix>``: the last non-null value of
+    that column in the group, in ``order_col`` order, up to and including this row
+    (``inclusive``) or strictly before it."""
+    return carry_forward_by(df, keys, F.floor(F.col(order_col) / F.lit(block)), [order_col],
+                            value_cols, inclusive, suffix)
