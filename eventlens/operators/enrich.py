@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import status_is, utc_date
-from eventlens.operators.changelog import (as_of_join, as_of_lookup, blocked_validity_ranges,
-                                           broadcast_if_small)
+from eventlens.operators.changelog import as_of_join, as_of_lookup, broadcast_if_small
 from eventlens.sources.tables import distinct_by
 
 HOUR_MS = 3_600_000
@@ -132,17 +131,6 @@ def high_risk_activity(activity: DataFrame, min_salary: float = 100000.0) -> Dat
         & (F.col("device") != F.lit("CORPORATE_DEVICE")))
 
 
-def profile_versions(user_events: DataFrame) -> DataFrame:
-    """Validity ranges of each user's profile: every user event is a version, valid from
-    its time until the user's next event (ties on time ordered by ``seq``). Computed in
-    time buckets, since one account may hold a large share of the user events."""
-    return blocked_validity_ranges(
-        user_events.select("seq", "user_id", "name", "country", "department_id", "salary",
-                           "status", "event_time"),
-        "user_id", ["name", "country", "department_id", "salary", "status"],
-        deletion=F.lit(False))
-
-
 def alerts_with_profile(alerts: DataFrame, user_events: DataFrame,
                         risk_versions: DataFrame) -> DataFrame:
     """Each alert with the user's profile from the latest user event strictly before the
