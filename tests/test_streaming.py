@@ -185,8 +185,8 @@ def test_count_changes_stream_equals_batch(spark, base, scratch):
         read_stream_folder(spark, landing, "login_events", 1), root), add, first=1)
     got = changes.count_changes_table(spark, root)
     want = fraud.count_changes(read_table(spark, base, "login_events"))
-    late = (got.select("seq").distinct().count())
-    assert late == got.count()
+    # Each failed login appears once, replayed copies included.
+    assert got.select("seq").distinct().count() == got.count()
     batch = {r.seq: r for r in want.collect()}
     for r in got.collect():
         assert r.running_count <= batch[r.seq].running_count
