@@ -87,7 +87,11 @@ def start_current_users(commands: DataFrame, root: str, once: bool = True) -> St
             batch.unpersist()
             return
         previous = latest_snapshot(spark, f"{root}/users", batch_id)
-        live = users.live_rows(previous) if previous is not None else None
+        live = None
+        if previous is not None:
+            # Only ids the batch names can change; the fold starts from their rows alone.
+            touched = batch.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+            live = users.live_rows(previous).join(touched, "user_id", "left_semi")
         decided = users.fold_commands(batch, snapshot=live)
         write_batch(users.changes_from_decided(decided, keep_time=True), f"{root}/changelog",
                     batch_id)
