@@ -51,7 +51,9 @@ def read_text_topic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def encode_login_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Login rows as log messages: user id key, value framed under the first login
-    schema; rows with a null field get an error instead of a value."""
+    schema; rows with a null field get an error instead of a value. The encoded
+    messages are also written in the log's shape (key, value, topic, partition, offset,
+    timestamp), with the login's partition, its ``seq`` as the offset and its time."""
     logins = distinct_by(read_table(spark, base_dir, "login_events"), "seq")
     schema_fields = read_table(spark, base_dir, "schema_fields")
     fields = records.reader_fields(schema_fields, LOGIN_SUBJECT, 1)
@@ -61,7 +63,14 @@ def encode_login_records(spark: SparkSession, base_dir: str) -> DataFrame:
     if tuple(names) != LOGIN_FIELDS:
         raise ValueError(f"unexpected login schema fields {names}")
     encoded = logio.encode_records(logins, names, types, schema_id, key="user_id")
-    return encoded.select("seq", "key", "value", "error")
+    root = work_dir(spark, "encode_login_records")
+    stored = materialize(spark, encoded.select("seq", "key", "value", "error", "topic_partition",
+                                               "event_time"), f"{root}/encoded")
+    write_table(stored.where(F.col("value").isNotNull()).select(
+        "key", "value", F.lit("login-events").alias("topic"),
+        F.col("topic_partition").alias("partition"), F.col("seq").alias("offset"),
+        F.col("event_time").alias("timestamp")), f"{root}/log")
+    return stored.select("seq", "key", "value", "error")
 
 
 def payload_contains(spark: SparkSession, base_dir: str) -> DataFrame:
