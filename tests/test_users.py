@@ -103,3 +103,42 @@ def test_users_table_round_trip(spark, scratch):
     write_users(table, f"{scratch}/users")
     write_users(table, f"{scratch}/users")
     assert sorted(read_users(spark, f"{scratch}/users").collect()) == sorted(table.collect())
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
+def test_command_user_activity_matches_brute_force(spark, data_root, sf):
+    sf001 = os.path.join(data_root, sf)
+    from datetime import timedelta as td
+
+    from eventlens.operators import changelog
+    from eventlens.plans import users as jobs
+    cmds = read_table(spark, sf001, "user_commands")
+    rows = [r.asDict() for r in cmds.collect()]
+    times = {r["seq"]: r["event_time"] for r in rows}
+    ids = {r["seq"]: r["uid"] for r in users.fold_commands(cmds).select("seq", "uid").collect()}
+    changes, _, _ = user_model.run(rows, lambda s: ids[s])
+    by_user: dict[str, list] = {}
+    for c in changes:
+        by_user.setdefault(c[2], []).append(c)
+    versions = changelog.country_risk_versions(read_table(spark, sf001, "country_risk_changes")).collect()
+    logins = read_table(spark, sf001, "login_events").dropDuplicates(["seq"]).collect()
+    want = set()
+    for login in logins:
+        for c in by_user.get(login.user_id, []):
+            t_c = times[c[0]]
+            if abs(login.event_time - t_c) > td(hours=1):
+                continue
+            at = max(login.event_time, t_c)
+            country, salary = c[5], c[7]
+            risk = next((v.risk_level for v in versions if v.country == country
+                         and v.valid_from <= at and (v.valid_to is None or at < v.valid_to)), None)
+            if risk is None:
+                continue
+            if (salary is not None and salary > 100000 and risk == "HIGH"
+                    and login.login_status == "FAILED" and login.device is not None
+                    and login.device != "CORPORATE_DEVICE"):
+                want.add((login.seq, c[0]))
+    got = {(r.login_seq, r.command_seq) for r in jobs.command_user_activity(spark, sf001).collect()}
+    assert got == want
+    if sf == "sf0.1":
+        assert want
