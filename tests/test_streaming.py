@@ -35,6 +35,15 @@ def stage(spark, base, name, landing, parts, order="seq"):
     return add_next
 
 
+def _stale_seqs(spark, df, grace_hours=24):
+    """Rows more than ``grace_hours`` behind the latest event time among earlier rows."""
+    from eventlens.operators.scans import running_max_before
+    timed = running_max_before(df.dropDuplicates(["seq"]).withColumn("_all", F.lit(0)),
+                               ["_all"], "seq", "event_time", "_before")
+    late = timed.where(F.col("event_time") < F.col("_before") - F.expr(f"INTERVAL {grace_hours} HOURS"))
+    return {r.seq for r in late.select("seq").collect()}
+
+
 def run_in_two_legs(start, add_next, first=2):
     for _ in range(first):
         add_next()
@@ -76,11 +85,18 @@ def test_hopping_stream_never_exceeds_batch(spark, base, scratch):
     from eventlens.operators.windows import hopping_login_stats
     batch = {(r.user_id, r.window_start): (r.fail_count, r.success_count)
              for r in hopping_login_stats(read_table(spark, base, "login_events")).collect()}
-    got = alerts.hopping_table(spark, root).collect()
-    assert len(got) > 0.95 * len(batch)
-    for r in got:
-        f, s = batch[(r.user_id, r.window_start)]
-        assert r.fail_count <= f and r.success_count <= s
+    got = {(r.user_id, r.window_start): (r.fail_count, r.success_count)
+           for r in alerts.hopping_table(spark, root).collect()}
+    logins = read_table(spark, base, "login_events")
+    stale = _stale_seqs(spark, logins)
+    fresh = logins.where(~F.col("seq").isin(list(stale))) if stale else logins
+    lower = {(r.user_id, r.window_start): (r.fail_count, r.success_count)
+             for r in hopping_login_stats(fresh).collect()}
+    for key, (f, s) in got.items():
+        assert f <= batch[key][0] and s <= batch[key][1]
+    for key, (f, s) in lower.items():
+        assert key in got
+        assert got[key][0] >= f and got[key][1] >= s
 
 
 def test_department_table_stream_equals_latest(spark, base, scratch):
@@ -157,6 +173,10 @@ def test_activity_stream_is_a_subset_and_complete_in_one_batch(spark, base, scra
     split = spark.read.parquet(f"{root2}/filtered_user_activity").collect()
     assert len(split) == len(set(split))
     assert set(split) <= set(want)
+    stale_logins = _stale_seqs(spark, read_table(spark, base, "login_events"))
+    stale_users = _stale_seqs(spark, read_table(spark, base, "user_events"))
+    must = {r for r in want if r.login_seq not in stale_logins and r.user_seq not in stale_users}
+    assert must <= set(split)
 
 
 def test_user_department_stream_equals_batch(spark, base, scratch):
