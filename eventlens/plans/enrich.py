@@ -106,7 +106,10 @@ def risk_level_daily_logins(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _enriched_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    alerts = fraud.fraud_alerts(read_table(spark, base_dir, "login_events"))
+    # The alerts are small; writing them once keeps the profile lookup, which reads its
+    # input twice, from aggregating the whole login log twice.
+    alerts = materialize(spark, fraud.fraud_alerts(read_table(spark, base_dir, "login_events")),
+                         f"{work_dir(spark, 'fraud_alerts_enriched')}/alerts")
     versions = changelog.country_risk_versions(read_table(spark, base_dir, "country_risk_changes"))
     return enrich.alerts_with_profile(alerts, read_table(spark, base_dir, "user_events"), versions)
 
