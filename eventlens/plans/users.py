@@ -18,9 +18,10 @@ def write_changelog(spark: SparkSession, base_dir: str, job: str,
     too; returns the written changelog. Later steps read it instead of folding again."""
     commands = read_table(spark, base_dir, "user_commands")
     root = work_dir(spark, job)
-    decided = users.fold_commands(commands)
+    # The decisions feed two ordered scans; writing them once keeps the first fold from
+    # being computed again for the second.
+    decided = materialize(spark, users.fold_commands(commands), f"{root}/decided")
     if quarantine:
-        decided = materialize(spark, decided, f"{root}/decided")
         write_table(decided.where(~F.col("accepted")).select("seq", "op", "user_id", "reason"),
                     f"{root}/rejections")
     return materialize(spark, users.changes_from_decided(decided, keep_time=True),
