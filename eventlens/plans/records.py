@@ -16,8 +16,12 @@ LOGIN_SUBJECT = "login-events-value"
 USER_SUBJECT = "user-events-value"
 
 
-def _decoded(spark: SparkSession, base_dir: str, schemas: logio.SchemaSet | None = None) -> DataFrame:
-    log = records.messages(read_table(spark, base_dir, "topic_log"))
+def _decoded(spark: SparkSession, base_dir: str, schemas: logio.SchemaSet | None = None,
+             topic: str | None = None) -> DataFrame:
+    log = read_table(spark, base_dir, "topic_log")
+    if topic is not None:
+        log = log.where(F.col("topic") == topic)
+    log = records.messages(log)
     schemas = schemas or logio.SchemaSet.load(read_table(spark, base_dir, "schema_fields"))
     return logio.decode_records(log, schemas)
 
@@ -100,7 +104,7 @@ def schema_usage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _evolved(spark: SparkSession, base_dir: str, topic: str, subject: str,
              version: int) -> DataFrame:
-    decoded = _decoded(spark, base_dir).where((F.col("topic") == topic) & F.col("error").isNull())
+    decoded = _decoded(spark, base_dir, topic=topic).where(F.col("error").isNull())
     return records.evolve_records(decoded, read_table(spark, base_dir, "schema_fields"),
                                   subject, version)
 

@@ -118,7 +118,9 @@ def body_decoder(layouts: dict[int, tuple[list[str], list[str]]]):
                 oks.append(False)
         return pd.DataFrame({"record": records, "ok": oks})
 
-    return decode_bodies
+    # Marked non-deterministic only so the optimizer evaluates it once per row instead
+    # of copying the call into every expression that reads its result.
+    return decode_bodies.asNondeterministic()
 
 
 def decode_records(log: DataFrame, schema_fields: "DataFrame | SchemaSet") -> DataFrame:
