@@ -192,9 +192,13 @@ def test_user_department_stream_equals_batch(spark, base, scratch):
 
 def test_window_counts_in_state(spark, base, scratch):
     root = f"{scratch}/job"
-    out = alerts.read_window_counts(spark, base, root)
-    assert out.count() > 0 and out.where("failed_count < 1").count() == 0
-    assert os.path.isdir(f"{root}/checkpoint")
+    out = alerts.read_window_counts(spark, base, root).collect()
+    assert out and os.path.isdir(f"{root}/checkpoint")
+    full = {(r.user_id, r.window_start): r.failed_count
+            for r in fraud.tumbling_failed_counts(read_table(spark, base, "login_events")).collect()}
+    # One micro-batch read everything, so the windows still in state hold full counts.
+    for r in out:
+        assert r.failed_count == full[(r.user_id, r.window_start)]
 
 
 def test_count_changes_stream_equals_batch(spark, base, scratch):
