@@ -1,9 +1,11 @@
 """Sinks: keyed alert records, written tables and idempotent micro-batch output.
 
-Batch sinks overwrite their own output folder, so a rerun replaces rather than
-duplicates. Micro-batch sinks write each batch under ``batch_id=<n>`` and overwrite
-only that batch's folder, so a batch replayed after a failure lands once; readers take
-the latest value per key across batches.
+Batch jobs write each run into a new folder, so a rerun produces a complete new table
+instead of adding rows to an old one; by default a writer refuses a target that already
+exists rather than deleting it. Micro-batch sinks write each batch under
+``batch_id=<n>`` of their own job folder and replace only that batch's folder, so a
+batch replayed after a failure lands once; readers take the latest value per key across
+batches.
 """
 
 from __future__ import annotations
@@ -12,20 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing a previous run's output."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet at ``path`` (by default ``path`` must not exist yet; pass
+    ``mode="overwrite"`` to replace a table on purpose)."""
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def write_alerts(spark: SparkSession, alerts: DataFrame, path: str) -> DataFrame:
+def write_alerts(spark: SparkSession, alerts: DataFrame, path: str,
+                 mode: str = "errorifexists") -> DataFrame:
     """Write alerts as keyed text records (``key`` = user id, ``value`` = alert text,
     with the window and count) and return the written table."""
     records = alerts.select(F.col("user_id").alias("key"), F.col("alert").alias("value"),
                             "window_start", "window_end", "failed_count")
-    write_table(records, path)
+    write_table(records, path, mode=mode)
     return spark.read.parquet(path)
 
 
@@ -37,8 +42,8 @@ def write_kafka(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch under ``<path>/batch_id=<n>``, replacing an earlier attempt
-    of the same batch (idempotent on the batch id)."""
+    """Write one micro-batch under ``<path>/batch_id=<n>`` of a streaming job's own
+    folder, replacing an earlier attempt of the same batch (idempotent on the batch id)."""
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
 
 

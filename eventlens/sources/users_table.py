@@ -32,14 +32,16 @@ def read_users(spark: SparkSession, location: str, table: str = USERS_TABLE,
 
 
 def write_users(df: DataFrame, location: str, table: str = USERS_TABLE,
-                properties: dict | None = None, batch_size: int = 10_000) -> None:
-    """Replace the users table at ``location`` (``jdbc:`` URL or Parquet path) with ``df``."""
+                properties: dict | None = None, batch_size: int = 10_000,
+                mode: str = "errorifexists") -> None:
+    """Write ``df`` as the users table at ``location`` (``jdbc:`` URL or Parquet path).
+    By default the target must not exist; ``mode="overwrite"`` replaces it on purpose."""
     rows = df.select(*USER_FIELDS)
     if location.startswith("jdbc:"):
-        writer = (rows.write.format("jdbc").mode("overwrite").option("url", location)
+        writer = (rows.write.format("jdbc").mode(mode).option("url", location)
                   .option("dbtable", table).option("batchsize", batch_size))
         for k, v in (properties or {}).items():
             writer = writer.option(k, v)
         writer.save()
         return
-    rows.write.mode("overwrite").parquet(location)
+    rows.write.mode(mode).parquet(location)

@@ -40,10 +40,10 @@ def department_state(changes: DataFrame) -> DataFrame:
 
 
 def start_department_table(changes: DataFrame, root: str, once: bool = True) -> StreamingQuery:
-    """Keep ``<root>/departments`` equal to the current department table."""
+    """Write the current department table after every micro-batch to
+    ``<root>/departments/batch_id=<n>``; the newest batch is the table."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        current = batch.where(~F.col("deleted")).drop("deleted")
-        current.write.mode("overwrite").parquet(f"{root}/departments")
+        write_batch(batch.where(~F.col("deleted")).drop("deleted"), f"{root}/departments", batch_id)
 
     writer = (department_state(changes).writeStream.outputMode("complete").foreachBatch(sink)
               .option("checkpointLocation", f"{root}/checkpoint"))
@@ -51,12 +51,22 @@ def start_department_table(changes: DataFrame, root: str, once: bool = True) ->
     return writer.start()
 
 
+def department_table(spark: SparkSession, root: str) -> DataFrame:
+    """The department table as the newest micro-batch left it."""
+    snap = latest_snapshot(spark, f"{root}/departments", 1 << 62)
+    columns = ["department_id", "department_name", "department_budget", "updated_at"]
+    if snap is None:
+        return spark.createDataFrame(
+            [], "department_id string, department_name string, department_budget double, "
+                "updated_at timestamp")
+    return snap.select(*columns)
+
+
 def department_table_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Maintain the department table from ``department_changes`` read as a stream."""
     root = root or work_dir(spark, "department_table_stream")
     run_to_end(start_department_table(read_stream(spark, base_dir, "department_changes"), root))
-    return spark.read.parquet(f"{root}/departments").select(
-        "department_id", "department_name", "department_budget", "updated_at")
+    return department_table(spark, root)
 
 
 def latest_snapshot(spark: SparkSession, path: str, before: int) -> DataFrame | None:

@@ -104,8 +104,7 @@ def test_department_table_stream_equals_latest(spark, base, scratch):
     add = stage(spark, base, "department_changes", landing, 3)
     run_in_two_legs(lambda: tables.start_department_table(
         read_stream_folder(spark, landing, "department_changes", 1), root), add)
-    got = spark.read.parquet(f"{root}/departments").select(
-        "department_id", "department_name", "department_budget", "updated_at")
+    got = tables.department_table(spark, root)
     want = changelog.latest_departments(read_table(spark, base, "department_changes"))
     assert sorted(got.collect()) == sorted(want.collect())
 

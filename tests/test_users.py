@@ -101,7 +101,9 @@ def test_users_table_round_trip(spark, scratch):
     df = spark.createDataFrame(EDGE_COMMANDS, schemas.USER_COMMANDS)
     table = users.live_rows(users.merge_changes(None, users.user_changelog(df)))
     write_users(table, f"{scratch}/users")
-    write_users(table, f"{scratch}/users")
+    with pytest.raises(Exception):
+        write_users(table, f"{scratch}/users")
+    write_users(table, f"{scratch}/users", mode="overwrite")
     assert sorted(read_users(spark, f"{scratch}/users").collect()) == sorted(table.collect())
 
 
