@@ -147,3 +147,23 @@ def test_compatibility_rules(spark):
     only = {(r.subject, r.direction) for r in
             records.audit_compatibility(log, fields, backward).collect()}
     assert ("s-rm", "FORWARD") not in only and ("s-add", "BACKWARD") in only
+
+
+def test_audit_on_stored_schemas(spark, sf001):
+    from eventlens.plans import records as jobs
+    rows = jobs.audit_compatibility(spark, sf001).collect()
+    found = {(r.subject, r.version, r.compared_version, r.direction, r.change, r.field) for r in rows}
+    # Only the login schema's third version breaks its mode (full, transitive): its
+    # login_time changed type against both earlier versions, in both directions.
+    assert found == {
+        ("login-events-value", 3, 1, "BACKWARD", "type_changed", "login_time"),
+        ("login-events-value", 3, 1, "FORWARD", "type_changed", "login_time"),
+        ("login-events-value", 3, 2, "BACKWARD", "type_changed", "login_time"),
+        ("login-events-value", 3, 2, "FORWARD", "type_changed", "login_time"),
+    }
+    usage = {(r.schema_id): r.messages for r in jobs.schema_usage(spark, sf001).collect()
+             if r.topic == "login-events" and r.schema_id is not None}
+    for r in rows:
+        version_id = {1: 2, 2: 6, 3: 10}
+        affected = version_id[r.compared_version] if r.direction == "BACKWARD" else version_id[r.version]
+        assert r.affected_records == usage.get(affected, 0)
