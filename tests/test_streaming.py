@@ -214,3 +214,15 @@ def test_count_changes_stream_equals_batch(spark, base, scratch):
     for r in got.collect():
         assert r.running_count <= batch[r.seq].running_count
     assert got.count() >= 0.95 * want.count()
+
+
+def test_no_grace_stream_equals_batch_rule(spark, base, scratch):
+    from eventlens.streaming import no_grace
+    landing, root = f"{scratch}/landing", f"{scratch}/job"
+    add = stage(spark, base, "login_events", landing, 3)
+    run_in_two_legs(lambda: no_grace.start_no_grace_alerts(
+        read_stream_folder(spark, landing, "login_events", 1), root), add)
+    got = sorted(tuple(r) for r in no_grace.no_grace_alert_table(spark, root).collect())
+    want = sorted(tuple(r) for r in fraud.fraud_alerts_no_grace(
+        read_table(spark, base, "login_events")).collect())
+    assert got == want
