@@ -46,6 +46,7 @@ def _log(spark, rows):
 
 def test_decode_error_classes(spark, sf001):
     fields = read_table(spark, sf001, "schema_fields")
+    # Made up for the test: one good message and deliberately corrupted copies of it.
     good = bytes([0, 0, 0, 0, 4]) + avro.encode(["RU", "HIGH"], ["string", "string"])
     from datetime import datetime
     t = datetime(2025, 3, 1)

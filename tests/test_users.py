@@ -22,6 +22,7 @@ def _cmd(seq, op, uid=None, name=None, email=None, country=None, dept=None, sala
             country, dept, salary, status)
 
 
+# Names and addresses below are made up for the test.
 def _full(seq, uid, name="Alice Tester", salary=85000.0, **kw):
     return _cmd(seq, "create", uid, name, "alice@test.com", "UK", "SALES", salary, "ACTIVE", **kw)
 
