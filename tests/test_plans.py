@@ -39,3 +39,11 @@ def test_no_nested_loop_or_cartesian_joins_in_enrichment(spark, sf001):
     df = enrich.alerts_with_profile(alerts, read_table(spark, sf001, "user_events"), versions)
     plan = _plan(df)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_ordered_scans_window_by_block(spark, sf001):
+    plan = _plan(fraud.count_changes(read_table(spark, sf001, "login_events")))
+    windows = [line for line in plan.split("\n") if "Window [" in line or "Window(" in line]
+    assert windows
+    for line in windows:
+        assert "_blk" in line
