@@ -12,8 +12,10 @@ A text's set holds its distinct runs of ``WIDTH`` words. Sets are compared in th
    of sizes that can reach the threshold. Bands up to ``SINGLE`` features give each feature
    a partition of its own.
 3. *Links.* Sets that share a signature are compared on their features. To keep a group of n
-   near copies from costing n squared, every set is first compared with the two end members
-   of its signature groups; then only sets of still separate components are compared.
+   near copies from costing n squared, the sets of a signature are first compared with one
+   member of its largest component only, for ``ROUNDS`` rounds with another member each. Then
+   every pair of sets that are still apart is compared, unless the parities of their features
+   in ``PARITIES`` slots already differ in more places than a link allows.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ from eventlens.llm.words import find_words, mix, slices
 WIDTH = 5       # words in a shingle
 PERCENT = 75    # least Jaccard similarity of a link
 SINGLE = 128    # largest size band that signs with single features
+ROUNDS = 3      # of comparisons with single members before all others
+PARITIES = 1024
 HASH_BYTES = 6  # of a shingle's hash that are kept
 
 PACKED = "settled boolean, bucket long, counts binary, sets binary, sizes binary, features binary"
@@ -178,12 +182,21 @@ def _assemble(percent: int):
         features, keys, sizes, new_set = features[new], keys[new], sizes[new], new_set[new]
         starts = np.flatnonzero(new_set)
         counts = np.diff(np.append(starts, len(keys)))
+        slots, odd = np.unique(np.repeat(np.arange(len(starts)), counts) * PARITIES
+                               + (mix(features) % np.uint64(PARITIES)).astype(np.int64), return_counts=True)
+        slots = slots[odd % 2 == 1]
+        parities = np.zeros((len(starts), PARITIES // 64), np.uint64)
+        np.bitwise_or.at(parities, (slots // PARITIES, slots % PARITIES // 64),
+                         np.uint64(1) << (slots % 64).astype(np.uint64))
         enough = 100 * counts.astype(np.int64) >= percent * sizes[starts].astype(np.int64)
         cuts = np.append(0, np.cumsum(counts[enough])).astype(np.int32)
         return pa.table({
             "set_key": keys[starts[enough]], "size": sizes[starts[enough]],
             "features": pa.ListArray.from_arrays(
-                cuts, pa.array(features[np.repeat(enough, counts)].astype(np.int64)))})
+                cuts, pa.array(features[np.repeat(enough, counts)].astype(np.int64))),
+            "parities": pa.ListArray.from_arrays(
+                np.arange(enough.sum() + 1, dtype=np.int32) * parities.shape[1],
+                pa.array(parities[enough].view(np.int64).ravel()))})
 
     return run
 
@@ -194,7 +207,7 @@ def sets_with_shared_features(docs: DataFrame, width: int = WIDTH, percent: int
     return (docs.select("text").mapInArrow(_scatter(width, buckets), PACKED)
             .groupBy("bucket").applyInArrow(_shared(buckets), PACKED)
             .groupBy("bucket").applyInArrow(_assemble(percent),
-                                            "set_key long, size int, features array<long>"))
+                                            "set_key long, size int, features array<long>, parities array<long>"))
 
 
 def band_limits(size: int, percent: int = PERCENT) -> tuple[int, int]:
@@ -249,31 +262,47 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
+def _apart(signed: DataFrame, roots: DataFrame | None, nth: int) -> DataFrame:
+    """The sets of each signature that still has several components: signature, set_key, root, the
+    ``largest`` component of the signature and one ``member`` of it, another for each ``nth``."""
+    labelled = signed.withColumn("root", F.col("set_key")) if roots is None else (
+        signed.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
+        .withColumn("root", F.coalesce("root", "set_key")))
+    member = F.min_by("set_key", F.xxhash64("set_key", F.lit(nth))).alias("member")
+    largest = (labelled.groupBy("signature", "root").agg(F.count("*").alias("sets"), member)
+               .groupBy("signature").agg(F.max(F.struct("sets", "root", "member")).alias("top"),
+                                         F.count("*").alias("parts"))
+               .where("parts > 1").select("signature", F.col("top.root").alias("largest"), "top.member"))
+    return labelled.join(largest, "signature")
+
+
+def _close_pairs(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one signature and different components that may link: those outside the largest
+    component with everything else."""
+    sketched = stored(apart.join(sets.select("set_key", "size", "parities"), "set_key"), "apart")
+    side = lambda x: sketched.select("signature", *[F.col(c).alias(f"{c}_{x}") for c in (
+        "set_key", "root", "size", "parities")], (F.col("root") == F.col("largest")).alias(f"main_{x}"))
+    differ = " + ".join(f"bit_count(parities_a[{i}] ^ parities_b[{i}])" for i in range(PARITIES // 64))
+    return (side("a").where("not main_a").join(side("b"), "signature")
+            .where("root_a <> root_b and (main_b or set_key_a < set_key_b)")
+            .where(f"{100 + percent} * ({differ}) <= {100 - percent} * (size_a + size_b)")
+            .select(F.col("set_key_a").alias("a"), F.col("set_key_b").alias("b")))
+
+
 def linked_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Components of the links between ``sets``: each linked set's ``node`` key and ``root``."""
-    signed = stored(_signed(sets, percent), "signatures")
-    ends = (signed.groupBy("signature").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"))
-            .where("low < high"))
-    signed = stored(signed.join(ends, "signature"), "signatures")
-    pairs = signed.select(F.col("set_key").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-    links = stored(_links(pairs, sets, percent), "links")
-    roots = components(links)
-
-    # Sets of one signature that are still apart: all but the largest component's against all.
-    labelled = (signed.select("signature", "set_key")
-                .join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
-                .withColumn("root", F.coalesce("root", "set_key")))
-    largest = (labelled.groupBy("signature", "root").count().groupBy("signature")
-               .agg(F.max_by("root", F.struct("count", "root")).alias("largest"),
-                    F.count("*").alias("parts")).where("parts > 1").drop("parts"))
-    apart = stored(labelled.join(largest, "signature"), "apart")
-    others = apart.where("root <> largest").select(
-        "signature", F.col("set_key").alias("a"), F.col("root").alias("root_a"))
-    pairs = (others.join(apart.select("signature", F.col("set_key").alias("b"), F.col("root").alias("root_b"),
-                                      (F.col("root") == F.col("largest")).alias("main")), "signature")
-             .where("root_a <> root_b and (main or a < b)"))
-    more = _links(pairs, sets, percent)
-    return components(links.unionByName(more))
+    signed, roots, links = stored(_signed(sets, percent), "signatures"), None, None
+    for nth in range(ROUNDS + 1):
+        apart = _apart(signed, roots, nth)
+        if nth == 0:  # most signatures belong to one set alone
+            apart = stored(apart, "signatures")
+            signed = apart.select("signature", "set_key")
+        pairs = (_close_pairs(apart, sets, percent) if nth == ROUNDS else
+                 apart.where("root <> largest").select(F.col("set_key").alias("a"), F.col("member").alias("b")))
+        found = _links(pairs, sets, percent)
+        links = stored(found if links is None else links.unionByName(found), "links")
+        roots = components(links)
+    return roots
 
 
 def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
