@@ -10,6 +10,7 @@ from eventlens.llm.languages import fit_languages, identify_languages
 from eventlens.llm.mixing import mix_sources
 from eventlens.llm.near_duplicates import near_duplicates
 from eventlens.llm.credentials import SECRETS, find_secrets, spans_text
+from eventlens.llm.repeats import remove_repeats
 from eventlens.llm.sharding import byte_shards, text_size
 
 SHARDS = 16
@@ -65,3 +66,8 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, SECRETS), F.sha2(spans_text(base), 256).alias("base_sha256"),
                         spans_text(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document repeats earlier ones, and a digest of what is left."""
+    return remove_repeats(_table(spark, base_dir, "documents")).drop("kept_text")
