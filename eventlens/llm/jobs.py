@@ -10,6 +10,7 @@ from eventlens.llm.languages import fit_languages, identify_languages
 from eventlens.llm.mixing import mix_sources
 from eventlens.llm.near_duplicates import near_duplicates
 from eventlens.llm.credentials import SECRETS, find_secrets, spans_text
+from eventlens.llm.neighbours import nearest_neighbours
 from eventlens.llm.repeats import remove_repeats
 from eventlens.llm.sharding import byte_shards, text_size
 
@@ -71,3 +72,8 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of every document repeats earlier ones, and a digest of what is left."""
     return remove_repeats(_table(spark, base_dir, "documents")).drop("kept_text")
+
+
+def similar_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return nearest_neighbours(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
