@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.decontamination import contaminated
+from eventlens.llm.html_text import extract_text
 from eventlens.llm.languages import fit_languages, identify_languages
 from eventlens.llm.mixing import mix_sources
 from eventlens.llm.near_duplicates import near_duplicates
@@ -77,3 +78,8 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     return nearest_neighbours(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(_table(spark, base_dir, "pages"))
