@@ -13,6 +13,7 @@ from eventlens.llm.near_duplicates import near_duplicates
 from eventlens.llm.credentials import SECRETS, find_secrets, spans_text
 from eventlens.llm.neighbours import nearest_neighbours
 from eventlens.llm.repeats import remove_repeats
+from eventlens.llm.scoring import score_texts
 from eventlens.llm.sharding import byte_shards, text_size
 
 SHARDS = 16
@@ -83,3 +84,10 @@ def similar_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_text(_table(spark, base_dir, "pages"))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability of every document by a model of six sevenths of them."""
+    docs = _table(spark, base_dir, "documents")
+    return score_texts(docs, ~held_out(7)).withColumn("held_out", held_out(7)).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
