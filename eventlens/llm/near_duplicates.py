@@ -12,10 +12,11 @@ A text's set holds its distinct runs of ``WIDTH`` words. Sets are compared in th
    of sizes that can reach the threshold. Bands up to ``SINGLE`` features give each feature
    a partition of its own.
 3. *Links.* Sets that share a signature are compared on their features. To keep a group of n
-   near copies from costing n squared, the sets of a signature are first compared with one
-   member of its largest component only, for ``ROUNDS`` rounds with another member each. Then
-   every pair of sets that are still apart is compared, unless the parities of their features
-   in ``PARITIES`` slots already differ in more places than a link allows.
+   near copies from costing n squared, the sets of a signature are first compared with its
+   most central member only, the one that shares most signatures with others: near copies are
+   closer to their original than to one another. Then every pair of sets that are still apart is
+   compared, unless the parities of their features in ``PARITIES`` slots already differ in more
+   places than a link allows.
 """
 
 from __future__ import annotations
@@ -36,7 +37,6 @@ from eventlens.llm.words import find_words, mix, slices
 WIDTH = 5       # words in a shingle
 PERCENT = 75    # least Jaccard similarity of a link
 SINGLE = 128    # largest size band that signs with single features
-ROUNDS = 3      # of comparisons with single members before all others
 PARITIES = 1024
 HASH_BYTES = 6  # of a shingle's hash that are kept
 
@@ -262,47 +262,48 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _apart(signed: DataFrame, roots: DataFrame | None, nth: int) -> DataFrame:
-    """The sets of each signature that still has several components: signature, set_key, root, the
-    ``largest`` component of the signature and one ``member`` of it, another for each ``nth``."""
-    labelled = signed.withColumn("root", F.col("set_key")) if roots is None else (
-        signed.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
-        .withColumn("root", F.coalesce("root", "set_key")))
-    member = F.min_by("set_key", F.xxhash64("set_key", F.lit(nth))).alias("member")
-    largest = (labelled.groupBy("signature", "root").agg(F.count("*").alias("sets"), member)
-               .groupBy("signature").agg(F.max(F.struct("sets", "root", "member")).alias("top"),
-                                         F.count("*").alias("parts"))
-               .where("parts > 1").select("signature", F.col("top.root").alias("largest"), "top.member"))
-    return labelled.join(largest, "signature")
+def _central_pairs(signed: DataFrame) -> DataFrame:
+    """Each set with the most central one of every signature that it shares."""
+    centrality = signed.groupBy("set_key").agg(F.sum("sets").alias("shared"))
+    central = (signed.join(centrality, "set_key").groupBy("signature")
+               .agg(F.max(F.struct("shared", "set_key"))["set_key"].alias("b")))
+    return signed.join(central, "signature").select(F.col("set_key").alias("a"), "b").distinct()
+
+
+def _apart(signed: DataFrame, roots: DataFrame) -> DataFrame:
+    """The sets of each signature that still has several components: signature, set_key, root and the
+    ``largest`` component of the signature."""
+    labelled = (signed.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
+                .withColumn("root", F.coalesce("root", "set_key")))
+    largest = (labelled.groupBy("signature", "root").agg(F.count("*").alias("n")).groupBy("signature")
+               .agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.count("*").alias("parts"))
+               .where("parts > 1").drop("parts"))
+    return labelled.join(largest, "signature").select("signature", "set_key", "root", "largest")
 
 
 def _close_pairs(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of one signature and different components that may link: those outside the largest
     component with everything else."""
-    sketched = stored(apart.join(sets.select("set_key", "size", "parities"), "set_key"), "apart")
+    # Features that no other set holds differ for certain.
+    sketch = sets.select("set_key", "size", (F.col("size") - F.size("features")).alias("alone"), "parities")
+    sketched = stored(apart.join(sketch, "set_key"), "apart")
     side = lambda x: sketched.select("signature", *[F.col(c).alias(f"{c}_{x}") for c in (
-        "set_key", "root", "size", "parities")], (F.col("root") == F.col("largest")).alias(f"main_{x}"))
+        "set_key", "root", "size", "alone", "parities")], (F.col("root") == F.col("largest")).alias(f"main_{x}"))
     differ = " + ".join(f"bit_count(parities_a[{i}] ^ parities_b[{i}])" for i in range(PARITIES // 64))
     return (side("a").where("not main_a").join(side("b"), "signature")
             .where("root_a <> root_b and (main_b or set_key_a < set_key_b)")
-            .where(f"{100 + percent} * ({differ}) <= {100 - percent} * (size_a + size_b)")
+            .where(f"{100 + percent} * (alone_a + alone_b + {differ}) <= {100 - percent} * (size_a + size_b)")
             .select(F.col("set_key_a").alias("a"), F.col("set_key_b").alias("b")))
 
 
 def linked_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Components of the links between ``sets``: each linked set's ``node`` key and ``root``."""
-    signed, roots, links = stored(_signed(sets, percent), "signatures"), None, None
-    for nth in range(ROUNDS + 1):
-        apart = _apart(signed, roots, nth)
-        if nth == 0:  # most signatures belong to one set alone
-            apart = stored(apart, "signatures")
-            signed = apart.select("signature", "set_key")
-        pairs = (_close_pairs(apart, sets, percent) if nth == ROUNDS else
-                 apart.where("root <> largest").select(F.col("set_key").alias("a"), F.col("member").alias("b")))
-        found = _links(pairs, sets, percent)
-        links = stored(found if links is None else links.unionByName(found), "links")
-        roots = components(links)
-    return roots
+    signed = stored(_signed(sets, percent), "signatures")
+    sizes = signed.groupBy("signature").agg(F.count("*").alias("sets")).where("sets > 1")
+    signed = stored(signed.join(sizes, "signature"), "signatures")  # most belong to one set alone
+    links = stored(_links(_central_pairs(signed), sets, percent), "links")
+    more = stored(_links(_close_pairs(_apart(signed, components(links)), sets, percent), sets, percent), "links")
+    return components(links.unionByName(more))
 
 
 def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
