@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BUCKET_BYTES = 12 << 20   # of text, on average, whose values meet in one bucket
-FLUSH_VALUES = 3_000_000  # values a task holds before it writes them out
+FLUSH_VALUES = 2_000_000  # values a task holds before it writes them out
 LEAST_BUCKETS = 64
 
 
