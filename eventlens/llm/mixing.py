@@ -17,7 +17,7 @@ SHARE = 1.5             # words of the mix per word of the input
 MOST_PASSES = 2         # of a source at most
 #: Weight at the start and the end of training, for each of WEIGHTS: broad sources fade out.
 SCHEDULES = ((1.5, 0.5), (1.0, 1.0), (0.5, 1.5))
-BLOCK_ROWS = 20_000     # rows of one source that are ordered together
+BLOCK_ROWS = 2_000     # rows of one source that are ordered together
 
 
 def word_count(text: Column) -> Column:
