@@ -24,7 +24,6 @@ _WRITE_WORDS = re.compile(
     r"\b(insert|update|delete|merge|create|drop|alter|truncate|cache|uncache|refresh|msck|"
     r"load|grant|revoke)\b", re.IGNORECASE)
 _LEADING = re.compile(r"^\s*(select|with)\b", re.IGNORECASE)
-_TRAILING_LIMIT = re.compile(r"\blimit\s+\d+\s*$", re.IGNORECASE)
 _QUOTED = re.compile(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`")
 
 
@@ -64,12 +63,20 @@ def check_select(sql: str) -> str:
     return text
 
 
+def has_limit(df: DataFrame) -> bool:
+    """Whether the statement behind ``df`` limits its own result, as its parsed plan says."""
+    plan = df._jdf.queryExecution().analyzed()
+    while plan.nodeName() == "WithCTE":
+        plan = plan.plan()
+    return plan.nodeName() in ("GlobalLimit", "LocalLimit")
+
+
 def run_select(spark: SparkSession, sql: str, default_limit: int = DEFAULT_LIMIT) -> DataFrame:
-    """Run one SELECT through Spark SQL; without a trailing LIMIT, at most
+    """Run one SELECT through Spark SQL; without a LIMIT of its own, at most
     ``default_limit`` rows are returned."""
     text = check_select(sql)
     df = spark.sql(text)
-    if not _TRAILING_LIMIT.search(_QUOTED.sub("''", text)):
+    if not has_limit(df):
         df = df.limit(default_limit)
     return df
 
@@ -128,7 +135,7 @@ def run_select_stream(spark: SparkSession, sql: str, root: str, mode: str = "app
     df = spark.sql(text)
     if not df.isStreaming:
         raise RejectedStatement("the statement reads no stream; use run_select")
-    if not _TRAILING_LIMIT.search(_QUOTED.sub("''", text)):
+    if not has_limit(df):
         df = df.limit(default_limit)
 
     def sink(batch: DataFrame, batch_id: int) -> None:

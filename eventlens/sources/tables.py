@@ -16,6 +16,11 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def _stream_path(base_dir: str, name: str) -> str:
+    """The table as a pattern that matches only itself, be it one file or a folder of files."""
+    return f"{table_path(base_dir, name)[:-1]}[t]"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Batch read of one of the known tables with its declared schema."""
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
@@ -25,21 +30,18 @@ def read_user_stream(spark: SparkSession, base_dir: str, streaming: bool = False
     """``user_events`` read with the seven-field user stream schema (no
     ``created_timestamp``), in batch or as a stream."""
     if streaming:
-        return (spark.readStream.schema(schemas.USER_STREAM)
-                .option("pathGlobFilter", "user_events.parquet").parquet(base_dir))
+        return spark.readStream.schema(schemas.USER_STREAM).parquet(_stream_path(base_dir, "user_events"))
     return spark.read.schema(schemas.USER_STREAM).parquet(table_path(base_dir, "user_events"))
 
 
 def read_stream(spark: SparkSession, base_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of the table file ``<base_dir>/<name>.parquet`` from the start.
-
-    The stream watches ``base_dir`` for files with exactly that name.
-    """
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("pathGlobFilter", f"{name}.parquet")
+    """Streaming read of the table ``<base_dir>/<name>.parquet``, a file or a folder of files,
+    from the start."""
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    return reader.parquet(_stream_path(base_dir, name))
 
 
 def read_stream_folder(spark: SparkSession, folder: str, name: str,

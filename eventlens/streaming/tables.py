@@ -14,6 +14,7 @@ their command log.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -70,10 +71,16 @@ def department_table_stream(spark: SparkSession, base_dir: str, root: str | None
 
 
 def latest_snapshot(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    """The newest snapshot written by a batch earlier than ``before``, or None."""
+    """The newest snapshot written by a batch earlier than ``before``, or None.
+
+    Only a missing folder means that there is none; any other error stops the job, which would
+    else go on without all earlier state.
+    """
     try:
         snapshots = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     ids = snapshots.where(F.col("batch_id") < before).agg(F.max("batch_id")).collect()[0][0]
     if ids is None:

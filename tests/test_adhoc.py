@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from eventlens.plans.adhoc import run_select
 from eventlens.plans import adhoc
 
 
@@ -43,3 +44,11 @@ def test_streaming_select_with_limit(spark, sf0001, scratch):
     assert [r.failed_count for r in top] == [r.failed_count for r in batch]
     with pytest.raises(adhoc.RejectedStatement):
         adhoc.run_select_stream(spark, "SELECT * FROM department_table", f"{scratch}/c")
+
+
+def test_own_limits_are_found_in_any_form(spark):
+    count = lambda text: run_select(spark, text).count()
+    assert count("SELECT id FROM range(40) LIMIT 10 OFFSET 5") == 10
+    assert count("SELECT id FROM range(40) LIMIT 10 -- comment") == 10
+    assert count("WITH r AS (SELECT id FROM range(40)) SELECT id FROM r LIMIT 8") == 8
+    assert count("SELECT id FROM (SELECT id FROM range(40) LIMIT 10)") == 5
