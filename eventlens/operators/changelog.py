@@ -17,21 +17,6 @@ from pyspark.sql import functions as F
 from eventlens.operators.scans import carry_forward_by
 from eventlens.sources.tables import distinct_by
 
-# Dimension tables up to this many rows are broadcast to every task in joins.
-BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int | None = BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast after checking that it holds at most ``max_rows`` rows.
-
-    The check is one count over the (small) dimension; a larger table is joined with a
-    shuffle instead, which Spark's adaptive execution can still split when skewed.
-    ``max_rows=None`` never broadcasts.
-    """
-    if max_rows is not None and df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def all_null(*cols: str) -> Column:
     cond = F.lit(True)
@@ -121,13 +106,14 @@ def valid_at(versions: DataFrame, at: Column, prefix: str) -> Column:
 
 def as_of_join(events: DataFrame, versions: DataFrame, event_key: str, version_key: str,
                at: Column, how: str = "left", columns: list[str] | None = None,
-               prefix: str = "v_", broadcast_rows: int | None = BROADCAST_ROWS) -> DataFrame:
+               prefix: str = "v_") -> DataFrame:
     """Join each event to the version of its key valid at ``at`` (an event column).
 
     Version columns enter with ``prefix``; ``columns`` chooses which version value
     columns to keep (unprefixed in the output). Keys compare as exact text and a null
-    key matches nothing. The version table is broadcast when its size is checked to be
-    small; otherwise Spark joins on the key with a shuffle.
+    key matches nothing. Spark broadcasts the versions when their bytes are under the session's
+    threshold. For larger version tables, where an event would meet every version of its key,
+    use :func:`as_of_lookup`.
     """
     keep = columns if columns is not None else [
         c for c in versions.columns if c not in (version_key, "valid_from", "valid_to", "seq")]
@@ -135,7 +121,6 @@ def as_of_join(events: DataFrame, versions: DataFrame, event_key: str, version_k
                         *[F.col(c).alias(f"{prefix}{c}") for c in keep],
                         F.col("valid_from").alias(f"{prefix}valid_from"),
                         F.col("valid_to").alias(f"{prefix}valid_to"))
-    v = broadcast_if_small(v, broadcast_rows)
     cond = (F.col(event_key) == F.col(f"{prefix}key")) & valid_at(v, at, prefix)
     joined = events.join(v, cond, how)
     for c in keep:

@@ -11,14 +11,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import status_is, utc_date
-from eventlens.operators.changelog import as_of_join, as_of_lookup, broadcast_if_small
+from eventlens.operators.changelog import as_of_join, as_of_lookup
 from eventlens.sources.tables import distinct_by
 
 HOUR_MS = 3_600_000
+MIN_SALARY = 100_000.0
 
 
 def user_department(user_events: DataFrame, department_versions: DataFrame,
@@ -121,14 +122,20 @@ def user_activity_stream(logins: DataFrame, user_events: DataFrame, risk_version
     return user_activity(pairs, risk_versions)
 
 
-def high_risk_activity(activity: DataFrame, min_salary: float = 100000.0) -> DataFrame:
+def off_corporate_failure() -> Column:
+    """Condition on a login: FAILED on a device other than CORPORATE_DEVICE."""
+    return (F.col("login_status") == F.lit("FAILED")) & (F.col("device") != F.lit("CORPORATE_DEVICE"))
+
+
+def paid_over(min_salary: float = MIN_SALARY) -> Column:
+    """Condition on a user record: a salary above ``min_salary``."""
+    return F.col("salary") > F.lit(min_salary)
+
+
+def high_risk_activity(activity: DataFrame, min_salary: float = MIN_SALARY) -> DataFrame:
     """High-risk activity: salary above ``min_salary``, risk HIGH, a FAILED login, and a
     device other than CORPORATE_DEVICE (exact text; a null in any of them drops the row)."""
-    return activity.where(
-        (F.col("salary") > F.lit(min_salary))
-        & (F.col("risk_level") == F.lit("HIGH"))
-        & (F.col("login_status") == F.lit("FAILED"))
-        & (F.col("device") != F.lit("CORPORATE_DEVICE")))
+    return activity.where(paid_over(min_salary) & (F.col("risk_level") == F.lit("HIGH")) & off_corporate_failure())
 
 
 def alerts_with_profile(alerts: DataFrame, user_events: DataFrame,
@@ -137,7 +144,9 @@ def alerts_with_profile(alerts: DataFrame, user_events: DataFrame,
     window end (ties on time: greater ``seq``), and the risk of that profile's country
     valid at the window end (left joins: missing values stay null)."""
     profile_cols = ["name", "country", "department_id", "salary", "status"]
-    users = distinct_by(user_events, "seq", cols=["user_id", *profile_cols, "event_time"])
+    # Few users have alerts; only their events are worth ordering.
+    users = distinct_by(user_events.join(alerts.select("user_id").distinct(), "user_id", "left_semi"),
+                        "seq", cols=["user_id", *profile_cols, "event_time"])
     # Strictly before window_end: the latest event at or before one microsecond earlier.
     before_end = F.col("window_end") - F.expr("INTERVAL 1 MICROSECOND")
     with_profile = as_of_lookup(alerts, users, "user_id", before_end, profile_cols)
@@ -156,7 +165,6 @@ def department_alert_summary(enriched_alerts: DataFrame, departments: DataFrame)
         F.sum("failed_count").cast("long").alias("failed_total"))
     d = departments.select(F.col("department_id").alias("_d_id"), "department_name",
                            "department_budget")
-    d = broadcast_if_small(d)
     return (per_dept.join(d, per_dept["department_id"] == d["_d_id"], "left")
             .select("department_id", "alert_windows", "alerted_users", "failed_total",
                     "department_name", "department_budget"))

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import alert_text, tumbling_window
-from eventlens.operators.changelog import broadcast_if_small
 from eventlens.operators.windows import first_distinct
 from eventlens.schemas import AVRO_TYPES
 from eventlens.sources.log import header_schema_id, registry
@@ -62,13 +61,12 @@ def raw_fraud_alerts(log: DataFrame, topic: str = "login-events", size: str = "1
 def schema_usage(log: DataFrame, schema_fields: DataFrame) -> DataFrame:
     """Messages per topic and header schema id (null id: no valid header), with the
     subject and version of the id and the first and last timestamps."""
-    counted = (messages(log, cols=["value", "timestamp"])
-               .withColumn("schema_id", header_schema_id("value"))
+    counted = (messages(log.withColumn("schema_id", header_schema_id("value")), cols=["schema_id", "timestamp"])
                .groupBy("topic", "schema_id")
                .agg(F.count(F.lit(1)).alias("messages"),
                     F.min("timestamp").alias("first_timestamp"),
                     F.max("timestamp").alias("last_timestamp")))
-    reg = broadcast_if_small(registry(schema_fields).withColumnRenamed("schema_id", "_sid"))
+    reg = registry(schema_fields).withColumnRenamed("schema_id", "_sid")
     return (counted.join(reg, counted["schema_id"] == reg["_sid"], "left")
             .select("topic", "schema_id", "subject", "version", "messages", "first_timestamp",
                     "last_timestamp"))
@@ -143,7 +141,7 @@ def evolve_records(decoded: DataFrame, schema_fields: DataFrame, subject: str,
     the message is incompatible). Writer fields that match no reader field are dropped.
     """
     reader = reader_fields(schema_fields, subject, reader_version)
-    res = broadcast_if_small(resolution(schema_fields, reader))
+    res = resolution(schema_fields, reader)
     joined = decoded.join(res, decoded["schema_id"] == res["w_id"], "left")
     values = F.from_json(F.col("record"), "map<string,string>")
     staged = joined.withColumn("_m", values)
@@ -193,7 +191,7 @@ def _mode_table(spark) -> DataFrame:
 
 def messages_per_schema(log: DataFrame) -> DataFrame:
     """Stored messages per header schema id."""
-    return (messages(log, cols=["value"]).withColumn("schema_id", header_schema_id("value"))
+    return (messages(log.withColumn("schema_id", header_schema_id("value")), cols=["schema_id"])
             .where(F.col("schema_id").isNotNull())
             .groupBy("schema_id").agg(F.count(F.lit(1)).alias("records")))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators import records
-from eventlens.schemas import LOGIN_FIELDS, TOPICS
+from eventlens.schemas import LOGIN_FIELDS
 from eventlens.session import work_dir
 from eventlens.sources import log as logio
 from eventlens.sources.sinks import materialize, write_table
@@ -33,7 +33,7 @@ def write_decoded(spark: SparkSession, decoded: DataFrame, schema_fields: "DataF
     if not isinstance(schema_fields, logio.SchemaSet):
         schema_fields = logio.SchemaSet.load(schema_fields)
     stored = materialize(spark, decoded, f"{root}/messages")
-    for topic in TOPICS:
+    for topic in schema_fields.topics():
         write_table(logio.typed_records(stored, schema_fields, topic),
                     f"{root}/topics/{topic}")
     write_table(stored.where(F.col("error").isNotNull()), f"{root}/quarantine")

@@ -74,11 +74,3 @@ TABLES = {
 
 # Avro primitive type names used by the registered record schemas, and their Spark types.
 AVRO_TYPES = {"string": S, "long": L, "double": D, "int": I, "boolean": T.BooleanType()}
-
-# The message log's topics and the key field each topic's records are keyed by.
-TOPICS = {
-    "login-events": "user_id",
-    "user-events": None,
-    "department-events": "department_id",
-    "country-risk-events": "country",
-}

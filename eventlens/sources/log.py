@@ -23,6 +23,8 @@ from eventlens.sources import avro
 # The codec module travels with the UDFs that use it, so executors need no install.
 cloudpickle.register_pickle_by_value(avro)
 
+VALUE_SUFFIX = "-value"
+
 # Most schema-field rows the codec accepts as metadata.
 MAX_SCHEMA_ROWS = 100_000
 
@@ -79,6 +81,10 @@ class SchemaSet:
         rows = [(sid, subj, ver) for sid, (subj, ver) in sorted(self.ids.items())]
         return F.broadcast(spark.createDataFrame(rows, "_sid int, subject string, version int"))
 
+    def topics(self) -> list[str]:
+        """Topics whose values have a registered schema."""
+        return sorted({r.subject.removesuffix(VALUE_SUFFIX) for r in self.rows if r.subject.endswith(VALUE_SUFFIX)})
+
     def struct_of_topic(self, topic: str) -> T.StructType:
         """Every field any version of the topic's subject has, typed as in the latest
         version that has it."""
@@ -194,7 +200,7 @@ def text_view(log: DataFrame) -> DataFrame:
 
 def subject_of(topic: str) -> str:
     """The value subject a topic's records are registered under."""
-    return f"{topic}-value"
+    return f"{topic}{VALUE_SUFFIX}"
 
 
 def typed_records(decoded: DataFrame, schema_fields: "DataFrame | SchemaSet",

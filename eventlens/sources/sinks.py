@@ -44,7 +44,50 @@ def write_kafka(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch under ``<path>/batch_id=<n>`` of a streaming job's own
     folder, replacing an earlier attempt of the same batch (idempotent on the batch id)."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
+    (df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+     .parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}"))
+
+
+class Snapshots:
+    """A table stored whole under ``<path>/batch_id=<n>`` each time that it changes.
+
+    The newest complete folder is the table, an empty one included; that no folder exists is the
+    only sign that there is no table yet. Each instance removes those of its own snapshots that
+    are more than ``keep`` behind its last, so that a long run keeps few copies.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep: int = 5):
+        self.spark, self.path, self.keep = spark, path.rstrip("/"), keep
+        self.written: list[int] = []
+
+    def _folder(self, name: str = ""):
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return folder.getFileSystem(self.spark._jsc.hadoopConfiguration()), folder
+
+    def ids(self) -> list[int]:
+        """Numbers of the complete snapshots, in order."""
+        files, folder = self._folder()
+        if not files.exists(folder):
+            return []
+        names = [status.getPath().getName() for status in files.listStatus(folder)]
+        return sorted(int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id=")
+                      and files.exists(self._folder(f"{name}/_SUCCESS")[1]))
+
+    def newest(self) -> DataFrame | None:
+        """The table as last written, or None when it never was."""
+        return self.before(1 << 63)
+
+    def before(self, batch_id: int) -> DataFrame | None:
+        """The table as the last batch before ``batch_id`` left it, or None when there is none."""
+        earlier = [n for n in self.ids() if n < batch_id]
+        return self.spark.read.parquet(f"{self.path}/batch_id={earlier[-1]}") if earlier else None
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        write_batch(df, self.path, batch_id)
+        self.written = [n for n in self.written if n != batch_id] + [batch_id]
+        while len(self.written) > self.keep:
+            files, folder = self._folder(f"batch_id={self.written.pop(0)}")
+            files.delete(folder, True)
 
 
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.operators import changelog, enrich
+from eventlens.operators.enrich import HOUR_MS
 from eventlens.session import work_dir
 from eventlens.sources.tables import read_stream, read_table, read_user_stream
 from eventlens.streaming.alerts import run_to_end
@@ -30,23 +31,29 @@ def activity_stream_rows(logins: DataFrame, user_events: DataFrame, risk_version
                          grace: str = GRACE) -> DataFrame:
     """Streaming user activity rows (every login-user pair within an hour with the
     country risk at the pair's time) from the login and user streams."""
+    # The hour in the join key spreads an account under attack over many state partitions.
+    hour = F.floor(F.unix_micros("event_time") / (HOUR_MS * 1000))
     l = (logins.withWatermark("event_time", grace).dropDuplicates(["seq", "event_time"])
          .select(F.col("seq").alias("login_seq"), F.col("user_id").alias("l_user_id"),
-                 "login_id", "login_status", "device", F.col("event_time").alias("login_time")))
+                 "login_id", "login_status", "device", F.col("event_time").alias("login_time"),
+                 hour.alias("l_hour")))
     u = (user_events.withWatermark("event_time", grace).dropDuplicates(["seq", "event_time"])
          .select(F.col("seq").alias("user_seq"), F.col("user_id").alias("u_user_id"), "country",
-                 "salary", F.col("event_time").alias("user_time")))
-    pairs = l.join(u, F.expr(f"""l_user_id = u_user_id
+                 "salary", F.col("event_time").alias("user_time"),
+                 F.explode(F.array(hour - 1, hour, hour + 1)).alias("u_hour")))
+    pairs = l.join(u, F.expr(f"""l_user_id = u_user_id AND l_hour = u_hour
         AND user_time >= login_time - INTERVAL {WITHIN}
         AND user_time <= login_time + INTERVAL {WITHIN}"""), "inner")
-    pairs = pairs.withColumnRenamed("l_user_id", "user_id").drop("u_user_id")
+    pairs = pairs.withColumnRenamed("l_user_id", "user_id").drop("u_user_id", "l_hour", "u_hour")
     return enrich.user_activity(pairs, risk_versions)
 
 
 def activity_rows(logins: DataFrame, user_events: DataFrame, risk_versions: DataFrame,
                   grace: str = GRACE) -> DataFrame:
-    """Streaming high-risk activity rows from the login and user streams."""
-    return enrich.high_risk_activity(activity_stream_rows(logins, user_events, risk_versions, grace))
+    """Streaming high-risk activity rows from the login and user streams. Rows that cannot
+    qualify leave before they enter any state."""
+    return enrich.high_risk_activity(activity_stream_rows(
+        logins.where(enrich.off_corporate_failure()), user_events.where(enrich.paid_over()), risk_versions, grace))
 
 
 def start_activity(logins: DataFrame, user_events: DataFrame, risk_versions: DataFrame,

@@ -1,10 +1,12 @@
 """Continuous fraud alerts and hopping login statistics.
 
-Both jobs read logins as a stream, drop copies of a message within the lateness
-allowance (the copy key includes ``event_time``, so the deduplication state expires with
-the watermark), aggregate per window in update mode and hand every micro-batch's
-updated counts to an idempotent sink: a batch replayed after a failure overwrites its
-own output. The result table is the latest count per key across batches, so it reflects
+Both jobs read logins as a stream, drop copies of a message, aggregate per window in
+update mode and hand every micro-batch's updated counts to an idempotent sink: a batch
+replayed after a failure overwrites its own output. The alerts count every failed login
+however late it arrives: a log partition can lag days behind the others, and a watermark,
+which is common to all partitions, would drop its rows. Their state holds the ``seq`` of
+each failed login and the count of each window; a job that may drop old rows bounds it with
+``lateness``. The hopping statistics drop rows more than a day behind. The result table is the latest count per key across batches, so it reflects
 updated counts as they arrive, not only closed windows.
 """
 
@@ -19,7 +21,6 @@ from eventlens.session import work_dir
 from eventlens.sources.sinks import latest_per_key, read_batches, write_batch
 from eventlens.sources.tables import read_stream
 
-ALERT_LATENESS = "1 day"
 HOPPING_LATENESS = "24 hours"
 
 
@@ -38,12 +39,19 @@ def _start(df: DataFrame, sink, checkpoint: str, mode: str, once: bool) -> Strea
     return writer.start()
 
 
+def distinct_failed(failed: DataFrame, lateness: str | None = None) -> DataFrame:
+    """A stream of logins without copies: exact over the whole stream, or with ``lateness``
+    only over rows at most that far behind the newest event time."""
+    if lateness is None:
+        return failed.dropDuplicates(["seq"])
+    return failed.withWatermark("event_time", lateness).dropDuplicates(["seq", "event_time"])
+
+
 def failed_window_counts(logins: DataFrame, size: str = "10 minutes",
-                         lateness: str = ALERT_LATENESS) -> DataFrame:
-    """Streaming failed-login counts per (user, window)."""
-    failed = (logins.where(is_failed("login_status"))
-              .withWatermark("event_time", lateness)
-              .dropDuplicates(["seq", "event_time"]))
+                         lateness: str | None = None) -> DataFrame:
+    """Streaming failed-login counts per (user, window); with ``lateness``, rows further behind
+    the newest event time are dropped and their state is freed."""
+    failed = distinct_failed(logins.where(is_failed("login_status")), lateness)
     return (failed.groupBy(F.window("event_time", size).alias("w"), F.col("user_id"))
             .agg(F.count(F.lit(1)).alias("failed_count"))
             .select("user_id", F.col("w.start").alias("window_start"),
@@ -51,7 +59,7 @@ def failed_window_counts(logins: DataFrame, size: str = "10 minutes",
 
 
 def start_fraud_alerts(logins: DataFrame, root: str, once: bool = True,
-                       lateness: str = ALERT_LATENESS) -> StreamingQuery:
+                       lateness: str | None = None) -> StreamingQuery:
     """Start the alert job: every micro-batch writes its updated window counts (with the
     alert record, key = user id, value = alert text) under ``<root>/counts``."""
     counts = failed_window_counts(logins, lateness=lateness)
@@ -82,26 +90,22 @@ def fraud_alerts_stream(spark: SparkSession, base_dir: str, root: str | None = N
 
 def window_counts_in_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The live (user, window) failed counts held in a running alert job's state."""
-    for operator in range(4):
-        try:
-            state = (spark.read.format("statestore").option("operatorId", operator)
-                     .load(checkpoint))
-        except Exception:
-            continue
-        key_fields = state.schema["key"].dataType.fieldNames()
-        window = next((f for f in key_fields if f in ("w", "window")), None)
-        if window is not None and "user_id" in key_fields:
-            count = state.schema["value"].dataType.fieldNames()[0]
-            return state.select(F.col("key.user_id").alias("user_id"),
-                                F.col(f"key.{window}.start").alias("window_start"),
-                                F.col(f"key.{window}.end").alias("window_end"),
-                                F.col(f"value.{count}").cast("long").alias("failed_count"))
-    raise ValueError(f"no window aggregation state under {checkpoint}")
+    operators = (spark.read.format("state-metadata").load(checkpoint)
+                 .where("operatorName = 'stateStoreSave'").select("operatorId").distinct().collect())
+    if len(operators) != 1:
+        raise ValueError(f"{len(operators)} aggregations hold state under {checkpoint}, not one")
+    state = (spark.read.format("statestore").option("operatorId", operators[0][0]).load(checkpoint))
+    window = next(f.name for f in state.schema["key"].dataType if f.dataType.typeName() == "struct")
+    count = state.schema["value"].dataType.fieldNames()[0]
+    return state.select(F.col("key.user_id").alias("user_id"),
+                        F.col(f"key.{window}.start").alias("window_start"),
+                        F.col(f"key.{window}.end").alias("window_end"),
+                        F.col(f"value.{count}").cast("long").alias("failed_count"))
 
 
 def read_window_counts(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Run the alert job over ``login_events`` and read the window counts its state
-    store holds (windows the watermark has not yet closed)."""
+    store holds."""
     root = root or work_dir(spark, "read_window_counts")
     run_to_end(start_fraud_alerts(read_stream(spark, base_dir, "login_events"), root))
     return window_counts_in_state(spark, f"{root}/checkpoint")

@@ -6,8 +6,8 @@ micro-batch ranks its failed logins per (user, window) in ``seq`` order with the
 blocked running count, adds the window's total from earlier batches (a stored table of
 counts per window), appends the rows, and stores the new totals. Both writes are keyed
 by the batch id, so a replayed batch overwrites its own output. Everything runs as
-Spark SQL; copies of a message are dropped by streaming deduplication within the
-lateness allowance before the batch is handed over.
+Spark SQL; copies of a message are dropped by ``seq`` over the whole stream before the batch
+is handed over, so every failed login is counted once however late it arrives.
 """
 
 from __future__ import annotations
@@ -19,24 +19,20 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.operators.fraud import with_window
 from eventlens.operators.scans import running_count
 from eventlens.session import work_dir
-from eventlens.sources.sinks import write_batch
+from eventlens.sources.sinks import Snapshots, write_batch
 from eventlens.sources.tables import read_stream
-from eventlens.streaming.alerts import run_to_end
-from eventlens.streaming.tables import latest_snapshot
+from eventlens.streaming.alerts import distinct_failed, run_to_end
 
-LATENESS = "1 day"
 KEYS = ["user_id", "window_start"]
 COLUMNS = ["seq", "user_id", "window_start", "window_end", "running_count"]
 
 
-def start_count_changes(logins: DataFrame, root: str, once: bool = True,
-                        lateness: str = LATENESS) -> StreamingQuery:
+def start_count_changes(logins: DataFrame, root: str, once: bool = True) -> StreamingQuery:
     """Append every running count to ``<root>/count_changes``; per-window totals are
     kept in ``<root>/counts``."""
     spark = logins.sparkSession
-    failed = (logins.where(F.col("login_status") == F.lit("FAILED"))
-              .withWatermark("event_time", lateness)
-              .dropDuplicates(["seq", "event_time"])
+    stored_counts = Snapshots(spark, f"{root}/counts")
+    failed = (distinct_failed(logins.where(F.col("login_status") == F.lit("FAILED")))
               .select("seq", "user_id", "event_time"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -46,7 +42,7 @@ def start_count_changes(logins: DataFrame, root: str, once: bool = True,
         if batch.count() == 0:
             batch.unpersist()
             return
-        previous = latest_snapshot(spark, f"{root}/counts", batch_id)
+        previous = stored_counts.before(batch_id)
         ranked = running_count(with_window(batch), KEYS, "seq", "_n")
         if previous is not None:
             ranked = ranked.join(previous.withColumnRenamed("count", "_before"), KEYS, "left")
@@ -60,7 +56,7 @@ def start_count_changes(logins: DataFrame, root: str, once: bool = True,
         if previous is not None:
             totals = (previous.select(*KEYS, "count").unionByName(totals)
                       .groupBy(*KEYS).agg(F.max("count").alias("count")))
-        write_batch(totals, f"{root}/counts", batch_id)
+        stored_counts.write(totals, batch_id)
         batch.unpersist()
 
     writer = failed.writeStream.foreachBatch(sink).option("checkpointLocation", f"{root}/checkpoint")

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.schemas import TOPICS
 from eventlens.session import work_dir
 from eventlens.sources import log as logio
 from eventlens.sources.sinks import write_batch
@@ -35,7 +34,7 @@ def start_ingest(log: DataFrame, schema_fields: DataFrame, root: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(logio.decode_records(batch, schemas), f"{root}/messages", batch_id)
         decoded = spark.read.parquet(f"{root}/messages/batch_id={int(batch_id)}")
-        for topic in TOPICS:
+        for topic in schemas.topics():
             write_batch(logio.typed_records(decoded, schemas, topic),
                         f"{root}/topics/{topic}", batch_id)
         write_batch(decoded.where(F.col("error").isNotNull()), f"{root}/quarantine", batch_id)

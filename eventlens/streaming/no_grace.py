@@ -6,9 +6,9 @@ and moves between micro-batches, so this job keeps the rule itself. Each micro-b
 (arriving in ``seq`` order) takes the stored stream time of every partition, extends it
 through the batch with the blocked running maximum, drops late rows, adds the rest to
 the stored per-window counts, and writes both tables under ``batch_id=<n>``; a replayed
-batch overwrites its own output. Copies of a message are dropped by streaming
-deduplication within a day; an older copy is behind its partition's stream time by more
-than a window and is late anyway.
+batch overwrites its own output. Copies of a message are dropped by ``seq``
+over the whole stream, without a watermark: one partition may lag days behind another and its
+rows still count.
 """
 
 from __future__ import annotations
@@ -18,16 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.columns import alert_text
-from eventlens.operators.changelog import broadcast_if_small
 from eventlens.operators.fraud import THRESHOLD, with_window
 from eventlens.operators.scans import running_max_before
 from eventlens.session import work_dir
-from eventlens.sources.sinks import write_batch
+from eventlens.sources.sinks import Snapshots
 from eventlens.sources.tables import read_stream
-from eventlens.streaming.alerts import run_to_end
-from eventlens.streaming.tables import latest_snapshot
+from eventlens.streaming.alerts import distinct_failed, run_to_end
 
-DEDUPE_WITHIN = "1 day"
 KEYS = ["user_id", "window_start", "window_end"]
 
 
@@ -35,9 +32,9 @@ def start_no_grace_alerts(logins: DataFrame, root: str, once: bool = True) -> St
     """Keep ``<root>/counts`` (non-late failed logins per user and window) and
     ``<root>/stream_time`` (per log partition) up to date from a login stream."""
     spark = logins.sparkSession
-    failed = (logins.where(F.col("login_status") == F.lit("FAILED"))
-              .withWatermark("event_time", DEDUPE_WITHIN)
-              .dropDuplicates(["seq", "event_time"])
+    stored_times = Snapshots(spark, f"{root}/stream_time")
+    stored_counts = Snapshots(spark, f"{root}/counts")
+    failed = (distinct_failed(logins.where(F.col("login_status") == F.lit("FAILED")))
               .select("seq", "user_id", "topic_partition", "event_time"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -45,13 +42,12 @@ def start_no_grace_alerts(logins: DataFrame, root: str, once: bool = True) -> St
         if batch.count() == 0:
             batch.unpersist()
             return
-        times = latest_snapshot(spark, f"{root}/stream_time", batch_id)
-        counts = latest_snapshot(spark, f"{root}/counts", batch_id)
+        times = stored_times.before(batch_id)
+        counts = stored_counts.before(batch_id)
         rows = running_max_before(with_window(batch), ["topic_partition"], "seq", "event_time",
                                   "_inside")
         if times is not None:
-            rows = rows.join(broadcast_if_small(times.withColumnRenamed("stream_time", "_before")),
-                             "topic_partition", "left")
+            rows = rows.join(times.withColumnRenamed("stream_time", "_before"), "topic_partition", "left")
         else:
             rows = rows.withColumn("_before", F.lit(None).cast("timestamp"))
         stream_time = F.greatest("_before", "_inside")
@@ -60,12 +56,12 @@ def start_no_grace_alerts(logins: DataFrame, root: str, once: bool = True) -> St
         if counts is not None:
             new_counts = (counts.select(*KEYS, "failed_count").unionByName(new_counts)
                           .groupBy(*KEYS).agg(F.sum("failed_count").cast("long").alias("failed_count")))
-        write_batch(new_counts, f"{root}/counts", batch_id)
+        stored_counts.write(new_counts, batch_id)
         batch_times = batch.groupBy("topic_partition").agg(F.max("event_time").alias("stream_time"))
         if times is not None:
             batch_times = (times.select("topic_partition", "stream_time").unionByName(batch_times)
                            .groupBy("topic_partition").agg(F.max("stream_time").alias("stream_time")))
-        write_batch(batch_times, f"{root}/stream_time", batch_id)
+        stored_times.write(batch_times, batch_id)
         batch.unpersist()
 
     writer = failed.writeStream.foreachBatch(sink).option("checkpointLocation", f"{root}/checkpoint")
@@ -75,7 +71,7 @@ def start_no_grace_alerts(logins: DataFrame, root: str, once: bool = True) -> St
 
 def no_grace_alert_table(spark: SparkSession, root: str, threshold: int = THRESHOLD) -> DataFrame:
     """Windows whose non-late failed logins exceed the threshold, with the alert text."""
-    counts = latest_snapshot(spark, f"{root}/counts", 1 << 62)
+    counts = Snapshots(spark, f"{root}/counts").newest()
     if counts is None:
         return spark.createDataFrame(
             [], "user_id string, window_start timestamp, window_end timestamp, "

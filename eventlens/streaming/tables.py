@@ -14,7 +14,6 @@ their command log.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +22,7 @@ from eventlens.operators import users
 from eventlens.schemas import USER_EVENTS
 from eventlens.operators.changelog import all_null
 from eventlens.session import work_dir
-from eventlens.sources.sinks import write_batch
+from eventlens.sources.sinks import Snapshots, write_batch
 from eventlens.sources.tables import read_stream
 from eventlens.streaming.alerts import run_to_end
 
@@ -43,8 +42,10 @@ def department_state(changes: DataFrame) -> DataFrame:
 def start_department_table(changes: DataFrame, root: str, once: bool = True) -> StreamingQuery:
     """Write the current department table after every micro-batch to
     ``<root>/departments/batch_id=<n>``; the newest batch is the table."""
+    departments = Snapshots(changes.sparkSession, f"{root}/departments")
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where(~F.col("deleted")).drop("deleted"), f"{root}/departments", batch_id)
+        departments.write(batch.where(~F.col("deleted")).drop("deleted"), batch_id)
 
     writer = (department_state(changes).writeStream.outputMode("complete").foreachBatch(sink)
               .option("checkpointLocation", f"{root}/checkpoint"))
@@ -54,7 +55,7 @@ def start_department_table(changes: DataFrame, root: str, once: bool = True) ->
 
 def department_table(spark: SparkSession, root: str) -> DataFrame:
     """The department table as the newest micro-batch left it."""
-    snap = latest_snapshot(spark, f"{root}/departments", 1 << 62)
+    snap = Snapshots(spark, f"{root}/departments").newest()
     columns = ["department_id", "department_name", "department_budget", "updated_at"]
     if snap is None:
         return spark.createDataFrame(
@@ -70,24 +71,6 @@ def department_table_stream(spark: SparkSession, base_dir: str, root: str | None
     return department_table(spark, root)
 
 
-def latest_snapshot(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    """The newest snapshot written by a batch earlier than ``before``, or None.
-
-    Only a missing folder means that there is none; any other error stops the job, which would
-    else go on without all earlier state.
-    """
-    try:
-        snapshots = spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    ids = snapshots.where(F.col("batch_id") < before).agg(F.max("batch_id")).collect()[0][0]
-    if ids is None:
-        return None
-    return snapshots.where(F.col("batch_id") == ids).drop("batch_id")
-
-
 def start_current_users(commands: DataFrame, root: str, once: bool = True) -> StreamingQuery:
     """Apply each micro-batch of commands in ``seq`` order to the stored user table.
 
@@ -97,13 +80,14 @@ def start_current_users(commands: DataFrame, root: str, once: bool = True) -> St
     holds the batch's accepted changes.
     """
     spark = commands.sparkSession
+    stored = Snapshots(spark, f"{root}/users")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         if batch.count() == 0:
             batch.unpersist()
             return
-        previous = latest_snapshot(spark, f"{root}/users", batch_id)
+        previous = stored.before(batch_id)
         live = None
         if previous is not None:
             # Only ids the batch names can change; the fold starts from their rows alone.
@@ -113,7 +97,7 @@ def start_current_users(commands: DataFrame, root: str, once: bool = True) -> St
         write_batch(users.changes_from_decided(decided, keep_time=True), f"{root}/changelog",
                     batch_id)
         changes = spark.read.parquet(f"{root}/changelog/batch_id={int(batch_id)}")
-        write_batch(users.merge_changes(previous, changes), f"{root}/users", batch_id)
+        stored.write(users.merge_changes(previous, changes), batch_id)
         batch.unpersist()
 
     writer = (commands.writeStream.foreachBatch(sink)
@@ -124,7 +108,7 @@ def start_current_users(commands: DataFrame, root: str, once: bool = True) -> St
 
 def current_users_table(spark: SparkSession, root: str) -> DataFrame:
     """The live rows of the newest user table snapshot."""
-    snap = latest_snapshot(spark, f"{root}/users", 1 << 62)
+    snap = Snapshots(spark, f"{root}/users").newest()
     if snap is None:
         return spark.createDataFrame([], USER_TABLE)
     return users.live_rows(snap)
