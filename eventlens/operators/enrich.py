@@ -179,3 +179,39 @@ def daily_activity_by_risk(activity: DataFrame) -> DataFrame:
                  F.count_distinct(F.when(status_is("login_status", "FAILED"),
                                          F.col("login_seq"))).alias("failed_logins"),
                  F.count_distinct("user_id").alias("users")))
+
+
+def department_activity_daily(counts: DataFrame, user_events: DataFrame, departments: DataFrame,
+                              threshold: int = 5) -> DataFrame:
+    """Failed-login windows (``user_id, window_start, window_end, failed_count``) per UTC day and
+    the department that the user's latest event before the window's end names (null ids form one
+    group), with the windows over ``threshold`` and the users they alert."""
+    users = distinct_by(user_events, "seq", cols=["user_id", "department_id", "event_time"])
+    before_end = F.col("window_end") - F.expr("INTERVAL 1 MICROSECOND")
+    alerted = F.col("failed_count") > F.lit(threshold)
+    daily = (as_of_lookup(counts, users, "user_id", before_end, ["department_id"])
+             .groupBy(utc_date("window_start").alias("day"), "department_id")
+             .agg(F.sum("failed_count").cast("long").alias("failed_logins"),
+                  F.count_if(alerted).cast("long").alias("alert_windows"),
+                  F.count_distinct(F.when(alerted, F.col("user_id"))).alias("alerted_users")))
+    names = departments.select("department_id", "department_name")
+    return daily.join(names, "department_id", "left").select(
+        "day", "department_id", "department_name", "failed_logins", "alert_windows", "alerted_users")
+
+
+def department_payroll(user_events: DataFrame, departments: DataFrame) -> DataFrame:
+    """Live users and the sum of their salaries per department, with the share of its budget.
+
+    A user is live unless the latest record is DELETED. Departments without live users and ids
+    without a department row are kept; live users without a department form one group.
+    """
+    latest = F.max_by(F.struct("department_id", "salary", "status"), F.col("seq"))
+    live = (user_events.groupBy("user_id").agg(latest.alias("_u")).select("_u.*")
+            .where(~F.col("status").eqNullSafe("DELETED")))
+    totals = live.groupBy(F.col("department_id").alias("_id")).agg(
+        F.count(F.lit(1)).alias("users"), F.sum("salary").alias("payroll"))
+    payroll = F.coalesce("payroll", F.lit(0.0))
+    return departments.join(totals, F.col("department_id") == F.col("_id"), "full").select(
+        F.coalesce("department_id", "_id").alias("department_id"), "department_name", "department_budget",
+        F.coalesce("users", F.lit(0)).cast("long").alias("users"), payroll.alias("payroll"),
+        F.try_divide(payroll, F.col("department_budget")).alias("budget_share"))

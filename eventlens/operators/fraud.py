@@ -9,7 +9,7 @@ account under attack costs one partial count per task, not one task holding its
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import alert_text, tumbling_window
@@ -175,3 +175,34 @@ def user_window_stats(logins: DataFrame, size: str = WINDOW_SIZE,
         F.sum("failed_count").cast("long").alias("total_failed"),
         F.count_if(F.col("failed_count") > F.lit(threshold)).cast("long").alias("alert_windows"),
         F.max("failed_count").cast("long").alias("max_window_failed"))
+
+
+def first_alert_messages(logins: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` alert updates in ``seq`` order as text messages: ``offset`` from 0,
+    ``value`` and ``type``. Only these ``n`` rows are numbered in one task."""
+    first = fraud_alert_updates(logins).orderBy("seq").limit(n)
+    return first.select((F.row_number().over(Window.orderBy("seq")) - 1).cast("int").alias("offset"),
+                        F.trim("alert").alias("value"), F.lit("STRING").alias("type"))
+
+
+def account_takeovers(logins: DataFrame, size_ms: int = 600_000, threshold: int = THRESHOLD) -> DataFrame:
+    """Successful logins with more than ``threshold`` failed ones of the same account in the
+    ``size_ms`` before them; failures at the same instant don't count.
+
+    Each account is split into time blocks as long as the window. A failure also enters the
+    next block, so that a success finds all of its failures in its own block and an account under
+    attack spreads over many tasks.
+    """
+    micros = size_ms * 1000
+    success = F.col("login_status") == F.lit("SUCCESS")
+    carried = ["login_id", "device", "ip"]
+    rows = distinct_by(logins.where(F.col("login_status").isin("SUCCESS", "FAILED")).select(
+        "seq", "user_id", "event_time", success.alias("_success"), *[F.when(success, F.col(c)).alias(c) for c in carried]),
+        "seq")
+    time = F.unix_micros("event_time")
+    block = F.floor(time / micros)
+    placed = rows.withColumn("_block", F.explode(F.when(F.col("_success"), F.array(block)).otherwise(F.array(block, block + 1))))
+    before = Window.partitionBy("user_id", "_block").orderBy(time).rangeBetween(-micros, -1)
+    failed = F.coalesce(F.count_if(~F.col("_success")).over(before), F.lit(0)).cast("long")
+    return (placed.withColumn("failed_before", failed).where(F.col("_success") & (F.col("failed_before") > threshold))
+            .select("seq", "login_id", "user_id", "device", "ip", "event_time", "failed_before"))

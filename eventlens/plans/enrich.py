@@ -14,20 +14,21 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import changelog, enrich, fraud, windows
 from eventlens.session import work_dir
+from eventlens.sources.published import default_place, publish, read_published
 from eventlens.sources.sinks import materialize
 from eventlens.sources.tables import read_table, read_user_stream
 
 
-def latest_departments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current department table, written keyed by department id."""
+def latest_departments(spark: SparkSession, base_dir: str, place: str | None = None) -> DataFrame:
+    """The current department table, published as ``department_table``."""
     current = changelog.latest_departments(read_table(spark, base_dir, "department_changes"))
-    return materialize(spark, current, f"{work_dir(spark, 'latest_departments')}/departments")
+    return publish(spark, current, place or default_place(spark, base_dir), "department_table")
 
 
-def latest_country_risks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current country risk table, written keyed by country."""
+def latest_country_risks(spark: SparkSession, base_dir: str, place: str | None = None) -> DataFrame:
+    """The current country risk table, published as ``country_risk_table``."""
     current = changelog.latest_country_risks(read_table(spark, base_dir, "country_risk_changes"))
-    return materialize(spark, current, f"{work_dir(spark, 'latest_country_risks')}/country_risks")
+    return publish(spark, current, place or default_place(spark, base_dir), "country_risk_table")
 
 
 def department_versions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -46,11 +47,11 @@ def _user_department(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.user_department(users, versions)
 
 
-def user_department_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def user_department_stream(spark: SparkSession, base_dir: str, place: str | None = None) -> DataFrame:
     """Each user event with the department version current at its time (left join),
-    written as a derived table."""
-    return materialize(spark, _user_department(spark, base_dir),
-                       f"{work_dir(spark, 'user_department_stream')}/user_department_stream")
+    published under this name."""
+    return publish(spark, _user_department(spark, base_dir), place or default_place(spark, base_dir),
+                   "user_department_stream")
 
 
 def user_department_inner(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -79,25 +80,22 @@ def _activity(spark: SparkSession, base_dir: str) -> DataFrame:
                                        read_table(spark, base_dir, "user_events"), versions)
 
 
-def user_activity_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def user_activity_stream(spark: SparkSession, base_dir: str, place: str | None = None) -> DataFrame:
     """Logins joined to user events within an hour and to the country risk at the
-    pair's time, written as the table the high-risk filter reads."""
-    return materialize(spark, _activity(spark, base_dir),
-                       f"{work_dir(spark, 'user_activity_stream')}/user_activity_stream")
+    pair's time, published as the table that :func:`filtered_user_activity` reads."""
+    return publish(spark, _activity(spark, base_dir), place or default_place(spark, base_dir),
+                   "user_activity_stream")
 
 
-def filtered_user_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """High-risk activity, with the whole chain of derived tables written on the way:
-    the department table, user_department_stream, user_activity_stream and the result.
-    A rerun writes a new set of tables and duplicates no rows."""
-    root = work_dir(spark, "filtered_user_activity")
-    materialize(spark, changelog.latest_departments(read_table(spark, base_dir, "department_changes")),
-                f"{root}/department_table")
-    materialize(spark, changelog.latest_country_risks(read_table(spark, base_dir, "country_risk_changes")),
-                f"{root}/country_risk_table")
-    materialize(spark, _user_department(spark, base_dir), f"{root}/user_department_stream")
-    activity = materialize(spark, _activity(spark, base_dir), f"{root}/user_activity_stream")
-    return materialize(spark, enrich.high_risk_activity(activity), f"{root}/filtered_user_activity")
+def filtered_user_activity(spark: SparkSession, base_dir: str, place: str | None = None) -> DataFrame:
+    """High-risk activity, with the whole chain of derived tables published on the way:
+    the two dimension tables, user_department_stream, user_activity_stream and the result.
+    A rerun replaces them."""
+    place = place or default_place(spark, base_dir)
+    for build in (latest_departments, latest_country_risks, user_department_stream, user_activity_stream):
+        build(spark, base_dir, place)
+    activity = read_published(spark, place, "user_activity_stream")
+    return publish(spark, enrich.high_risk_activity(activity), place, "filtered_user_activity")
 
 
 def risk_level_daily_logins(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -138,3 +136,18 @@ def hopping_login_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def first_logins(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """The first n logins in arrival order."""
     return windows.first_rows(read_table(spark, base_dir, "login_events"), n)
+
+
+def department_activity_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failed logins, alert windows and alerted users per day and department."""
+    # The profile lookup reads its input twice; the counts are aggregated once.
+    counts = materialize(spark, fraud.tumbling_failed_counts(read_table(spark, base_dir, "login_events")),
+                         f"{work_dir(spark, 'department_activity_daily')}/counts")
+    departments = changelog.latest_departments(read_table(spark, base_dir, "department_changes"))
+    return enrich.department_activity_daily(counts, read_user_stream(spark, base_dir), departments)
+
+
+def department_payroll(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headcount and payroll of every department against its budget."""
+    departments = changelog.latest_departments(read_table(spark, base_dir, "department_changes"))
+    return enrich.department_payroll(read_table(spark, base_dir, "user_events"), departments)

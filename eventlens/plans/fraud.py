@@ -11,20 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators import fraud
-from eventlens.session import work_dir
-from eventlens.sources.sinks import write_alerts
+from eventlens.sources.published import default_place, publish
+from eventlens.sources.sinks import alert_records
 from eventlens.sources.tables import read_table
 
 
-def fraud_alerts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Alerts for more than 5 failed logins per user in a 10-minute window, written to
-    the keyed alert sink (key = user id, value = alert text); a rerun replaces the sink."""
+def fraud_alerts(spark: SparkSession, base_dir: str, place: str | None = None) -> DataFrame:
+    """Alerts for more than 5 failed logins per user in a 10-minute window, published as
+    keyed alert records (key = user id, value = alert text) and as the table ``fraud_alerts``;
+    a rerun replaces both."""
     logins = read_table(spark, base_dir, "login_events")
     alerts = fraud.fraud_alerts(logins)
-    sink = out_dir or work_dir(spark, "fraud_alerts")
-    written = write_alerts(spark, alerts, sink)
-    return written.select(F.col("key").alias("user_id"), "window_start", "window_end",
-                          "failed_count", F.col("value").alias("alert"))
+    place = place or default_place(spark, base_dir)
+    stored = publish(spark, alerts, place, "fraud_alerts")
+    publish(spark, alert_records(stored), place, "alert_records")
+    return stored
 
 
 def failed_logins(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,3 +76,13 @@ def lifetime_failed_over_threshold(spark: SparkSession, base_dir: str) -> DataFr
 def ip_failed_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Addresses with more than 5 failed logins in a window and the accounts they hit."""
     return fraud.ip_failed_bursts(read_table(spark, base_dir, "login_events"))
+
+
+def peek_alerts(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """The first n alert messages as plain text, as a viewer of the alert topic shows them."""
+    return fraud.first_alert_messages(read_table(spark, base_dir, "login_events"), n)
+
+
+def account_takeovers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Successful logins that follow a burst of failed ones on the same account."""
+    return fraud.account_takeovers(read_table(spark, base_dir, "login_events"))

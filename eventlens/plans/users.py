@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import changelog, enrich, fraud, users
 from eventlens.session import work_dir
+from eventlens.sources.published import default_place, publish
 from eventlens.sources.sinks import materialize, write_table
 from eventlens.sources.tables import distinct_by, read_table
 
@@ -41,17 +42,12 @@ def user_command_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
     return materialize(spark, refused, f"{work_dir(spark, 'user_command_rejections')}/rejections")
 
 
-def _current_table(spark: SparkSession, base_dir: str) -> DataFrame:
+def current_users(spark: SparkSession, base_dir: str, place: str | None = None) -> DataFrame:
+    """The user table after all commands, published as ``users``: every change merged by user
+    id, deleted users left out. A rerun over the same commands leaves the same table."""
     changes = write_changelog(spark, base_dir, "current_users")
-    table = users.merge_changes(None, changes)
-    return materialize(spark, table, f"{work_dir(spark, 'current_users')}/users")
-
-
-def current_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The user table after all commands, merged into a stored table keyed by user id
-    (deleted ids kept only as markers, so merging the same changes again changes
-    nothing)."""
-    return users.live_rows(_current_table(spark, base_dir))
+    return publish(spark, users.live_rows(users.merge_changes(None, changes)),
+                   place or default_place(spark, base_dir), "users")
 
 
 def count_users(spark: SparkSession, base_dir: str) -> DataFrame:

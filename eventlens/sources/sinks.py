@@ -24,14 +24,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
-def write_alerts(spark: SparkSession, alerts: DataFrame, path: str,
-                 mode: str = "errorifexists") -> DataFrame:
-    """Write alerts as keyed text records (``key`` = user id, ``value`` = alert text,
-    with the window and count) and return the written table."""
-    records = alerts.select(F.col("user_id").alias("key"), F.col("alert").alias("value"),
-                            "window_start", "window_end", "failed_count")
-    write_table(records, path, mode=mode)
-    return spark.read.parquet(path)
+def alert_records(alerts: DataFrame) -> DataFrame:
+    """Alerts as keyed text records: ``key`` = user id, ``value`` = alert text, with the
+    window and count."""
+    return alerts.select(F.col("user_id").alias("key"), F.col("alert").alias("value"),
+                         "window_start", "window_end", "failed_count")
 
 
 def write_kafka(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
