@@ -2,8 +2,9 @@
 
 The views: ``login_stream`` and ``user_stream`` (the typed event tables, copies once),
 ``user_activity_stream`` (logins joined to user events within an hour and to the
-country risk at the pair's time), ``department_table`` and ``country_risk_table``
-(current dimension tables). Spark SQL parses and plans the statement; this module only
+country risk at the pair's time), ``filtered_user_activity`` (its high-risk rows),
+``user_department_stream`` (user events with their department), ``department_table`` and
+``country_risk_table`` (current dimension tables). Spark SQL parses and plans the statement; this module only
 refuses anything but a single read-only SELECT and adds ``LIMIT`` when there is none.
 """
 
@@ -14,7 +15,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import changelog, enrich
-from eventlens.sources.sinks import read_batches, write_batch
+from eventlens.sources.sinks import Snapshots, read_batches, write_batch
 from eventlens.sources.tables import distinct_by, read_stream, read_table, read_user_stream
 
 DEFAULT_LIMIT = 5
@@ -37,11 +38,16 @@ def register_views(spark: SparkSession, base_dir: str) -> list[str]:
     users = distinct_by(read_table(spark, base_dir, "user_events"), "seq")
     departments = read_table(spark, base_dir, "department_changes")
     risks = read_table(spark, base_dir, "country_risk_changes")
+    activity = enrich.user_activity_stream(
+        read_table(spark, base_dir, "login_events"), read_table(spark, base_dir, "user_events"),
+        changelog.country_risk_versions(risks))
     views = {
         "login_stream": logins,
         "user_stream": users,
-        "user_activity_stream": enrich.user_activity_stream(
-            logins, users, changelog.country_risk_versions(risks)),
+        "user_activity_stream": activity,
+        "filtered_user_activity": enrich.high_risk_activity(activity),
+        "user_department_stream": enrich.user_department(
+            read_user_stream(spark, base_dir), changelog.department_versions(departments)),
         "department_table": changelog.latest_departments(departments),
         "country_risk_table": changelog.latest_country_risks(risks),
     }
@@ -100,13 +106,13 @@ def run_example_select(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def register_stream_views(spark: SparkSession, base_dir: str) -> list[str]:
-    """Register the same five views with the event tables read as streams:
-    ``login_stream``, ``user_stream`` and ``user_activity_stream`` are streaming (copies
-    of a message dropped within a day's watermark), the two dimension tables are their
-    current batch tables."""
-    from eventlens.streaming.activity import GRACE, activity_stream_rows
+    """Register the same seven views with the event tables read as streams: the event
+    and activity views are streaming (copies of a message dropped within a day's watermark),
+    the two dimension tables are their current batch tables."""
+    from eventlens.streaming.activity import GRACE, activity_rows, activity_stream_rows
     logins = read_stream(spark, base_dir, "login_events")
     users = read_user_stream(spark, base_dir, streaming=True)
+    departments = read_table(spark, base_dir, "department_changes")
     risks = read_table(spark, base_dir, "country_risk_changes")
     views = {
         "login_stream": logins.withWatermark("event_time", GRACE).dropDuplicates(["seq", "event_time"]),
@@ -114,8 +120,13 @@ def register_stream_views(spark: SparkSession, base_dir: str) -> list[str]:
         "user_activity_stream": activity_stream_rows(
             logins, read_stream(spark, base_dir, "user_events"),
             changelog.country_risk_versions(risks)),
-        "department_table": changelog.latest_departments(
-            read_table(spark, base_dir, "department_changes")),
+        "filtered_user_activity": activity_rows(
+            logins, read_stream(spark, base_dir, "user_events"),
+            changelog.country_risk_versions(risks)),
+        "user_department_stream": enrich.user_department(
+            users.withWatermark("event_time", GRACE).dropDuplicates(["seq", "event_time"]),
+            changelog.department_versions(departments), dedupe=False),
+        "department_table": changelog.latest_departments(departments),
         "country_risk_table": changelog.latest_country_risks(risks),
     }
     for name, df in views.items():
@@ -145,10 +156,9 @@ def run_select_stream(spark: SparkSession, sql: str, root: str, mode: str = "app
               .option("checkpointLocation", f"{root}/checkpoint"))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="5 seconds")
     run_to_end(writer.start())
-    try:
-        return read_batches(spark, f"{root}/rows")
-    except Exception:
+    if not Snapshots(spark, f"{root}/rows").ids():
         return spark.createDataFrame([], df.schema)
+    return read_batches(spark, f"{root}/rows")
 
 
 # A continuous windowed count: the busiest (user, 10-minute window) failure counts.

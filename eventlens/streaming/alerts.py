@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.columns import alert_text, is_failed, status_is
+from eventlens.operators.fraud import THRESHOLD
+from eventlens.operators.records import MESSAGE_KEY, value_contains
 from eventlens.session import work_dir
 from eventlens.sources.sinks import latest_per_key, read_batches, write_batch
 from eventlens.sources.tables import read_stream
@@ -142,3 +144,39 @@ def hopping_stats_stream(spark: SparkSession, base_dir: str, root: str | None =
     root = root or work_dir(spark, "hopping_stats_stream")
     run_to_end(start_hopping_stats(read_stream(spark, base_dir, "login_events"), root))
     return hopping_table(spark, root)
+
+
+RAW_KEYS = ["key", "window_start"]
+
+
+def raw_window_counts(log: DataFrame, topic: str = "login-events", size: str = "10 minutes") -> DataFrame:
+    """Streaming counts per message key and window of the raw messages whose bytes contain the
+    failure text, each message once."""
+    kept = (log.where((F.col("topic") == topic) & value_contains() & F.col("key").isNotNull())
+            .dropDuplicates(list(MESSAGE_KEY)))
+    return (kept.groupBy(F.window("timestamp", size).alias("w"), F.col("key"))
+            .agg(F.count(F.lit(1)).alias("failed_count"))
+            .select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "failed_count"))
+
+
+def start_raw_alerts(log: DataFrame, root: str, once: bool = True, threshold: int = THRESHOLD) -> StreamingQuery:
+    """Start the alert job over raw messages: updated counts go to ``<root>/counts``, those over the
+    threshold with their alert text."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        alert = F.when(F.col("failed_count") > threshold, alert_text("failed_count"))
+        write_batch(batch.withColumn("alert", alert), f"{root}/counts", batch_id)
+
+    return _start(raw_window_counts(log), sink, f"{root}/checkpoint", "update", once)
+
+
+def raw_count_table(spark: SparkSession, root: str) -> DataFrame:
+    """The latest count of every (key, window), with its alert if it has one."""
+    return latest_per_key(read_batches(spark, f"{root}/counts"), RAW_KEYS, ["batch_id"]).select(
+        *RAW_KEYS, "window_end", "failed_count", "alert")
+
+
+def raw_fraud_alerts_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Run the alert job over the raw messages of ``topic_log`` and return its counts."""
+    root = root or work_dir(spark, "raw_fraud_alerts_stream")
+    run_to_end(start_raw_alerts(read_stream(spark, base_dir, "topic_log"), root))
+    return raw_count_table(spark, root)

@@ -27,7 +27,8 @@ def test_keeps_quoted_keywords_and_semicolons():
 def test_default_limit_and_views(spark, sf0001):
     names = adhoc.register_views(spark, sf0001)
     assert set(names) == {"login_stream", "user_stream", "user_activity_stream",
-                          "department_table", "country_risk_table"}
+                          "department_table", "country_risk_table",
+                          "user_department_stream", "filtered_user_activity"}
     assert adhoc.run_select(spark, "SELECT * FROM login_stream").count() == 5
     assert adhoc.run_select(spark, "SELECT * FROM login_stream LIMIT 7").count() == 7
     assert adhoc.run_select(spark, "select * from user_stream limit 2;").count() == 2

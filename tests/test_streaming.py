@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.operators import changelog, enrich, fraud, users
+from eventlens.operators import changelog, enrich, fraud, records, users
 from eventlens.plans import records as record_jobs
 from eventlens.sources.tables import read_stream, read_stream_folder, read_table
 from eventlens.streaming import activity, alerts, ingest, tables
@@ -221,3 +221,14 @@ def test_no_grace_stream_equals_batch_rule(spark, base, scratch):
     want = sorted(tuple(r) for r in fraud.fraud_alerts_no_grace(
         read_table(spark, base, "login_events")).collect())
     assert got == want
+
+
+def test_raw_alert_stream_equals_batch(spark, base, scratch):
+    landing, root = f"{scratch}/landing", f"{scratch}/job"
+    add = stage(spark, base, "topic_log", landing, 2, order="offset")
+    run_in_two_legs(lambda: alerts.start_raw_alerts(
+        read_stream_folder(spark, landing, "topic_log", 1), root), add, first=1)
+    got = alerts.raw_count_table(spark, root)
+    want = records.raw_fraud_alerts(read_table(spark, base, "topic_log"), threshold=0)
+    assert sorted(got.drop("alert").collect()) == sorted(want.drop("alert").collect())
+    assert got.where("alert is not null").count() == want.where("failed_count > 5").count()
