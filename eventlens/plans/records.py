@@ -16,26 +16,20 @@ LOGIN_SUBJECT = "login-events-value"
 USER_SUBJECT = "user-events-value"
 
 
-def _decoded(spark: SparkSession, base_dir: str, schemas: logio.SchemaSet | None = None,
-             topic: str | None = None) -> DataFrame:
+def _decoded(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:
     log = read_table(spark, base_dir, "topic_log")
     if topic is not None:
         log = log.where(F.col("topic") == topic)
-    log = records.messages(log)
-    schemas = schemas or logio.SchemaSet.load(read_table(spark, base_dir, "schema_fields"))
-    return logio.decode_records(log, schemas)
+    return logio.decode_records(records.messages(log), read_table(spark, base_dir, "schema_fields"))
 
 
-def write_decoded(spark: SparkSession, decoded: DataFrame, schema_fields: "DataFrame | logio.SchemaSet",
-                  root: str) -> DataFrame:
+def write_decoded(spark: SparkSession, decoded: DataFrame, schema_fields: DataFrame, root: str) -> DataFrame:
     """Write all decoded messages, one typed table per topic for readable records and a
-    quarantine table for unreadable ones; return the table of all messages."""
-    if not isinstance(schema_fields, logio.SchemaSet):
-        schema_fields = logio.SchemaSet.load(schema_fields)
-    stored = materialize(spark, decoded, f"{root}/messages")
-    for topic in schema_fields.topics():
-        write_table(logio.typed_records(stored, schema_fields, topic),
-                    f"{root}/topics/{topic}")
+    quarantine table for unreadable ones; return the table of all messages. It is stored by
+    topic, so that each typed table reads its own messages only."""
+    stored = materialize(spark, decoded, f"{root}/messages", ["topic"]).select(*decoded.columns)
+    for topic, fields in logio.topic_types(schema_fields).items():
+        write_table(logio.typed_records(stored, topic, fields), f"{root}/topics/{topic}")
     write_table(stored.where(F.col("error").isNotNull()), f"{root}/quarantine")
     return stored
 
@@ -43,8 +37,7 @@ def write_decoded(spark: SparkSession, decoded: DataFrame, schema_fields: "DataF
 def decode_topic_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every message decoded by its schema id; readable records also land in typed
     per-topic tables, unreadable ones in a quarantine with the reason and raw bytes."""
-    schemas = logio.SchemaSet.load(read_table(spark, base_dir, "schema_fields"))
-    return write_decoded(spark, _decoded(spark, base_dir, schemas), schemas,
+    return write_decoded(spark, _decoded(spark, base_dir), read_table(spark, base_dir, "schema_fields"),
                          work_dir(spark, "decode_topic_log"))
 
 

@@ -1,16 +1,18 @@
 """The message log: keys and values as bytes, framed records, text views.
 
 A framed value is one zero byte, a 4-byte big-endian schema id, then the record body in
-Avro binary encoding under that schema. The header is read with SQL expressions; the
-body codec runs in Arrow-batched pandas UDFs (:mod:`eventlens.sources.avro`), one call
-per batch of rows, on the executors. The schema table is metadata: its layouts, after
-a size check, travel to the tasks inside the UDF.
+Avro binary encoding under that schema. The header is read with SQL expressions and brings
+each message the layout of its schema by a join; the body codec (:mod:`eventlens.sources.avro`)
+works on Arrow batches, field by field for all records of a schema together.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import json
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +27,6 @@ cloudpickle.register_pickle_by_value(avro)
 
 VALUE_SUFFIX = "-value"
 
-# Most schema-field rows the codec accepts as metadata.
-MAX_SCHEMA_ROWS = 100_000
-
 DECODED = T.StructType([T.StructField("record", T.StringType()),
                         T.StructField("ok", T.BooleanType())])
 
@@ -53,83 +52,46 @@ def registry(schema_fields: DataFrame) -> DataFrame:
     return schema_fields.select("schema_id", "subject", "version").distinct()
 
 
-class SchemaSet:
-    """The registered schemas, collected once (after a size check) for use as codec
-    metadata: field layouts per schema id, and the id-to-subject table."""
-
-    def __init__(self, rows: list):
-        self.rows = rows
-        fields: dict[int, list[tuple[int, str, str]]] = {}
-        self.ids: dict[int, tuple[str, int]] = {}
-        for r in rows:
-            fields.setdefault(int(r.schema_id), []).append((int(r.position), r.name, r.type))
-            self.ids[int(r.schema_id)] = (r.subject, int(r.version))
-        self.layouts = {sid: ([n for _, n, _ in sorted(f)], [t for _, _, t in sorted(f)])
-                        for sid, f in fields.items()}
-
-    @classmethod
-    def load(cls, schema_fields: DataFrame) -> "SchemaSet":
-        rows = (schema_fields.select("subject", "version", "schema_id", "position", "name", "type")
-                .distinct().limit(MAX_SCHEMA_ROWS + 1).collect())
-        if len(rows) > MAX_SCHEMA_ROWS:
-            raise ValueError("schema table too large to use as codec metadata")
-        return cls(rows)
-
-    def registry_frame(self, spark) -> DataFrame:
-        """``_sid, subject, version`` as a small DataFrame, marked for broadcast (its size
-        is the number of registered schemas)."""
-        rows = [(sid, subj, ver) for sid, (subj, ver) in sorted(self.ids.items())]
-        return F.broadcast(spark.createDataFrame(rows, "_sid int, subject string, version int"))
-
-    def topics(self) -> list[str]:
-        """Topics whose values have a registered schema."""
-        return sorted({r.subject.removesuffix(VALUE_SUFFIX) for r in self.rows if r.subject.endswith(VALUE_SUFFIX)})
-
-    def struct_of_topic(self, topic: str) -> T.StructType:
-        """Every field any version of the topic's subject has, typed as in the latest
-        version that has it."""
-        latest: dict[str, tuple[int, int, str]] = {}
-        subject = subject_of(topic)
-        for r in sorted((r for r in self.rows if r.subject == subject),
-                        key=lambda r: (r.version, r.position)):
-            latest[r.name] = (r.version, r.position, r.type)
-        ordered = sorted(latest.items(), key=lambda kv: (kv[1][1], kv[0]))
-        return T.StructType([T.StructField(n, AVRO_TYPES.get(t, T.StringType()))
-                             for n, (_, _, t) in ordered])
-
-
-def as_schema_set(schema_fields: "DataFrame | SchemaSet") -> SchemaSet:
-    return schema_fields if isinstance(schema_fields, SchemaSet) else SchemaSet.load(schema_fields)
-
-
-def body_decoder(layouts: dict[int, tuple[list[str], list[str]]]):
-    """A pandas UDF ``(schema_id, body) -> struct<record, ok>``: the body as a JSON
-    object of field values when it is exactly one record of the schema."""
-
-    @F.pandas_udf(DECODED)
-    def decode_bodies(ids: pd.Series, bodies: pd.Series) -> pd.DataFrame:
-        records, oks = [], []
-        for sid, body in zip(ids, bodies):
-            layout = None if body is None or pd.isna(sid) else layouts.get(int(sid))
-            if layout is None:
-                records.append(None)
-                oks.append(None)
-                continue
-            names, types = layout
-            try:
-                records.append(avro.to_json(names, avro.decode(bytes(body), types)))
-                oks.append(True)
-            except avro.BodyError:
-                records.append(None)
-                oks.append(False)
-        return pd.DataFrame({"record": records, "ok": oks})
-
-    # Marked non-deterministic only so the optimizer evaluates it once per row instead
-    # of copying the call into every expression that reads its result.
-    return decode_bodies.asNondeterministic()
-
-
-def decode_records(log: DataFrame, schema_fields: "DataFrame | SchemaSet") -> DataFrame:
+def layouts(schema_fields: DataFrame) -> DataFrame:
+    """One row per registered schema: ``_sid, subject, version`` and ``layout``, the names and
+    types of its fields in order as JSON text."""
+    fields = F.sort_array(F.collect_set(F.struct("position", "name", "type")))
+    return schema_fields.groupBy(F.col("schema_id").alias("_sid")).agg(
+        F.max("subject").alias("subject"), F.max("version").alias("version"),
+        F.to_json(F.transform(fields, lambda f: F.array(f["name"], f["type"]))).alias("layout"))
+
+
+def topic_types(schema_fields: DataFrame) -> dict[str, T.StructType]:
+    """Per topic with registered record schemas: every field that any version has, typed as in
+    the latest version that has it."""
+    last = F.max(F.struct("version", "position", "type")).alias("last")
+    fields = (schema_fields.where(F.col("subject").endswith(VALUE_SUFFIX)).groupBy("subject", "name").agg(last)
+              .orderBy("subject", "last.position", "name"))
+    types: dict[str, T.StructType] = {}
+    for r in fields.collect():
+        topic = types.setdefault(r["subject"].removesuffix(VALUE_SUFFIX), T.StructType())
+        topic.add(r["name"], AVRO_TYPES.get(r["last"]["type"], T.StringType()))
+    return types
+
+
+def _decode_bodies(layout: pa.Array, body: pa.Array) -> pa.Array:
+    """Each body as a JSON object of field values when it is exactly one record of its layout."""
+    body = pc.fill_null(body, b"")
+    records, oks, places = [pa.array([None], pa.string())], [np.zeros(1, bool)], [np.zeros(1, np.int64)]
+    for text in pc.unique(layout).drop_null():
+        place = np.flatnonzero(pc.fill_null(pc.equal(layout, text), False).to_numpy(zero_copy_only=False))
+        names, types = zip(*json.loads(text.as_py()))
+        columns, ok = avro.decode(body.take(pa.array(place)), types)
+        records.append(avro.to_json(names, columns).cast(pa.string()))
+        oks.append(ok)
+        places.append(place + 1)
+    order = np.zeros(len(layout) + 1, np.int64)  # rows without a layout take the first value
+    order[np.concatenate(places)] = np.arange(sum(map(len, places)))
+    return pa.StructArray.from_arrays([pa.concat_arrays(records).take(pa.array(order[1:])),
+                                       pa.array(np.concatenate(oks)[order[1:]])], ["record", "ok"])
+
+
+def decode_records(log: DataFrame, schema_fields: DataFrame) -> DataFrame:
     """Decode every message by its schema id.
 
     Output: ``topic, partition, offset, timestamp, key`` (UTF-8 text, invalid bytes
@@ -137,13 +99,15 @@ def decode_records(log: DataFrame, schema_fields: "DataFrame | SchemaSet") -> Da
     unreadable), ``error`` (null, ``null_value``, ``bad_magic``, ``unknown_schema`` or
     ``bad_body``) and ``raw`` (the value bytes of unreadable messages).
     """
-    schemas = as_schema_set(schema_fields)
-    reg = schemas.registry_frame(log.sparkSession)
-    decoder = body_decoder(schemas.layouts)
+    def decode(layout: pa.Array, body: pa.Array) -> pa.Array:
+        return _decode_bodies(layout, body)
+
+    # Marked non-deterministic only so the optimizer evaluates it once per row instead
+    # of copying the call into every expression that reads its result.
+    decoder = F.arrow_udf(decode, DECODED).asNondeterministic()
     framed = log.withColumn("schema_id", header_schema_id("value"))
-    joined = framed.join(reg, framed["schema_id"] == reg["_sid"], "left")
-    body = F.when(F.col("_sid").isNotNull(), F.expr("substring(value, 6)"))
-    decoded = joined.withColumn("_d", decoder(F.col("_sid"), body))
+    joined = framed.join(layouts(schema_fields), F.col("schema_id") == F.col("_sid"), "left")
+    decoded = joined.withColumn("_d", decoder(F.col("layout"), F.expr("substring(value, 6)")))
     error = (F.when(F.col("value").isNull(), F.lit("null_value"))
              .when(~header_ok("value"), F.lit("bad_magic"))
              .when(F.col("_sid").isNull(), F.lit("unknown_schema"))
@@ -164,10 +128,11 @@ def frame(schema_id: int, body: Column) -> Column:
 def _encode_batches(names: list[str], types: list[str]):
     def encode_batches(batches):
         for batch in batches:
-            columns = [batch.column(batch.schema.get_field_index(n)).to_pylist() for n in names]
-            bodies = [None if any(v is None for v in values) else avro.encode(list(values), types)
-                      for values in zip(*columns)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(bodies, pa.binary())],
+            fields = batch.select(names)
+            whole = np.all([pc.is_valid(c).to_numpy(zero_copy_only=False) for c in fields.columns], axis=0)
+            bodies = avro.encode(fields.filter(pa.array(whole)).columns, types)
+            place = pa.array(np.cumsum(whole) - 1, mask=~whole)
+            yield pa.RecordBatch.from_arrays([*batch.columns, bodies.take(place)],
                                              names=[*batch.schema.names, "_body"])
     return encode_batches
 
@@ -203,11 +168,9 @@ def subject_of(topic: str) -> str:
     return f"{topic}{VALUE_SUFFIX}"
 
 
-def typed_records(decoded: DataFrame, schema_fields: "DataFrame | SchemaSet",
-                  topic: str) -> DataFrame:
+def typed_records(decoded: DataFrame, topic: str, fields: T.StructType) -> DataFrame:
     """Readable records of one topic as typed columns (fields a version lacks are null)."""
-    struct = as_schema_set(schema_fields).struct_of_topic(topic)
     readable = decoded.where((F.col("topic") == topic) & F.col("error").isNull())
     return readable.select("partition", "offset", "timestamp", "key", "schema_id", "version",
-                           F.from_json("record", struct).alias("_r")).select(
+                           F.from_json("record", fields).alias("_r")).select(
         "partition", "offset", "timestamp", "key", "schema_id", "version", "_r.*")

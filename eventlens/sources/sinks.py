@@ -111,4 +111,4 @@ def materialize(spark: SparkSession, df: DataFrame, path: str,
     the joins that made them. A rerun replaces the table.
     """
     write_table(df, path, partition_by)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

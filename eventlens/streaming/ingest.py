@@ -28,15 +28,14 @@ def start_ingest(log: DataFrame, schema_fields: DataFrame, root: str,
     """Start decoding the log stream into ``<root>/messages``, ``<root>/topics/<topic>``
     and ``<root>/quarantine``."""
     spark = log.sparkSession
-    schemas = logio.SchemaSet.load(schema_fields)
+    topics = logio.topic_types(schema_fields)
     unique = log.dropDuplicates(["topic", "partition", "offset"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(logio.decode_records(batch, schemas), f"{root}/messages", batch_id)
+        write_batch(logio.decode_records(batch, schema_fields), f"{root}/messages", batch_id)
         decoded = spark.read.parquet(f"{root}/messages/batch_id={int(batch_id)}")
-        for topic in schemas.topics():
-            write_batch(logio.typed_records(decoded, schemas, topic),
-                        f"{root}/topics/{topic}", batch_id)
+        for topic, fields in topics.items():
+            write_batch(logio.typed_records(decoded, topic, fields), f"{root}/topics/{topic}", batch_id)
         write_batch(decoded.where(F.col("error").isNotNull()), f"{root}/quarantine", batch_id)
 
     writer = (unique.writeStream.foreachBatch(sink)

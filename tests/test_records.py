@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -13,31 +14,42 @@ from eventlens.operators import records
 from eventlens.sources import avro
 from eventlens.sources import log as logio
 from eventlens.sources.tables import read_table
+from tests import record_model
 
 
-def test_country_risk_record_bytes():
-    body = avro.encode(["RU", "HIGH"], ["string", "string"])
-    framed = bytes([0]) + (1).to_bytes(4, "big") + body
-    assert framed.hex() == "00000000010452550848494748"
+def _encoded(values, types):
+    return avro.encode([pa.array([v]) for v in values], types)[0].as_py()
+
+
+def test_record_bytes_by_hand():
+    assert _encoded(["RU", "HIGH"], ["string", "string"]).hex() == "0452550848494748"
+    assert _encoded([0, -1, 64, -65], ["long"] * 4).hex() == "000180018101"
+    assert _encoded([1.0, True, ""], ["double", "boolean", "string"]).hex() == "000000000000f03f0100"
+    assert _encoded([-(1 << 63)], ["long"]).hex() == "ffffffffffffffffff01"
+
+
+TYPES = ["string", "long", "double", "boolean", "int", "string"]
+RECORD = st.tuples(st.text(), st.integers(-(1 << 63), (1 << 63) - 1), st.floats(allow_nan=False, allow_infinity=False),
+                   st.booleans(), st.integers(-(1 << 31), (1 << 31) - 1), st.text())
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.one_of(st.text(), st.integers(-(1 << 63), (1 << 63) - 1),
-                          st.floats(allow_nan=False)), max_size=8))
-def test_codec_round_trip(values):
-    types = ["string" if isinstance(v, str) else "long" if isinstance(v, int) else "double"
-             for v in values]
-    assert avro.decode(avro.encode(values, types), types) == values
+@given(st.lists(RECORD, min_size=1, max_size=8), st.data())
+def test_codec_agrees_with_one_record_at_a_time(rows, data):
+    bodies = avro.encode([pa.array(c) for c in zip(*rows)], TYPES).to_pylist()
+    assert bodies == [record_model.encode(r, TYPES) for r in rows]
+    # Made up for the test: one of the bodies is cut short, and one goes on after its end.
+    cut = data.draw(st.integers(0, len(bodies[0]) - 1))
+    columns, ok = avro.decode(pa.array([*bodies, bodies[0][:cut], bodies[0] + b"\0"]), TYPES)
+    assert ok.tolist() == [True] * len(rows) + [False, False]
+    assert list(zip(*[c.to_pylist() for c in columns]))[:len(rows)] == rows
+    texts = avro.to_json(list("abcdef"), columns).to_pylist()
+    assert [tuple(json.loads(t).values()) for t in texts[:len(rows)]] == rows
 
 
-def test_truncated_and_trailing_bodies_are_rejected():
-    body = avro.encode(["abc", 5], ["string", "long"])
-    for bad in (body[:-1], body + b"\x00", b"\x80" * 11):
-        try:
-            avro.decode(bad, ["string", "long"])
-        except avro.BodyError:
-            continue
-        raise AssertionError(bad)
+def test_text_that_is_not_utf8_spoils_only_its_own_record():
+    _, ok = avro.decode(pa.array([b"\x02a", b"\x02\xff", b"\x02b", b"\x80" * 11]), ["string"])
+    assert ok.tolist() == [True, False, True, False]
 
 
 def _log(spark, rows):
@@ -47,7 +59,7 @@ def _log(spark, rows):
 def test_decode_error_classes(spark, sf001):
     fields = read_table(spark, sf001, "schema_fields")
     # Made up for the test: one good message and deliberately corrupted copies of it.
-    good = bytes([0, 0, 0, 0, 4]) + avro.encode(["RU", "HIGH"], ["string", "string"])
+    good = bytes([0, 0, 0, 0, 4]) + record_model.encode(["RU", "HIGH"], ["string", "string"])
     from datetime import datetime
     t = datetime(2025, 3, 1)
     rows = [

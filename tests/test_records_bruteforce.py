@@ -7,8 +7,8 @@ import json
 import pytest
 
 from eventlens.plans import records as jobs
-from eventlens.sources import avro
 from eventlens.sources.tables import read_table
+from tests import record_model
 
 
 def _schemas(spark, base):
@@ -41,9 +41,9 @@ def _decode_all(spark, base):
             else:
                 fields = schemas[sid]["fields"]
                 try:
-                    vals = avro.decode(value[5:], [f[2] for f in fields])
+                    vals = record_model.decode(value[5:], [f[2] for f in fields])
                     record = dict(zip([f[1] for f in fields], vals))
-                except avro.BodyError:
+                except record_model.BodyError:
                     error = "bad_body"
         out[ident] = (sid, record, error)
     return schemas, out
