@@ -132,10 +132,15 @@ def paid_over(min_salary: float = MIN_SALARY) -> Column:
     return F.col("salary") > F.lit(min_salary)
 
 
+def is_high_risk(min_salary: float = MIN_SALARY) -> Column:
+    """Condition on activity: salary above ``min_salary``, risk HIGH, a FAILED login, and a
+    device other than CORPORATE_DEVICE (exact text; null when a null leaves it open)."""
+    return paid_over(min_salary) & (F.col("risk_level") == F.lit("HIGH")) & off_corporate_failure()
+
+
 def high_risk_activity(activity: DataFrame, min_salary: float = MIN_SALARY) -> DataFrame:
-    """High-risk activity: salary above ``min_salary``, risk HIGH, a FAILED login, and a
-    device other than CORPORATE_DEVICE (exact text; a null in any of them drops the row)."""
-    return activity.where(paid_over(min_salary) & (F.col("risk_level") == F.lit("HIGH")) & off_corporate_failure())
+    """The activity rows that are high-risk; a null in any field of the condition drops the row."""
+    return activity.where(is_high_risk(min_salary))
 
 
 def alerts_with_profile(alerts: DataFrame, user_events: DataFrame,

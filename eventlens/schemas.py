@@ -72,5 +72,14 @@ TABLES = {
     "compat_policies": COMPAT_POLICIES,
 }
 
+# Derived tables that are published as topics: topic, schema id, and fields in record order. Each
+# field holds the column of the same name in lower case.
+PUBLISHED_TOPICS = {
+    "user_department_stream": ("USER_DEPARTMENT_STREAM", 11, (
+        "DEPARTMENT_ID", "USER_ID", "NAME", "SALARY", "DEPARTMENT_NAME", "DEPARTMENT_BUDGET")),
+    "filtered_user_activity": ("FILTERED_USER_ACTIVITY", 12, (
+        "USER_ID", "LOGIN_ID", "LOGIN_STATUS", "DEVICE", "COUNTRY", "SALARY", "RISK_LEVEL")),
+}
+
 # Avro primitive type names used by the registered record schemas, and their Spark types.
 AVRO_TYPES = {"string": S, "long": L, "double": D, "int": I, "boolean": T.BooleanType()}

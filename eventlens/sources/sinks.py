@@ -38,11 +38,11 @@ def write_kafka(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
      .option("topic", topic).save())
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch under ``<path>/batch_id=<n>`` of a streaming job's own
     folder, replacing an earlier attempt of the same batch (idempotent on the batch id)."""
     (df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-     .parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}"))
+     .partitionBy(*partition_by or []).parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}"))
 
 
 class Snapshots:
