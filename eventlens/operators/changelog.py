@@ -56,47 +56,10 @@ def validity_ranges(changelog: DataFrame, key: str, value_cols: list[str],
             .select(seq, key, *value_cols, "valid_from", "valid_to"))
 
 
-# Width of the time buckets that split a key's changes in blocked validity ranges.
+# Width of the time buckets that split a key in :func:`as_of_lookup`.
 BUCKET_MICROS = 60_000_000
 
 
-def _next_change_time(rows: DataFrame, key: str, time_col: str, seq: str) -> DataFrame:
-    """Per (key, time) of the changes: the greatest ``seq`` at that time and the next
-    later time of the key (null when none), computed in time buckets so that no task
-    holds more than one bucket of a key (a bucket of one minute holds at most one
-    distinct time per microsecond)."""
-    times = (rows.groupBy(key, time_col).agg(F.max(seq).alias("_last_seq"))
-             .withColumn("_b", F.floor(F.unix_micros(F.col(time_col)) / F.lit(BUCKET_MICROS))))
-    inside = Window.partitionBy(key, "_b").orderBy(time_col)
-    firsts = (times.groupBy(key, "_b").agg(F.min(time_col).alias("_first"))
-              .withColumn("_next_bucket_first",
-                          F.lead("_first").over(Window.partitionBy(key).orderBy("_b")))
-              .drop("_first"))
-    return (times.withColumn("_next_in_bucket", F.lead(time_col).over(inside))
-            .join(firsts, [key, "_b"])
-            .select(key, time_col, "_last_seq",
-                    F.coalesce("_next_in_bucket", "_next_bucket_first").alias("_next_time")))
-
-
-def blocked_validity_ranges(changelog: DataFrame, key: str, value_cols: list[str],
-                            seq: str = "seq", time_col: str = "event_time",
-                            deletion: Column | None = None, dedupe: bool = True) -> DataFrame:
-    """The same ranges as :func:`validity_ranges` for large changelogs where one key may
-    hold a large share of the rows: instead of one window over each key, the next
-    change time comes from per-bucket windows combined across buckets. Among changes of
-    a key at the same time only the one with the highest ``seq`` gets a non-empty range."""
-    deletion = deletion if deletion is not None else all_null(*value_cols)
-    rows = distinct_by(changelog, seq) if dedupe else changelog
-    nxt = _next_change_time(rows, key, time_col, seq)
-    ranged = (rows.join(nxt, [key, time_col])
-              .withColumn("valid_to", F.when(F.col(seq) == F.col("_last_seq"), F.col("_next_time"))
-                          .otherwise(F.col(time_col)))
-              .withColumn("valid_from", F.col(time_col))
-              .withColumn("_deleted", deletion))
-    return (ranged.where(~F.col("_deleted"))
-            .select(seq, key, *value_cols, "valid_from", "valid_to"))
-
-
 def valid_at(versions: DataFrame, at: Column, prefix: str) -> Column:
     """Condition: the version (columns named ``<prefix>valid_from/valid_to``) is valid
     at the instant ``at``: valid_from <= at < valid_to, with an open end when null."""

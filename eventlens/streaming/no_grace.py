@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.functions.columns import alert_text
+from eventlens.functions.columns import alert_text, utc_date
 from eventlens.operators.fraud import THRESHOLD, with_window
 from eventlens.operators.scans import running_max_before
 from eventlens.session import work_dir
-from eventlens.sources.sinks import Snapshots
+from eventlens.sources.sinks import DailySnapshots, Snapshots, days_of
 from eventlens.sources.tables import read_stream
 from eventlens.streaming.alerts import distinct_failed, run_to_end
 
@@ -33,7 +33,7 @@ def start_no_grace_alerts(logins: DataFrame, root: str, once: bool = True) -> St
     ``<root>/stream_time`` (per log partition) up to date from a login stream."""
     spark = logins.sparkSession
     stored_times = Snapshots(spark, f"{root}/stream_time")
-    stored_counts = Snapshots(spark, f"{root}/counts")
+    stored_counts = DailySnapshots(spark, f"{root}/counts")
     failed = (distinct_failed(logins.where(F.col("login_status") == F.lit("FAILED")))
               .select("seq", "user_id", "topic_partition", "event_time"))
 
@@ -53,10 +53,11 @@ def start_no_grace_alerts(logins: DataFrame, root: str, once: bool = True) -> St
         stream_time = F.greatest("_before", "_inside")
         kept = rows.where(~F.coalesce(stream_time >= F.col("window_end"), F.lit(False)))
         new_counts = kept.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("failed_count"))
-        if counts is not None:
-            new_counts = (counts.select(*KEYS, "failed_count").unionByName(new_counts)
+        if counts is not None:  # only the days of the batch are read, and written again
+            touched = counts.where(F.col("day").isin(days_of(batch, "event_time")))
+            new_counts = (touched.select(*KEYS, "failed_count").unionByName(new_counts)
                           .groupBy(*KEYS).agg(F.sum("failed_count").cast("long").alias("failed_count")))
-        stored_counts.write(new_counts, batch_id)
+        stored_counts.write(new_counts.withColumn("day", utc_date("window_start")), batch_id)
         batch_times = batch.groupBy("topic_partition").agg(F.max("event_time").alias("stream_time"))
         if times is not None:
             batch_times = (times.select("topic_partition", "stream_time").unionByName(batch_times)
@@ -71,7 +72,7 @@ def start_no_grace_alerts(logins: DataFrame, root: str, once: bool = True) -> St
 
 def no_grace_alert_table(spark: SparkSession, root: str, threshold: int = THRESHOLD) -> DataFrame:
     """Windows whose non-late failed logins exceed the threshold, with the alert text."""
-    counts = Snapshots(spark, f"{root}/counts").newest()
+    counts = DailySnapshots(spark, f"{root}/counts").newest()
     if counts is None:
         return spark.createDataFrame(
             [], "user_id string, window_start timestamp, window_end timestamp, "

@@ -97,19 +97,3 @@ def test_alert_profile_is_latest_event_before_window_end(spark):
                                   schemas.COUNTRY_RISK_CHANGES)
     out = enrich.alerts_with_profile(alerts, users, changelog.country_risk_versions(risks)).collect()
     assert [(r.country, r.risk_level) for r in out] == [("UK", "HIGH")]
-
-
-def test_blocked_validity_ranges_equal_plain(spark):
-    import random
-    rnd = random.Random(3)
-    rows = []
-    for seq in rnd.sample(range(10_000), 400):
-        key = rnd.choice(["hot", "hot", "hot", "a", "b"])
-        t = T0 + timedelta(seconds=rnd.choice([0, 1, 59, 60, 61, 3600, 7200]) + rnd.randint(0, 3) * 30)
-        value = None if rnd.random() < 0.2 else rnd.choice(["x", "y"])
-        rows.append((key, value, t, seq))
-    rows += rows[:20]  # copies of earlier changes
-    df = spark.createDataFrame(rows, schemas.COUNTRY_RISK_CHANGES)
-    plain = changelog.validity_ranges(df, "country", ["risk_level"])
-    blocked = changelog.blocked_validity_ranges(df, "country", ["risk_level"])
-    assert sorted(plain.collect()) == sorted(blocked.collect())

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.sources.sinks import Snapshots
+from eventlens.sources.sinks import DailySnapshots, Snapshots
 from eventlens.sources.tables import read_stream, read_stream_folder, read_table, read_user_stream
 from eventlens.streaming import alerts, changes, no_grace
 
@@ -59,3 +59,13 @@ def test_alerts_count_a_partition_that_lags_for_days(spark, scratch):
         assert {(r.user_id, r.failed_count) for r in table.collect()} == want
     counts = changes.count_changes_table(spark, f"{scratch}/start_count_changes")
     assert sorted(r.running_count for r in counts.collect()) == sorted([*range(1, 7), *range(1, 8)])
+
+
+def test_a_daily_table_keeps_the_days_that_a_write_leaves_out(spark, scratch):
+    table = DailySnapshots(spark, f"{scratch}/daily", keep=1)
+    for batch_id, days in enumerate([("2025-03-01", "2025-03-02"), ("2025-03-02",), ("2025-03-02", "2025-03-03")]):
+        table.write(spark.createDataFrame([(batch_id, d) for d in days], "n int, d string")
+                    .selectExpr("n", "date(d) AS day"), batch_id)
+    assert sorted((str(r.day), r.n) for r in table.newest().collect()) == [
+        ("2025-03-01", 0), ("2025-03-02", 2), ("2025-03-03", 2)]
+    assert table._days(0) == ["day=2025-03-01"] and table._days(1) == []
