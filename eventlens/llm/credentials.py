@@ -71,21 +71,22 @@ def _linked(parts: DataFrame) -> DataFrame:
     role = F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])
     needs = F.create_map(*[x for k, v in COMPLEMENTS.items() for x in (F.lit(k), F.array(*map(F.lit, v)))])
     parts = parts.withColumn("role", role[F.col("kind")])
-    # Each part lies in every stretch of SCOPE characters that it or its surroundings touch.
-    stretch = F.explode(F.sequence(F.expr(f"greatest(0, start - {SCOPE}) div {SCOPE}"),
-                                   F.expr(f"(end + {SCOPE}) div {SCOPE}")))
-    weak = parts.where(F.col("kind").isin(*WEAK)).withColumn("stretch", F.expr(f"start div {SCOPE}")).alias("weak")
-    other = parts.withColumn("stretch", stretch).select(
+    # Candidates lie in every stretch of SCOPE characters that they touch, other parts also in those
+    # that their surroundings touch. So any two in scope of each other share a stretch.
+    weak = parts.where(F.col("kind").isin(*WEAK)).withColumn("stretch", F.explode(F.sequence(
+        F.expr(f"start div {SCOPE}"), F.expr(f"(end - 1) div {SCOPE}")))).alias("weak")
+    near = parts.withColumn("stretch", F.explode(F.sequence(
+        F.expr(f"greatest(0, start - {SCOPE}) div {SCOPE}"), F.expr(f"(end + {SCOPE}) div {SCOPE}")))).select(
         "doc_id", "text_key", "stretch", F.col("kind").alias("other"), F.col("role").alias("other_role"),
-        F.col("start").alias("other_start"), F.col("end").alias("other_end"))
-    place = lambda side: F.expr(f"weak.doc_id <=> {side}.doc_id and weak.text_key = {side}.text_key "
-                                f"and weak.stretch = {side}.stretch")
-    near, over = other.alias("near"), other.where(F.col("other").isin(*SECRETS)).alias("over")
-    return (weak.join(near, place("near") & F.array_contains(needs[F.col("role")], F.col("other_role"))
-                      & (F.col("other_start") < F.col("end") + SCOPE) & (F.col("start") < F.col("other_end") + SCOPE)
-                      & ((F.col("other_end") <= F.col("start")) | (F.col("end") <= F.col("other_start"))), "left_semi")
-            .join(over, place("over") & (F.col("other_start") < F.col("end")) & (F.col("start") < F.col("other_end")),
-                  "left_anti").select("doc_id", "text_key", "kind", "start", "end"))
+        F.col("start").alias("other_start"), F.col("end").alias("other_end")).alias("near")
+    place = F.expr("weak.doc_id <=> near.doc_id and weak.text_key = near.text_key and weak.stretch = near.stretch")
+    apart = (F.col("other_end") <= F.col("start")) | (F.col("end") <= F.col("other_start"))
+    linked = (apart & F.array_contains(needs[F.col("role")], F.col("other_role"))
+              & (F.col("other_start") < F.col("end") + SCOPE) & (F.col("start") < F.col("other_end") + SCOPE))
+    overlapped = ~apart & F.col("other").isin(*SECRETS)
+    return (weak.join(near, place & (linked | overlapped))
+            .groupBy("weak.doc_id", "weak.text_key", "kind", "start", "end")
+            .agg(F.bool_or(overlapped).alias("overlapped")).where("not overlapped").drop("overlapped"))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.llm.credentials import find_secrets, spans_text
+from eventlens.llm.credentials import COMPLEMENTS, ROLES, SCOPE, SECRETS, WEAK, find_secrets, secret_parts, spans_text
 from eventlens.llm.decontamination import contaminated, tile
 from eventlens.llm.html_text import article_texts, train_labeller
 from eventlens.llm.languages import fit_languages, identify_languages
@@ -111,6 +111,31 @@ def test_secrets_and_linked_parts(spark):
     assert got == {1: "assign:2:19,access:22:42", 2: "account:0:14,opaque:15:39", 3: "", 4: ""}
 
 
+def test_links_match_brute_force_wherever_the_parts_stand(spark):
+    # The credentials are invented for this test.
+    texts = []
+    for before in range(0, 400, 30):
+        for length in (24, 450, 900):
+            opaque = ("Zx9" * length)[:length]
+            texts += [f"{'. ' * (before // 2)}{part}" for gap in (2, 190, 198, 202) for part in (
+                f"{opaque}{' ' * gap}login: someone", f"login: someone{' ' * gap}{opaque}",
+                f"login: someone http://x.example/{'a/' * (length // 2)}?token=abcdef12{' ' * gap}{opaque}")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    parts = {i: [] for i in range(len(texts))}
+    for r in secret_parts(docs).collect():
+        parts[r["doc_id"]].append((r["start"], r["end"], r["kind"]))
+    want = {}
+    for i, found in parts.items():
+        want[i] = {p for p in found if p[2] in SECRETS}
+        for start, end, kind in (p for p in found if p[2] in WEAK):
+            apart = [p for p in found if p[1] <= start or end <= p[0]]
+            if (all(p in apart for p in found if p[2] in SECRETS)
+                    and any(ROLES[k] in COMPLEMENTS[ROLES[kind]] and s < end + SCOPE and start < e + SCOPE for s, e, k in apart)):
+                want[i].add((start, end, kind))
+    got = {r["doc_id"]: sorted((s["start"], s["end"], s["kind"]) for s in r["spans"]) for r in find_secrets(docs).collect()}
+    assert got == {i: sorted(spans) for i, spans in want.items()}
+
+
 def test_reordered_benchmark_passages_are_found(spark):
     item = [f"t{i}" for i in range(40)]
     rows = [(1, " ".join(["x", *item[20:], "y", *item[:20], "z"])), (2, " ".join(item[:10])), (3, "clean text"), (4, None)]
