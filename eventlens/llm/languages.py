@@ -88,29 +88,43 @@ class LanguageModel:
                 counts.sum(axis=1))
 
 
-def fit_languages(labelled: DataFrame, sample: int = SAMPLE, centroids: int = CENTROIDS) -> LanguageModel:
-    """Fit on ``labelled`` (text, lang): up to ``sample`` texts of each language, by text hash.
+def _few(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
+    for part in slices(batch, column):
+        for start in range(0, len(part), TEXTS_AT_ONCE):
+            yield part.slice(start, TEXTS_AT_ONCE)
 
-    Rows with a null text or language teach nothing. Spark limits each language before the
-    shuffle, so a language of any size sends only its sample.
-    """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    chosen = stored(labelled.where("text is not null and lang is not null").select("text", "lang")
-                    .withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample).drop("n"),
-                    "language_sample")
 
-    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, texts = np.zeros(DIMENSIONS), 0
+def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
+    """IDF of each trigram slot over all of ``texts``; every task sends one sum per slot."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(DIMENSIONS + 1, np.int64)  # the last one counts the texts
         for batch in batches:
-            for part in slices(batch):
-                found += (trigram_counts(part.column("text")) > 0).sum(axis=0)
-                texts += len(part)
-        yield pa.RecordBatch.from_pydict({"found": [found.tolist()], "texts": [texts]})
-
-    totals = chosen.mapInArrow(frequencies, "found array<double>, texts long").collect()
-    texts = sum(r["texts"] for r in totals)
-    found = np.sum([r["found"] for r in totals], axis=0) if totals else np.zeros(DIMENSIONS)
-    idf = (np.log((1 + texts) / (1 + found)) + 1).astype(np.float32)
+            for part in _few(batch):
+                found[:-1] += (trigram_counts(part.column("text")) > 0).sum(axis=0)
+                found[-1] += len(part)
+        yield pa.RecordBatch.from_pydict({"slot": np.arange(DIMENSIONS + 1), "found": found})
+
+    found = np.zeros(DIMENSIONS + 1)
+    for row in texts.select("text").mapInArrow(run, "slot long, found long").groupBy("slot").agg(F.sum("found")).collect():
+        found[row[0]] = row[1]
+    return (np.log((1 + found[-1]) / (1 + found[:-1])) + 1).astype(np.float32)
+
+
+def fit_languages(labelled: DataFrame, sample: int = SAMPLE, centroids: int = CENTROIDS) -> LanguageModel:
+    """Fit on ``labelled`` (text, lang).
+
+    Document frequencies come from all texts, the centroids from up to ``sample`` different texts of
+    each language, by text hash. Rows with a null text or language teach nothing. Only hashes are
+    shuffled to choose the sample, and copies go before that.
+    """
+    labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
+    idf = _inverse_frequencies(labelled)
+    keyed = labelled.withColumn("text_key", F.xxhash64("text"))
+    order = Window.partitionBy("lang").orderBy("text_key")
+    keys = (keyed.select("lang", "text_key").distinct().withColumn("n", F.row_number().over(order))
+            .where(F.col("n") <= sample).drop("n"))
+    chosen = stored(keyed.join(F.broadcast(keys), ["lang", "text_key"], "left_semi")
+                    .groupBy("lang", "text_key").agg(F.min("text").alias("text")), "language_sample")
 
     def fit(table: pa.Table) -> pa.Table:
         vectors = np.vstack([_weigh(trigram_counts(chunk), idf) for chunk in table.column("text").chunks])

@@ -7,13 +7,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from eventlens.llm.credentials import COMPLEMENTS, ROLES, SCOPE, SECRETS, WEAK, find_secrets, secret_parts, spans_text
 from eventlens.llm.decontamination import contaminated, tile
 from eventlens.llm.html_text import article_texts, train_labeller
-from eventlens.llm.languages import fit_languages, identify_languages
+from eventlens.llm.languages import DIMENSIONS, fit_languages, identify_languages, trigram_counts
 from eventlens.llm.mixing import mix_sources
 from eventlens.llm.near_duplicates import near_duplicates
 from eventlens.llm.neighbours import nearest_neighbours
@@ -103,6 +104,17 @@ def test_languages_of_unseen_texts(spark):
     assert all(r["lang"] == r["lang_pred"] and r["rejected"] == (r["lang"] == "und") for r in got.collect())
 
 
+def test_copies_do_not_fill_the_language_sample(spark):
+    rng = random.Random(6)
+    texts = [" ".join("".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(20)) for _ in range(6)]
+    labelled = spark.createDataFrame([(t, "xa") for t in texts for _ in range(10)], "text string, lang string")
+    cosines = fit_languages(labelled, sample=6, centroids=6).nearest(pa.array(texts))[1]
+    assert cosines == pytest.approx(1, abs=1e-3)
+    found = 10 * (trigram_counts(pa.array(texts)) > 0).sum(axis=0)
+    idf = fit_languages(labelled, sample=2).idf
+    assert len(idf) == DIMENSIONS and idf == pytest.approx(np.log(61 / (1 + found)) + 1, rel=1e-5)
+
+
 def test_secrets_and_linked_parts(spark):
     # The credentials are invented for this test.
     key, opaque = "AKIA" + "ABCD1234" * 2, "Zx9" * 8
