@@ -3,7 +3,9 @@
 A text becomes a vector of hashed byte trigrams (letters in lower case, everything that is not
 a letter read as a space), weighted by TF-IDF and scaled to length one. Each language has several
 centroids from spherical k-means, because text of one language comes in several kinds. The
-nearest centroid by cosine names the language; a text far from every centroid is rejected.
+nearest centroid by cosine names the language; a text far from every centroid is rejected. Longer
+texts come closer to their centroid, so what counts as far depends on the usual cosine of labelled
+texts with as many different trigrams.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +25,12 @@ from eventlens.llm.words import slices
 DIMENSIONS = 2048
 CENTROIDS = 4           # per language
 SAMPLE = 300            # labelled texts per language that the centroids are fitted on, at most
-LEAST_COSINE = 0.05     # to the nearest centroid; a text below it is rejected
+#: A text is rejected below this share of the usual cosine: the first for texts of few different
+#: trigrams, which vary more. Of longer texts, random letters and foreign scripts stay below 0.35 and
+#: known languages above 0.6, however repetitive.
+LEAST_SHARES = (0.3, 0.45)
+FEW_TRIGRAMS = 100
+LENGTHS = [20 << i for i in range(10)]  # characters that labelled texts are cut to for the usual cosines
 LEAST_TRIGRAMS = 20     # a shorter text says too little to be rejected for its distance
 TEXTS_AT_ONCE = 256
 
@@ -77,15 +85,25 @@ class LanguageModel:
     languages: list[str]    # of each centroid
     centroids: np.ndarray
     idf: np.ndarray
+    usual: dict[str, np.ndarray]    # by language: different trigrams of labelled texts, and their cosines
+
+    def shares(self, best: np.ndarray, cosines: np.ndarray, different: np.ndarray) -> np.ndarray:
+        """Each cosine as a share of the usual one for a text of that language with as many different trigrams."""
+        out = np.ones(len(best))
+        for lang, (lengths, medians) in self.usual.items():
+            of = np.isin(best, [i for i, x in enumerate(self.languages) if x == lang])
+            out[of] = cosines[of] / np.interp(np.log(np.maximum(different[of], 1)), np.log(lengths), medians)
+        return out
 
-    def nearest(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Index of the nearest centroid of each text, the cosine, and the text's trigrams."""
+    def nearest(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Index of the nearest centroid of each text, the cosine, and how many trigrams and how many
+        different ones it has."""
         counts = trigram_counts(texts)
         if not self.languages:
-            return np.zeros(len(texts), np.int64), np.zeros(len(texts)), counts.sum(axis=1)
+            return np.zeros(len(texts), np.int64), np.zeros(len(texts)), counts.sum(axis=1), (counts > 0).sum(axis=1)
         cosines = _weigh(counts, self.idf) @ self.centroids.T
         return (cosines.argmax(axis=1), np.clip(cosines.max(axis=1), 0, 1).astype(np.float64),
-                counts.sum(axis=1))
+                counts.sum(axis=1), (counts > 0).sum(axis=1))
 
 
 def _few(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -110,6 +128,24 @@ def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
     return (np.log((1 + found[-1]) / (1 + found[:-1])) + 1).astype(np.float32)
 
 
+def _usual_cosines(sample: DataFrame, model: LanguageModel) -> dict[str, np.ndarray]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _few(batch):
+                for length in LENGTHS:
+                    some = part.filter(pc.greater_equal(pc.utf8_length(part.column("text")), length))
+                    _, cosines, _, different = model.nearest(pc.utf8_slice_codeunits(some.column("text"), 0, length))
+                    yield pa.RecordBatch.from_pydict({
+                        "lang": some.column("lang"), "length": np.full(len(some), length),
+                        "different": different.astype(np.float64), "cosine": cosines})
+
+    rows = (sample.select("text", "lang").mapInArrow(run, "lang string, length long, different double, cosine double")
+            .where("different > 0 and cosine > 0").groupBy("lang", "length")
+            .agg(F.median("different").alias("different"), F.median("cosine").alias("cosine")).collect())
+    return {lang: np.array(sorted((r["different"], r["cosine"]) for r in rows if r["lang"] == lang)).T
+            for lang in {r["lang"] for r in rows}}
+
+
 def fit_languages(labelled: DataFrame, sample: int = SAMPLE, centroids: int = CENTROIDS) -> LanguageModel:
     """Fit on ``labelled`` (text, lang).
 
@@ -133,17 +169,20 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE, centroids: int = CE
                          "centroid": [c.tolist() for c in centres]})
 
     rows = sorted(chosen.groupBy("lang").applyInArrow(fit, "lang string, centroid array<double>").collect())
-    return LanguageModel([r["lang"] for r in rows],
-                         np.array([r["centroid"] for r in rows], np.float32).reshape(-1, DIMENSIONS), idf)
+    model = LanguageModel([r["lang"] for r in rows],
+                          np.array([r["centroid"] for r in rows], np.float32).reshape(-1, DIMENSIONS), idf, {})
+    model.usual = _usual_cosines(chosen, model)
+    return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str],
-                       least_cosine: float = LEAST_COSINE) -> DataFrame:
+                       least_shares: tuple[float, float] = LEAST_SHARES) -> DataFrame:
     """The columns ``keep`` of ``docs`` with ``lang_pred``, ``score`` (cosine) and ``rejected``.
 
     Null texts and texts without a letter are ``und``, with score 0, and rejected; so is every
     text if the model knows no language. Other texts get the language of the nearest centroid and
-    are rejected if its cosine is below ``least_cosine`` and they have enough letters to judge.
+    are rejected if its cosine is below ``least_shares`` of what is usual for such texts of that language
+    and they have enough letters to judge.
     """
     wanted = docs.select(*keep, F.col("text").alias("_text"),
                          F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_letters"))
@@ -151,17 +190,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "_text"):
-                for start in range(0, len(part), TEXTS_AT_ONCE):
-                    some = part.slice(start, TEXTS_AT_ONCE)
-                    known = some.column("_letters").to_numpy(zero_copy_only=False) & bool(model.languages)
-                    best, score, trigrams = model.nearest(some.column("_text"))
-                    score = np.where(known, score, 0.0)
-                    far = (score < least_cosine) & (trigrams >= LEAST_TRIGRAMS)
-                    yield pa.RecordBatch.from_arrays(
-                        [*some.columns[:len(keep)], names.take(pa.array(np.where(known, best, len(names) - 1))),
-                         pa.array(score), pa.array(~known | far)],
-                        names=[*keep, "lang_pred", "score", "rejected"])
+            for some in _few(batch, "_text"):
+                known = some.column("_letters").to_numpy(zero_copy_only=False) & bool(model.languages)
+                best, score, trigrams, different = model.nearest(some.column("_text"))
+                score = np.where(known, score, 0.0)
+                least = np.where(different < FEW_TRIGRAMS, *least_shares)
+                far = (model.shares(best, score, different) < least) & (trigrams >= LEAST_TRIGRAMS)
+                yield pa.RecordBatch.from_arrays(
+                    [*some.columns[:len(keep)], names.take(pa.array(np.where(known, best, len(names) - 1))),
+                     pa.array(score), pa.array(~known | far)],
+                    names=[*keep, "lang_pred", "score", "rejected"])
 
     schema = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
     return wanted.mapInArrow(run, schema)

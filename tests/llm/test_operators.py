@@ -104,6 +104,19 @@ def test_languages_of_unseen_texts(spark):
     assert all(r["lang"] == r["lang_pred"] and r["rejected"] == (r["lang"] == "und") for r in got.collect())
 
 
+def test_foreign_scripts_and_random_letters_are_rejected(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("length(text) > 0")
+    model = fit_languages(docs.where("doc_id % 4 <> 0"))
+    clean = identify_languages(docs.where("doc_id % 4 = 0"), model, ["doc_id", "text"]).where(r"text rlike '\\p{L}'")
+    assert clean.count() > 100 and clean.where("rejected").count() == 0
+    rng = random.Random(4)  # the texts below are invented for this test
+    letters = {"latin": "abcdefghijklmnopqrstuvwxyz    ", "greek": "αβγδεζηθικλμνξοπρστυφχψω    ",
+               "cyrillic": "абвгдежзийклмнопрстуфхцчшщъыьэюя    ", "chinese": [chr(i) for i in range(0x4E00, 0x6000)]}
+    rows = [(kind, n, "".join(rng.choices(some, k=n))) for kind, some in letters.items() for n in (200, 1000, 5000) for _ in range(10)]
+    strange = identify_languages(spark.createDataFrame(rows, "kind string, n long, text string"), model, ["kind", "n"])
+    assert strange.where("not rejected").collect() == []
+
+
 def test_copies_do_not_fill_the_language_sample(spark):
     rng = random.Random(6)
     texts = [" ".join("".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(20)) for _ in range(6)]
