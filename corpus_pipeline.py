@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventlens.llm.decontamination import contaminated
 from eventlens.llm.languages import fit_languages, identify_languages
 from eventlens.llm.mixing import curriculum
-from eventlens.llm.near_duplicates import near_duplicates
+from eventlens.llm.near_duplicates import near_duplicate_groups
 from eventlens.llm.sharding import shard_documents
 from eventlens.llm.stored import stored
 
@@ -25,11 +25,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: a row of the smallest doc_id."""
-    kept = near_duplicates(docs).where("doc_id <=> component_id").select("doc_id").distinct()
-    one = Window.partitionBy("doc_id").orderBy(F.xxhash64(*docs.columns))
-    return (docs.join(kept.withColumnRenamed("doc_id", "kept_id"), F.expr("doc_id <=> kept_id"), "left_semi")
-            .withColumn("nth", F.row_number().over(one)).where("nth = 1").select(*docs.columns))
+    """One document of each group of near duplicates: the one of the smallest doc_id, null ids last.
+
+    Rows are told apart by all their values, as ids may be null or repeated.
+    """
+    # A hash passes over nulls, so it also takes in which values are null.
+    keyed = docs.withColumn("row_key", F.xxhash64(*docs.columns, *[F.col(c).isNull() for c in docs.columns]))
+    rows = near_duplicate_groups(keyed, ["doc_id", "row_key"])
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    kept = (rows.groupBy("group_key", F.when(F.col("group_key").isNull(), F.col("row_key")).alias("alone"))
+            .agg(first["row_key"].alias("row_key")).select("row_key"))
+    same = Window.partitionBy("row_key").orderBy("row_key")
+    return (keyed.join(kept, "row_key", "left_semi").withColumn("nth", F.row_number().over(same))
+            .where("nth = 1").select(*docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

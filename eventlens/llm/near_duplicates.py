@@ -61,18 +61,18 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray,
     return features, sizes, np.where(sizes > 0, keys, np.uint64(0)).view(np.int64)
 
 
-def shingle_profiles(docs: DataFrame, width: int = WIDTH) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): its doc_id, ``set_key`` and ``n_shingles``."""
+def shingle_profiles(docs: DataFrame, keep: list[str], width: int = WIDTH) -> DataFrame:
+    """Per row of ``docs``: the columns ``keep``, ``set_key`` and ``n_shingles``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 _, sizes, keys = _shingle_sets(part.column("text"), width)
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": part.column("doc_id"), "set_key": pa.array(keys, mask=keys == 0),
+                    **{name: part.column(name) for name in keep}, "set_key": pa.array(keys, mask=keys == 0),
                     "n_shingles": pa.array(sizes.astype(np.int64))})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, set_key long, n_shingles long")
+    schema = docs.select(*keep).schema.add("set_key", "long").add("n_shingles", "long")
+    return docs.select(*keep, "text").mapInArrow(run, schema)
 
 
 def _packed(settled: bool, buckets: np.ndarray, owner: np.ndarray, features: np.ndarray,
@@ -306,20 +306,30 @@ def linked_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     return components(links.unionByName(more))
 
 
-def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
+def near_duplicate_groups(docs: DataFrame, keep: list[str], width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
+    """One row per row of ``docs`` (doc_id, text, ...): the columns ``keep``, doc_id among them,
+    n_shingles, component_id as in :func:`near_duplicates`, and ``group_key``.
 
-    Two texts link when the Jaccard similarity of their shingle sets is at least ``percent``
-    hundredths; ``component_id`` is the smallest doc_id reachable by links. Texts with fewer
-    than ``width`` words have their whole sequence as one shingle. Null texts and texts without
-    words have no shingles and stand alone; repeated rows count as copies of one another.
+    The group key is the same for all rows of a group, whatever their ids, and null for texts without
+    words, which stand alone.
     """
-    profiles = stored(shingle_profiles(docs, width), "profiles")
+    profiles = stored(shingle_profiles(docs, keep, width), "profiles")
     roots = linked_sets(stored(sets_with_shared_features(docs, width, percent), "sets"), percent)
     firsts = profiles.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"))
     grouped = (firsts.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
                .withColumn("root", F.coalesce("root", "set_key")))
     least = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    labels = grouped.join(least, "root").select("set_key", "component_id")
+    labels = grouped.join(least, "root").select("set_key", "component_id", F.col("root").alias("group_key"))
     return (profiles.join(labels, "set_key", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select(*keep, "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "group_key"))
+
+
+def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
+    """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
+
+    Two texts link when the Jaccard similarity of their shingle sets is at least ``percent``
+    hundredths; ``component_id`` is the smallest doc_id reachable by links. Texts with fewer
+    than ``width`` words have their whole sequence as one shingle. Null texts and texts without
+    words have no shingles and stand alone; repeated rows count as copies of one another.
+    """
+    return near_duplicate_groups(docs, ["doc_id"], width, percent).drop("group_key")

@@ -42,6 +42,16 @@ def test_pipeline_drops_copies_leaks_and_wordless_texts_only(spark, scratch):
     assert {r["shard"] for r in shards} == set(range(corpus_pipeline.SHARDS))
 
 
+def test_one_document_of_each_group_stays_whatever_the_ids(spark, scratch):
+    rng = random.Random(8)
+    a, b, c, d, e = (_prose(rng, 80) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (4, c), (4, d), (5, f"{c} more"), (3, f"{d} more"), (None, e), (9, e), (None, None), (7, "")]
+    docs = spark.createDataFrame([(i, t, "xa", None, None) for i, t in rows], SCHEMAS["documents"])
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, scratch).collect()
+    want = [(None, a), (None, b), (4, c), (3, f"{d} more"), (9, e), (None, None), (7, "")]
+    assert sorted(((r["doc_id"], r["text"]) for r in kept), key=repr) == sorted(want, key=repr)
+
+
 @pytest.mark.parametrize("job", [
     jobs.similar_embeddings, jobs.repeated_passages, jobs.language_model_scores, jobs.page_texts, jobs.benchmark_leaks,
     jobs.balanced_shards, jobs.near_duplicate_components, jobs.curriculum_mix, jobs.document_languages, jobs.secret_spans,
