@@ -17,8 +17,10 @@ PARAGRAPHS = {"p": ("p",), "li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("d
               "tr": ("tr", "td", "th", "p"), "td": ("td", "th", "p"), "th": ("td", "th", "p"), "option": ("option",)}
 _BOUNDS = frozenset("article aside body div footer form header main nav section ul ol dl table".split())
 
-_TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|"""
-                    r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<""", re.S | re.I)
+ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+#: Of the hidden elements only an svg can close itself.
+_TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:(?<=<svg){ATTRIBUTES}/>|[^>]*>.*?(?:</\1\s*>|\Z))|"""
+                    rf"""<(/?)([a-zA-Z][^\s/>]*)({ATTRIBUTES})>|<[!?][^>]*>|[^<]+|<""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.credentials import COMPLEMENTS, ROLES, SCOPE, SECRETS, WEAK, find_secrets, secret_parts, spans_text
 from eventlens.llm.decontamination import contaminated, tile
+from eventlens.llm.html_blocks import read_blocks
 from eventlens.llm.html_text import article_texts, train_labeller
 from eventlens.llm.languages import DIMENSIONS, fit_languages, identify_languages, trigram_counts
 from eventlens.llm.mixing import mix_sources
@@ -188,6 +189,12 @@ def test_article_without_its_surroundings():
     assert article_texts([page, "", "<script>x()</script>"], train_labeller()) == ["Head\nFirst & best part of it.\nSecond one.", "", ""]
 
 
+def test_article_after_a_self_closed_icon():
+    page = ("<article><h1>Head</h1><svg class='icon' title='a > b'/><p>First <SVG/>part of it.<p>Second <svg><path d='x'/>"
+            "hidden</svg>one.</article>")
+    assert [b.text for b in read_blocks(page)] == ["Head", "First part of it.", "Second one."]
+
+
 def test_scores_count_every_token(docs):
     rows = {r["doc_id"]: r for r in score_texts(docs, F.col("doc_id") % 7 != 2).collect()}
     tokens = [(i, [*WORDS.findall((t or "").lower()), ""]) for i, t, _ in _invented_rows()]
