@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.decontamination import contaminated
 from eventlens.llm.html_text import extract_text
+from eventlens.llm.line_repeats import drop_shared_lines
 from eventlens.llm.languages import fit_languages, identify_languages
 from eventlens.llm.mixing import mix_sources
 from eventlens.llm.near_duplicates import near_duplicates
@@ -15,6 +18,7 @@ from eventlens.llm.neighbours import nearest_neighbours
 from eventlens.llm.repeats import remove_repeats
 from eventlens.llm.scoring import score_texts
 from eventlens.llm.sharding import byte_shards, text_size
+from eventlens.llm.token_alignment import align_tokenizers
 
 SHARDS = 16
 
@@ -91,3 +95,17 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _table(spark, base_dir, "documents")
     return score_texts(docs, ~held_out(7)).withColumn("held_out", held_out(7)).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def documents_without_shared_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many lines of every document many others hold, and a digest of the rest."""
+    kept = drop_shared_lines(_table(spark, base_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two public vocabularies line up in every document. Their files lie in the folder
+    ``tokenizers``, by default the one that TOKENIZER_DIR names."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return align_tokenizers(_table(spark, base_dir, "documents"), f"{folder}/byte_bpe_50k.json",
+                            f"{folder}/piece_bpe_32k.model")
