@@ -227,7 +227,8 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     counted = stored(others.groupBy("a", "b").agg(F.count("*").alias("docs")), "other_pairs")
     best = (same.unionByName(counted.select("a", "docs")).groupBy("a").agg(F.max("docs").alias("best")))
     ranked = counted.join(F.broadcast(best), "a")  # at most one row per id
-    of_others = (others.join(ranked, ["a", "b"]).groupBy("row_key")
+    # The pairs outgrow a broadcast with the corpus; one way at every size keeps the cost in proportion.
+    of_others = (others.join(ranked.hint("merge"), ["a", "b"]).groupBy("row_key")
                  .agg(F.sum(F.when(F.col("docs") == F.col("best"), F.col("times")).otherwise(0)).alias("other_best"),
                       F.sum(F.col("times") * F.col("docs")).alias("other_sum")))
     scored = _scored_same(links, _vector(same, "docs", size), _vector(best, "best", size))
