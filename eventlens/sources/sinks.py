@@ -134,14 +134,6 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def latest_per_key(batches: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """The latest row per key across micro-batches, by the ``order`` columns."""
-    payload = F.struct(*[F.col(c) for c in batches.columns])
-    order_col = F.struct(*[F.col(c) for c in order])
-    return (batches.groupBy(*keys).agg(F.max_by(payload, order_col).alias("_r"))
-            .select("_r.*"))
-
-
 def materialize(spark: SparkSession, df: DataFrame, path: str,
                 partition_by: list[str] | None = None) -> DataFrame:
     """Persist a derived table that later jobs read, and return the written table.

@@ -6,13 +6,14 @@ replayed after a failure overwrites its own output. The alerts count every faile
 however late it arrives: a log partition can lag days behind the others, and a watermark,
 which is common to all partitions, would drop its rows. Their state holds the ``seq`` of
 each failed login and the count of each window; a job that may drop old rows bounds it with
-``lateness``. The hopping statistics drop rows more than a day behind. The result table is the latest count per key across batches, so it reflects
-updated counts as they arrive, not only closed windows.
+``lateness``. The hopping statistics drop rows more than a day behind. Each batch adds the counts
+that it changed to a keyed table, so results show counts as they arrive, not only those of closed windows,
+and reading them costs the same after many batches as after few.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,10 +21,13 @@ from eventlens.functions.columns import alert_text, is_failed, status_is
 from eventlens.operators.fraud import THRESHOLD
 from eventlens.operators.records import MESSAGE_KEY, value_contains
 from eventlens.session import work_dir
-from eventlens.sources.sinks import latest_per_key, read_batches, write_batch
+from eventlens.sources.merged import MergedTable
 from eventlens.sources.tables import read_stream
 
 HOPPING_LATENESS = "24 hours"
+RETENTION = "24 hours"  # of windows in each user's current activity
+WINDOW_KEYS = ["user_id", "window_start"]
+WINDOW_COUNTS = "user_id string, window_start timestamp, window_end timestamp, failed_count long"
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -65,19 +69,19 @@ def start_fraud_alerts(logins: DataFrame, root: str, once: bool = True,
     """Start the alert job: every micro-batch writes its updated window counts (with the
     alert record, key = user id, value = alert text) under ``<root>/counts``."""
     counts = failed_window_counts(logins, lateness=lateness)
+    stored = MergedTable(logins.sparkSession, f"{root}/counts", WINDOW_KEYS)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         records = batch.withColumn("key", F.col("user_id")).withColumn("value", alert_text("failed_count"))
-        write_batch(records, f"{root}/counts", batch_id)
+        stored.write(records, batch_id)
 
     return _start(counts, sink, f"{root}/checkpoint", "update", once)
 
 
 def alert_table(spark: SparkSession, root: str, threshold: int = 5) -> DataFrame:
     """The alert table: the latest count of every (user, window) over the threshold."""
-    latest = latest_per_key(read_batches(spark, f"{root}/counts"), ["user_id", "window_start"],
-                            ["batch_id"])
-    return (latest.where(F.col("failed_count") > threshold)
+    counts = MergedTable(spark, f"{root}/counts", WINDOW_KEYS).rows(f"{WINDOW_COUNTS}, value string")
+    return (counts.where(F.col("failed_count") > threshold)
             .select("user_id", "window_start", "window_end", "failed_count",
                     F.col("value").alias("alert")))
 
@@ -126,17 +130,15 @@ def hopping_counts(logins: DataFrame, size: str = "30 minutes", advance: str = "
 
 def start_hopping_stats(logins: DataFrame, root: str, once: bool = True) -> StreamingQuery:
     """Start the hopping statistics job; each micro-batch writes its updated windows."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{root}/stats", batch_id)
-
-    return _start(hopping_counts(logins), sink, f"{root}/checkpoint", "update", once)
+    stored = MergedTable(logins.sparkSession, f"{root}/stats", WINDOW_KEYS)
+    return _start(hopping_counts(logins), stored.write, f"{root}/checkpoint", "update", once)
 
 
 def hopping_table(spark: SparkSession, root: str) -> DataFrame:
     """The results table: the latest counts of every (user, window)."""
-    latest = latest_per_key(read_batches(spark, f"{root}/stats"), ["user_id", "window_start"],
-                            ["batch_id"])
-    return latest.select("user_id", "window_start", "window_end", "fail_count", "success_count")
+    stats = MergedTable(spark, f"{root}/stats", WINDOW_KEYS).rows(
+        "user_id string, window_start timestamp, window_end timestamp, fail_count long, success_count long")
+    return stats.select("user_id", "window_start", "window_end", "fail_count", "success_count")
 
 
 def hopping_stats_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
@@ -162,16 +164,19 @@ def raw_window_counts(log: DataFrame, topic: str = "login-events", size: str = "
 def start_raw_alerts(log: DataFrame, root: str, once: bool = True, threshold: int = THRESHOLD) -> StreamingQuery:
     """Start the alert job over raw messages: updated counts go to ``<root>/counts``, those over the
     threshold with their alert text."""
+    stored = MergedTable(log.sparkSession, f"{root}/counts", RAW_KEYS)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         alert = F.when(F.col("failed_count") > threshold, alert_text("failed_count"))
-        write_batch(batch.withColumn("alert", alert), f"{root}/counts", batch_id)
+        stored.write(batch.withColumn("alert", alert), batch_id)
 
     return _start(raw_window_counts(log), sink, f"{root}/checkpoint", "update", once)
 
 
 def raw_count_table(spark: SparkSession, root: str) -> DataFrame:
     """The latest count of every (key, window), with its alert if it has one."""
-    return latest_per_key(read_batches(spark, f"{root}/counts"), RAW_KEYS, ["batch_id"]).select(
+    return MergedTable(spark, f"{root}/counts", RAW_KEYS).rows(
+        "key binary, window_start timestamp, window_end timestamp, failed_count long, alert string").select(
         *RAW_KEYS, "window_end", "failed_count", "alert")
 
 
@@ -180,3 +185,43 @@ def raw_fraud_alerts_stream(spark: SparkSession, base_dir: str, root: str | None
     root = root or work_dir(spark, "raw_fraud_alerts_stream")
     run_to_end(start_raw_alerts(read_stream(spark, base_dir, "topic_log"), root))
     return raw_count_table(spark, root)
+
+
+def start_current_activity(logins: DataFrame, root: str, retention: str = RETENTION, size: str = "10 minutes",
+                           once: bool = True) -> StreamingQuery:
+    """Keep the failed logins of each user and window under ``<root>/counts`` for as long as the window ends
+    less than ``retention`` before the newest failed login; state and stored counts of older ones go."""
+    # A login may be a window older than the end of its window.
+    failed = (logins.where(is_failed("login_status")).withWatermark("event_time", f"{retention} {size}")
+              .dropDuplicates(["seq", "event_time"]))
+    counts = (failed.groupBy(F.window("event_time", size).alias("w"), "user_id")
+              .agg(F.count(F.lit(1)).alias("failed_count"), F.max("event_time").alias("last_failed"))
+              .select("user_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      "failed_count", "last_failed"))
+    stored = MergedTable(logins.sparkSession, f"{root}/counts", WINDOW_KEYS)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        newest = batch.agg(F.max("last_failed")).first()[0]
+        stored.write(batch, batch_id, _held(F.lit(newest), retention))
+
+    return _start(counts, sink, f"{root}/checkpoint", "update", once)
+
+
+def _held(newest: Column, retention: str) -> Column:
+    """Whether a window is still held when the newest failed login was at ``newest`` (none: it is)."""
+    return F.coalesce(F.col("window_end") > newest - F.expr(f"INTERVAL {retention}"), F.lit(True))
+
+
+def current_activity(spark: SparkSession, root: str, retention: str = RETENTION) -> DataFrame:
+    """Per user with a held window: ``held_windows`` and the failed logins in them, ``current_failed``."""
+    counts = MergedTable(spark, f"{root}/counts", WINDOW_KEYS).rows(f"{WINDOW_COUNTS}, last_failed timestamp")
+    newest = counts.agg(F.max("last_failed").alias("newest"))  # one row
+    return (counts.join(F.broadcast(newest)).where(_held(F.col("newest"), retention)).groupBy("user_id")
+            .agg(F.count("*").alias("held_windows"), F.sum("failed_count").alias("current_failed")))
+
+
+def current_fraud_activity(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Run the retained counts over ``login_events`` to the end and return each user's current ones."""
+    root = root or work_dir(spark, "current_fraud_activity")
+    run_to_end(start_current_activity(read_stream(spark, base_dir, "login_events"), root))
+    return current_activity(spark, root)

@@ -6,9 +6,9 @@ their command log.
   micro-batch rewrites the sink with the whole current table (complete mode), so a
   replayed batch leaves the same content and a restart resumes from the checkpoint.
 - The user table needs commands applied one by one, in ``seq`` order, against the table
-  as it stood before the batch. Each micro-batch folds its commands with the stored
-  snapshot as the starting state, appends the accepted changes to the changelog and
-  writes the next snapshot; both writes are keyed by the batch id, so replaying a batch
+  as it stood before the batch. Each micro-batch folds its commands with the stored rows of
+  the ids that it names, appends the accepted changes to the changelog and adds the rows that
+  they leave to the table; both writes are keyed by the batch id, so replaying a batch
   overwrites its own output.
 """
 
@@ -22,6 +22,7 @@ from eventlens.operators import users
 from eventlens.schemas import USER_EVENTS
 from eventlens.operators.changelog import all_null
 from eventlens.session import work_dir
+from eventlens.sources.merged import MergedTable
 from eventlens.sources.sinks import Snapshots, write_batch
 from eventlens.sources.tables import read_stream
 from eventlens.streaming.alerts import run_to_end
@@ -74,13 +75,12 @@ def department_table_stream(spark: SparkSession, base_dir: str, root: str | None
 def start_current_users(commands: DataFrame, root: str, once: bool = True) -> StreamingQuery:
     """Apply each micro-batch of commands in ``seq`` order to the stored user table.
 
-    ``<root>/users/batch_id=<n>`` holds the table after batch ``n`` (with deletion
-    markers and the ``seq`` of each id's last change, see
-    :func:`eventlens.operators.users.merge_changes`); ``<root>/changelog/batch_id=<n>``
-    holds the batch's accepted changes.
+    ``<root>/users`` holds the table (with deletion markers and the ``seq`` of each id's last
+    change, see :func:`eventlens.operators.users.merge_changes`), of which a batch writes only the
+    rows that it changed; ``<root>/changelog/batch_id=<n>`` holds the batch's accepted changes.
     """
     spark = commands.sparkSession
-    stored = Snapshots(spark, f"{root}/users")
+    stored = MergedTable(spark, f"{root}/users", ["user_id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -97,7 +97,7 @@ def start_current_users(commands: DataFrame, root: str, once: bool = True) -> St
         write_batch(users.changes_from_decided(decided, keep_time=True), f"{root}/changelog",
                     batch_id)
         changes = spark.read.parquet(f"{root}/changelog/batch_id={int(batch_id)}")
-        stored.write(users.merge_changes(previous, changes), batch_id)
+        stored.write(users.merge_changes(None, changes), batch_id)
         batch.unpersist()
 
     writer = (commands.writeStream.foreachBatch(sink)
@@ -107,8 +107,8 @@ def start_current_users(commands: DataFrame, root: str, once: bool = True) -> St
 
 
 def current_users_table(spark: SparkSession, root: str) -> DataFrame:
-    """The live rows of the newest user table snapshot."""
-    snap = Snapshots(spark, f"{root}/users").newest()
+    """The live rows of the user table as last written."""
+    snap = MergedTable(spark, f"{root}/users", ["user_id"]).newest()
     if snap is None:
         return spark.createDataFrame([], USER_TABLE)
     return users.live_rows(snap)
