@@ -27,10 +27,8 @@ ACTIVITY_COLUMNS = ["login_seq", "user_seq", "user_id", "login_id", "login_statu
                     "country", "salary", "risk_level", "event_time"]
 
 
-def activity_stream_rows(logins: DataFrame, user_events: DataFrame, risk_versions: DataFrame,
-                         grace: str = GRACE) -> DataFrame:
-    """Streaming user activity rows (every login-user pair within an hour with the
-    country risk at the pair's time) from the login and user streams."""
+def activity_pairs(logins: DataFrame, user_events: DataFrame, grace: str = GRACE) -> DataFrame:
+    """Every login with every user event of the same user within an hour, as two streams."""
     # The hour in the join key spreads an account under attack over many state partitions.
     hour = F.floor(F.unix_micros("event_time") / (HOUR_MS * 1000))
     l = (logins.withWatermark("event_time", grace).dropDuplicates(["seq", "event_time"])
@@ -44,8 +42,14 @@ def activity_stream_rows(logins: DataFrame, user_events: DataFrame, risk_version
     pairs = l.join(u, F.expr(f"""l_user_id = u_user_id AND l_hour = u_hour
         AND user_time >= login_time - INTERVAL {WITHIN}
         AND user_time <= login_time + INTERVAL {WITHIN}"""), "inner")
-    pairs = pairs.withColumnRenamed("l_user_id", "user_id").drop("u_user_id", "l_hour", "u_hour")
-    return enrich.user_activity(pairs, risk_versions)
+    return pairs.withColumnRenamed("l_user_id", "user_id").drop("u_user_id", "l_hour", "u_hour")
+
+
+def activity_stream_rows(logins: DataFrame, user_events: DataFrame, risk_versions: DataFrame,
+                         grace: str = GRACE) -> DataFrame:
+    """Streaming user activity rows (every login-user pair within an hour with the
+    country risk at the pair's time) from the login and user streams."""
+    return enrich.user_activity(activity_pairs(logins, user_events, grace), risk_versions)
 
 
 def activity_rows(logins: DataFrame, user_events: DataFrame, risk_versions: DataFrame,

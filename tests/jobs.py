@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from eventlens.plans import enrich, fraud, generate, records, users
+from eventlens.streaming import alerts, live
 
-MODULES = (fraud, enrich, users, records, generate)
+MODULES = (fraud, enrich, users, records, generate, alerts, live)
 
 
 def job(name: str):
