@@ -205,7 +205,8 @@ def audit_compatibility(log: DataFrame, schema_fields: DataFrame, policies: Data
     FORWARD means the earlier version reads new data: a removed field with no default,
     or a changed type, breaks it and affects the new version's records. FULL checks
     both; the TRANSITIVE forms check every earlier version, the others only the
-    previous one. Fields match by name or by an alias on either side.
+    previous one. A reader's field matches the writer's of the same name or of one of the reader's aliases,
+    as in :func:`evolve_records`.
     """
     spark = log.sparkSession
     versions = schema_fields.select("subject", "version", "schema_id").distinct()
@@ -228,10 +229,9 @@ def audit_compatibility(log: DataFrame, schema_fields: DataFrame, policies: Data
                       F.col("type").alias("r_type"), "has_default",
                       F.col("aliases").alias("r_aliases"))
     w = fields.select(F.col("schema_id").alias("writer_id"), F.col("name").alias("w_name"),
-                      F.col("type").alias("w_type"), F.col("aliases").alias("w_aliases"))
+                      F.col("type").alias("w_type"))
     with_reader = checks.join(r, "reader_id")
-    match = ((F.col("field") == F.col("w_name")) | F.array_contains("r_aliases", F.col("w_name"))
-             | F.array_contains("w_aliases", F.col("field")))
+    match = (F.col("field") == F.col("w_name")) | F.array_contains("r_aliases", F.col("w_name"))
     matched = with_reader.join(w, (with_reader["writer_id"] == w["writer_id"]) & match, "left") \
         .drop(w["writer_id"])
     keys = ["subject", "version", "compared_version", "mode", "direction", "field", "reader_id",

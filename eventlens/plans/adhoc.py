@@ -5,13 +5,14 @@ The views: ``login_stream`` and ``user_stream`` (the typed event tables, copies
 country risk at the pair's time), ``filtered_user_activity`` (its high-risk rows),
 ``user_department_stream`` (user events with their department), ``department_table`` and
 ``country_risk_table`` (current dimension tables). Spark SQL parses and plans the statement; this module only
-refuses anything but a single read-only SELECT and adds ``LIMIT`` when there is none.
+refuses anything but a single SELECT over these views and adds ``LIMIT`` when there is none.
 """
 
 from __future__ import annotations
 
-import re
+from functools import cache
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import changelog, enrich
@@ -20,12 +21,18 @@ from eventlens.sources.tables import distinct_by, read_stream, read_table, read_
 
 DEFAULT_LIMIT = 5
 
-# Statements that change data or session state are refused even inside a WITH.
-_WRITE_WORDS = re.compile(
-    r"\b(insert|update|delete|merge|create|drop|alter|truncate|cache|uncache|refresh|msck|"
-    r"load|grant|revoke)\b", re.IGNORECASE)
-_LEADING = re.compile(r"^\s*(select|with)\b", re.IGNORECASE)
-_QUOTED = re.compile(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`")
+VIEWS = ("login_stream", "user_stream", "user_activity_stream", "filtered_user_activity",
+         "user_department_stream", "department_table", "country_risk_table")
+
+#: What a statement's parsed plan may hold. Anything else, such as a command or a script, is refused.
+OPERATORS = frozenset((
+    "Aggregate", "Distinct", "Except", "Filter", "Generate", "GlobalLimit", "Intersect", "Join", "LateralJoin",
+    "LocalLimit", "LocalRelation", "Offset", "OneRowRelation", "Pivot", "Project", "Sample", "Sort", "SubqueryAlias",
+    "Union", "UnresolvedHaving", "UnresolvedHint", "UnresolvedInlineTable", "UnresolvedRelation",
+    "UnresolvedSubqueryColumnAliases", "UnresolvedTableValuedFunction", "UnresolvedWith", "WithWindowDefinition"))
+SUBQUERIES = frozenset(("Exists", "LateralSubquery", "ListQuery", "ScalarSubquery"))
+#: Built-in functions that run any method of the cluster's Java classes.
+UNSAFE_FUNCTIONS = frozenset(("reflect", "java_method", "try_reflect"))
 
 
 class RejectedStatement(ValueError):
@@ -56,16 +63,71 @@ def register_views(spark: SparkSession, base_dir: str) -> list[str]:
     return list(views)
 
 
-def check_select(sql: str) -> str:
-    """The statement without a trailing semicolon, if it is one read-only SELECT."""
+@cache
+def _safe_functions(spark: SparkSession) -> frozenset[str]:
+    return frozenset(row[0] for row in spark.sql("SHOW SYSTEM FUNCTIONS").collect()) - UNSAFE_FUNCTIONS | {"range"}
+
+
+def _items(sequence) -> list:
+    return [sequence.apply(i) for i in range(sequence.size())]
+
+
+def _check_function(name: str, functions: frozenset[str]) -> None:
+    if name.lower() not in functions:
+        raise RejectedStatement(f"the function {name} is not allowed")
+
+
+def _check_expression(expression, tables: frozenset[str], functions: frozenset[str]) -> None:
+    kind = expression.getClass().getSimpleName()
+    if kind == "UnresolvedFunction":
+        _check_function(".".join(_items(expression.nameParts())), functions)
+    elif kind == "UnresolvedGenerator":
+        _check_function(expression.name().unquotedString(), functions)
+    elif "UnresolvedIdentifier" in kind:  # a function whose name is computed
+        raise RejectedStatement("names must be written out")
+    elif kind in SUBQUERIES:
+        _check_plan(expression.plan(), tables, functions)
+    elif "Subquery" in kind and kind != "InSubquery":
+        raise RejectedStatement(f"{kind} is not allowed")
+    for child in _items(expression.children()):
+        _check_expression(child, tables, functions)
+
+
+def _check_plan(plan, tables: frozenset[str], functions: frozenset[str]) -> None:
+    """Refuse a parsed plan that holds anything but the listed operators, safe functions and ``tables``."""
+    kind = plan.getClass().getSimpleName().removesuffix("$")
+    if kind not in OPERATORS:
+        raise RejectedStatement(f"only SELECT statements that read are allowed, not {kind}")
+    if kind == "UnresolvedRelation":
+        name = ".".join(_items(plan.multipartIdentifier()))
+        if name.lower() not in tables:
+            raise RejectedStatement(f"there is no view {name}")
+    if kind == "UnresolvedTableValuedFunction":
+        _check_function(".".join(_items(plan.name())), functions)
+    expressions = _items(plan.expressions())
+    if kind == "WithWindowDefinition":
+        expressions += _items(plan.windowDefinitions().values().toSeq())
+    if kind == "UnresolvedWith":  # each part sees those before it
+        for relation in _items(plan.cteRelations()):
+            _check_plan(relation.productElement(1), tables, functions)
+            tables |= {relation.productElement(0).lower()}
+    for expression in expressions:
+        _check_expression(expression, tables, functions)
+    for child in _items(plan.children()):
+        _check_plan(child, tables, functions)
+
+
+def check_select(spark: SparkSession, sql: str) -> str:
+    """The statement without a trailing semicolon, if it is one SELECT that only reads :data:`VIEWS`.
+
+    Spark parses the statement, and its plan is checked before anything is resolved or run.
+    """
     text = sql.strip().rstrip(";").strip()
-    bare = _QUOTED.sub("''", text)
-    if ";" in bare:
-        raise RejectedStatement("only one statement is allowed")
-    if not _LEADING.match(bare):
-        raise RejectedStatement("only SELECT statements are allowed")
-    if _WRITE_WORDS.search(bare):
-        raise RejectedStatement("the statement must only read")
+    try:
+        plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(text)
+    except ParseException as error:
+        raise RejectedStatement("only one well-formed SELECT statement is allowed") from error
+    _check_plan(plan, frozenset(VIEWS), _safe_functions(spark))
     return text
 
 
@@ -80,7 +142,7 @@ def has_limit(df: DataFrame) -> bool:
 def run_select(spark: SparkSession, sql: str, default_limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Run one SELECT through Spark SQL; without a LIMIT of its own, at most
     ``default_limit`` rows are returned."""
-    text = check_select(sql)
+    text = check_select(spark, sql)
     df = spark.sql(text)
     if not has_limit(df):
         df = df.limit(default_limit)
@@ -142,7 +204,7 @@ def run_select_stream(spark: SparkSession, sql: str, root: str, mode: str = "app
     are produced. ``mode`` is the output mode: append for row queries, update or
     complete for aggregates."""
     from eventlens.streaming.alerts import run_to_end
-    text = check_select(sql)
+    text = check_select(spark, sql)
     df = spark.sql(text)
     if not df.isStreaming:
         raise RejectedStatement("the statement reads no stream; use run_select")

@@ -11,17 +11,40 @@ from eventlens.plans import adhoc
 @pytest.mark.parametrize("sql", [
     "DROP TABLE login_stream",
     "SELECT 1; SELECT 2",
-    "WITH x AS (SELECT 1) INSERT INTO t SELECT * FROM x",
+    "WITH x AS (SELECT 1) INSERT INTO login_stream SELECT * FROM x",
     "CREATE TABLE t AS SELECT 1",
     "SET spark.sql.shuffle.partitions=1",
+    "SELECT TRANSFORM(department_id) USING 'cat' FROM department_table",
+    "SELECT reflect('java.lang.System', 'getProperty', 'user.home')",
+    "SELECT java_method('java.lang.System', 'getProperty', 'user.home')",
+    "SELECT * FROM login_stream WHERE device IN (SELECT try_reflect('java.lang.System', 'getProperty', 'a'))",
+    "SELECT sum(seq) OVER w FROM login_stream WINDOW w AS (ORDER BY reflect('java.lang.System', 'getProperty', 'a'))",
+    "SELECT * FROM VALUES (reflect('java.lang.System', 'getProperty', 'a'))",
+    "SELECT * FROM range(length(reflect('java.lang.System', 'getProperty', 'a')))",
+    "SELECT e FROM login_stream LATERAL VIEW explode(array(reflect('java.lang.System', 'getProperty', 'a'))) t AS e",
+    "WITH r AS (SELECT reflect('java.lang.System', 'getProperty', 'a')) SELECT 1",
+    "SELECT IDENTIFIER('reflect')('java.lang.System', 'getProperty', 'a')",
+    "SELECT * FROM IDENTIFIER('login' || '_stream')",
+    "SELECT * FROM parquet.`/etc`",
+    "SELECT * FROM another_table",
+    "SELECT * FROM (WITH hidden AS (SELECT 1) SELECT * FROM hidden) JOIN hidden",
+    "SELEC 1",
 ])
-def test_rejects_other_statements(sql):
+def test_rejects_other_statements(spark, sql):
     with pytest.raises(adhoc.RejectedStatement):
-        adhoc.check_select(sql)
+        adhoc.check_select(spark, sql)
 
 
-def test_keeps_quoted_keywords_and_semicolons():
-    assert adhoc.check_select("SELECT 'drop; table' AS x;") == "SELECT 'drop; table' AS x"
+@pytest.mark.parametrize("sql", [
+    "SELECT 'drop; table' AS x",
+    "SELECT user_id, count(*) FILTER (WHERE device IS NULL) AS n FROM login_stream l JOIN user_stream u USING (user_id) "
+    "WHERE EXISTS (SELECT 1 FROM department_table) GROUP BY user_id HAVING n > 1 ORDER BY n LIMIT 3",
+    "WITH a AS (SELECT 1 AS x), b AS (SELECT x FROM a) SELECT DISTINCT rank() OVER (w) FROM b WINDOW w AS (ORDER BY x)",
+    "SELECT window.start, transform(array(1), x -> x + 1) FROM (SELECT window(event_time, '1 hour') AS window FROM Login_Stream)",
+    "SELECT e FROM login_stream LATERAL VIEW explode(split(device, '_')) t AS e UNION ALL SELECT * FROM VALUES ('a')",
+])
+def test_ordinary_selects_pass(spark, sql):
+    assert adhoc.check_select(spark, f" {sql}; ") == sql
 
 
 def test_default_limit_and_views(spark, sf0001):

@@ -155,7 +155,9 @@ def test_compatibility_rules(spark):
            records.audit_compatibility(log, fields, policies).collect()}
     assert out == {("s-add", "BACKWARD", "added_field_without_default"),
                    ("s-rm", "FORWARD", "removed_field_without_default"),
-                   ("s-type", "BACKWARD", "type_changed"), ("s-type", "FORWARD", "type_changed")}
+                   ("s-type", "BACKWARD", "type_changed"), ("s-type", "FORWARD", "type_changed"),
+                   # Version 1 does not know the new name: only a reader's own aliases count.
+                   ("s-alias", "FORWARD", "removed_field_without_default")}
     backward = spark.createDataFrame([(None, "BACKWARD")], "subject string, mode string")
     only = {(r.subject, r.direction) for r in
             records.audit_compatibility(log, fields, backward).collect()}
@@ -166,17 +168,32 @@ def test_audit_on_stored_schemas(spark, sf001):
     from eventlens.plans import records as jobs
     rows = jobs.audit_compatibility(spark, sf001).collect()
     found = {(r.subject, r.version, r.compared_version, r.direction, r.change, r.field) for r in rows}
-    # Only the login schema's third version breaks its mode (full, transitive): its
-    # login_time changed type against both earlier versions, in both directions.
+    # The login schema's third version (full, transitive) changed the type of login_time. The user schema's
+    # third version (full) renamed email, which version 2 looks for in vain.
     assert found == {
+        ("user-events-value", 3, 2, "FORWARD", "removed_field_without_default", "email"),
         ("login-events-value", 3, 1, "BACKWARD", "type_changed", "login_time"),
         ("login-events-value", 3, 1, "FORWARD", "type_changed", "login_time"),
         ("login-events-value", 3, 2, "BACKWARD", "type_changed", "login_time"),
         ("login-events-value", 3, 2, "FORWARD", "type_changed", "login_time"),
     }
-    usage = {(r.schema_id): r.messages for r in jobs.schema_usage(spark, sf001).collect()
-             if r.topic == "login-events" and r.schema_id is not None}
+    usage = {(r.subject, r.version): r.messages for r in jobs.schema_usage(spark, sf001).collect()}
     for r in rows:
-        version_id = {1: 2, 2: 6, 3: 10}
-        affected = version_id[r.compared_version] if r.direction == "BACKWARD" else version_id[r.version]
-        assert r.affected_records == usage.get(affected, 0)
+        affected = r.compared_version if r.direction == "BACKWARD" else r.version
+        assert r.affected_records == usage.get((r.subject, affected), 0)
+
+
+def test_audit_agrees_with_reading_the_records(spark, sf001):
+    """For every two versions, a reader fails on a writer's records exactly where the audit reports a change."""
+    fields = read_table(spark, sf001, "schema_fields")
+    versions = {(r.subject, r.version): r.schema_id for r in fields.select("subject", "version", "schema_id").distinct().collect()}
+    log = spark.createDataFrame([], schemas.TOPIC_LOG)
+    everything = spark.createDataFrame([(None, "FULL_TRANSITIVE")], "subject string, mode string")
+    broken = {(r.subject, *((r.version, r.compared_version) if r.direction == "BACKWARD" else (r.compared_version, r.version)))
+              for r in records.audit_compatibility(log, fields, everything).collect()}
+    for subject, reader in versions:
+        resolved = records.resolution(fields, records.reader_fields(fields, subject, reader)).collect()
+        readable = {r["w_id"]: r["compatible"] for r in resolved}
+        for (other, writer), schema_id in versions.items():
+            if other == subject and writer != reader:
+                assert readable[schema_id] != ((subject, reader, writer) in broken), (subject, reader, writer)
