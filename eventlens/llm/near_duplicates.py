@@ -29,8 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.packs import (FLUSH_VALUES, bucket_count, buckets_of, joined, narrow, pack,
-                                 widen)
+from eventlens.llm.packs import bucket_count, buckets_of, joined, narrow, pack, widen
 from eventlens.llm.stored import components, stored
 from eventlens.llm.words import find_words, mix, slices
 
@@ -39,6 +38,7 @@ PERCENT = 75    # least Jaccard similarity of a link
 SINGLE = 128    # largest size band that signs with single features
 PARITIES = 1024
 HASH_BYTES = 6  # of a shingle's hash that are kept
+HELD_SHINGLES = 1_000_000  # in a task's memory before it writes them out
 
 PACKED = "settled boolean, bucket long, counts binary, sets binary, sizes binary, features binary"
 
@@ -108,25 +108,26 @@ def _scatter(width: int, buckets: int):
     many texts arrives once per task, not once per text.
     """
     def flush(held: list) -> Iterator[pa.RecordBatch]:
-        features = np.concatenate([h[0] for h in held])
-        sizes, keys = (np.concatenate([h[i] for h in held]) for i in (1, 2))
+        features, sizes, keys = map(np.concatenate, zip(*held))
+        held.clear()  # several tasks share an executor's memory
         first = np.zeros(len(keys), bool)
         first[np.unique(keys, return_index=True)[1]] = True
         features, sizes, keys = features[np.repeat(first, sizes)], sizes[first], keys[first]
         if not len(features):
             return
-        owner = np.repeat(np.arange(len(keys)), sizes)
         order, starts, group = _groups(features)
         several = np.diff(np.append(starts, len(order))) > 1
         marks = features[order[starts[several]]]
         known = np.empty(len(order), bool)
         known[order] = several[group]
+        del order, starts, group
+        owner = np.repeat(np.arange(len(keys), dtype=np.int32), sizes)
         if known.any():
             yield _packed(True, _set_buckets(keys, buckets)[owner[known]], owner[known],
                           features[known], keys, sizes)
         alone = ~known
         features = np.concatenate([features[alone], marks])
-        owner = np.concatenate([owner[alone], np.full(len(marks), len(keys))])
+        owner = np.concatenate([owner[alone], np.full(len(marks), len(keys), np.int32)])
         yield _packed(False, _feature_buckets(features, buckets), owner, features,
                       np.append(keys, 0), np.append(sizes, 0))
 
@@ -136,9 +137,9 @@ def _scatter(width: int, buckets: int):
             for part in slices(batch):
                 held.append(_shingle_sets(part.column("text"), width))
                 values += len(held[-1][0])
-                if values >= FLUSH_VALUES:
+                if values >= HELD_SHINGLES:
                     yield from flush(held)
-                    held, values = [], 0
+                    values = 0
         if held:
             yield from flush(held)
 
