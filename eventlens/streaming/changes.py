@@ -21,8 +21,8 @@ from eventlens.operators.fraud import with_window
 from eventlens.operators.scans import running_count
 from eventlens.session import work_dir
 from eventlens.sources.sinks import DailySnapshots, days_of, write_batch
-from eventlens.sources.tables import read_stream
-from eventlens.streaming.alerts import distinct_failed, run_to_end
+from eventlens.streaming.alerts import distinct_failed
+from eventlens.streaming.backlog import catch_up
 
 KEYS = ["user_id", "window_start"]
 COLUMNS = ["seq", "user_id", "window_start", "window_end", "running_count"]
@@ -74,5 +74,5 @@ def count_changes_table(spark: SparkSession, root: str) -> DataFrame:
 def count_changes_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Run the emit-changes count over ``login_events`` read as a stream."""
     root = root or work_dir(spark, "count_changes_stream")
-    run_to_end(start_count_changes(read_stream(spark, base_dir, "login_events"), root))
+    catch_up(spark, base_dir, "login_events", lambda rows: start_count_changes(rows, root))
     return count_changes_table(spark, root)

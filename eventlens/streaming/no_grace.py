@@ -22,8 +22,8 @@ from eventlens.operators.fraud import THRESHOLD, with_window
 from eventlens.operators.scans import running_max_before
 from eventlens.session import work_dir
 from eventlens.sources.sinks import DailySnapshots, Snapshots, days_of
-from eventlens.sources.tables import read_stream
-from eventlens.streaming.alerts import distinct_failed, run_to_end
+from eventlens.streaming.alerts import distinct_failed
+from eventlens.streaming.backlog import catch_up
 
 KEYS = ["user_id", "window_start", "window_end"]
 
@@ -86,5 +86,5 @@ def fraud_alerts_no_grace_stream(spark: SparkSession, base_dir: str,
                                  root: str | None = None) -> DataFrame:
     """Run the no-grace alert job over ``login_events`` read as a stream."""
     root = root or work_dir(spark, "fraud_alerts_no_grace_stream")
-    run_to_end(start_no_grace_alerts(read_stream(spark, base_dir, "login_events"), root))
+    catch_up(spark, base_dir, "login_events", lambda rows: start_no_grace_alerts(rows, root))
     return no_grace_alert_table(spark, root)

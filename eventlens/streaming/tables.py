@@ -26,6 +26,7 @@ from eventlens.sources.merged import MergedTable
 from eventlens.sources.sinks import Snapshots, write_batch
 from eventlens.sources.tables import read_stream
 from eventlens.streaming.alerts import run_to_end
+from eventlens.streaming.backlog import catch_up
 
 DEPARTMENT_VALUES = ["department_name", "department_budget"]
 USER_TABLE = USER_EVENTS[0:8]
@@ -117,5 +118,5 @@ def current_users_table(spark: SparkSession, root: str) -> DataFrame:
 def current_users_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Maintain the current users table from ``user_commands`` read as a stream."""
     root = root or work_dir(spark, "current_users_stream")
-    run_to_end(start_current_users(read_stream(spark, base_dir, "user_commands"), root))
+    catch_up(spark, base_dir, "user_commands", lambda rows: start_current_users(rows, root))
     return current_users_table(spark, root)
