@@ -122,6 +122,22 @@ def user_activity_stream(logins: DataFrame, user_events: DataFrame, risk_version
     return user_activity(pairs, risk_versions)
 
 
+def enriched_logins(logins: DataFrame, user_events: DataFrame, department_versions: DataFrame,
+                    risk_versions: DataFrame) -> DataFrame:
+    """Every login (copies once) with its user's latest profile at that moment, and the department and country
+    risk valid then. Whatever isn't found is null; ``profile_seq`` names the user event."""
+    rows = distinct_by(logins, "seq", cols=["login_id", "user_id", "login_status", "device", "ip", "event_time"])
+    profile = ["profile_seq", "name", "country", "department_id", "salary", "status"]
+    users = (distinct_by(user_events, "seq", cols=["user_id", *profile[1:], "event_time"])
+             .withColumn("profile_seq", F.col("seq")))
+    known = as_of_lookup(rows, users, "user_id", F.col("event_time"), profile)
+    placed = as_of_join(known, department_versions, "department_id", "department_id", F.col("event_time"),
+                        columns=["department_name", "department_budget"], prefix="d_")
+    return as_of_join(placed, risk_versions, "country", "country", F.col("event_time"), columns=["risk_level"],
+                      prefix="r_").select("seq", "login_id", "user_id", "login_status", "device", "ip", "event_time",
+                                          *profile, "department_name", "department_budget", "risk_level")
+
+
 def off_corporate_failure() -> Column:
     """Condition on a login: FAILED on a device other than CORPORATE_DEVICE."""
     return (F.col("login_status") == F.lit("FAILED")) & (F.col("device") != F.lit("CORPORATE_DEVICE"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.columns import alert_text, tumbling_window
 from eventlens.operators.windows import first_distinct
 from eventlens.schemas import AVRO_TYPES
-from eventlens.sources.log import header_schema_id, registry
+from eventlens.sources.log import encode_records, header_schema_id, registry
 from eventlens.sources.tables import distinct_by
 
 MESSAGE_KEY = ("topic", "partition", "offset")
@@ -86,6 +86,16 @@ def first_messages(log: DataFrame, topic: str, n: int = 5) -> DataFrame:
                           ["timestamp", "partition", "offset"], list(MESSAGE_KEY))
 
 
+def first_of_each_topic(log: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` messages of every topic, as :func:`first_messages` orders them, with their ``position``.
+
+    Each task passes on its own first messages only. Copies of a message share their place.
+    """
+    order = Window.partitionBy("topic").orderBy("timestamp", "partition", "offset")
+    return (log.withColumn("position", F.dense_rank().over(order)).where(F.col("position") <= n)
+            .dropDuplicates(list(MESSAGE_KEY)))
+
+
 def reader_fields(schema_fields: DataFrame, subject: str, version: int) -> list[dict]:
     """The fields of one registered schema, in position order (bounded metadata)."""
     rows = (schema_fields.where((F.col("subject") == subject) & (F.col("version") == version))
@@ -159,6 +169,25 @@ def evolve_records(decoded: DataFrame, schema_fields: DataFrame, subject: str,
                       *[F.col(f"_r_{n}").alias(n) for n in names])
 
 
+def upgrade_records(decoded: DataFrame, schema_fields: DataFrame, subject: str, version: int) -> DataFrame:
+    """Decoded messages (with ``raw_key`` and ``old_value``, the bytes as stored) encoded again under one version.
+
+    Output: ``topic, partition, offset, key, timestamp, old_schema_id, value, error, old_value``. A message that
+    can't be read keeps its error, one that the version can't read gets ``incompatible``; both have no value.
+    """
+    fields = reader_fields(schema_fields, subject, version)
+    names, types = [f["name"] for f in fields], [f["type"] for f in fields]
+    schema_id = (schema_fields.where((F.col("subject") == subject) & (F.col("version") == version))
+                 .select("schema_id").first()[0])
+    evolved = evolve_records(decoded.withColumnRenamed("error", "unreadable"), schema_fields, subject, version)
+    encoded = encode_records(evolved, names, types, schema_id, key=None)
+    fits = F.col("compatible") & F.col("unreadable").isNull()
+    reason = F.when(fits, F.col("error")).otherwise(F.coalesce("unreadable", F.lit("incompatible")))
+    return encoded.select("topic", "partition", "offset", F.col("raw_key").alias("key"), "timestamp",
+                          F.col("schema_id").alias("old_schema_id"), F.when(fits, F.col("value")).alias("value"),
+                          reason.alias("error"), "old_value")
+
+
 # Directions each compatibility mode checks, and whether it checks all earlier versions.
 MODES = {
     "BACKWARD": (("BACKWARD",), False),

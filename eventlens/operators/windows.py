@@ -29,18 +29,19 @@ def hopping_login_stats(logins: DataFrame, size: str = "30 minutes",
 def first_distinct(df: DataFrame, n: int, order: list[str], key: list[str]) -> DataFrame:
     """The first ``n`` rows in ``order`` where rows sharing ``key`` are copies (kept once).
 
-    Each attempt is a top-k (TakeOrderedAndProject: every task keeps its own smallest
-    rows, only those reach the final merge), so the table is scanned but never
-    shuffled. The top-k widens until it holds ``n`` distinct keys or the whole input;
-    copies are rare, so the first attempt almost always suffices.
+    A top-k (TakeOrderedAndProject): every task keeps its own smallest rows, and only those few reach the
+    caller, where copies are dropped. So the table is scanned once and never shuffled. Only where
+    more than half of the first rows are copies, a wider top-k follows.
     """
     ordering = [F.col(c).asc_nulls_last() for c in order]
-    take = max(n, 1)
+    take = 2 * max(n, 1)
     while True:
-        top = df.orderBy(*ordering).limit(take)
-        rows = top.count()
-        if rows < take or top.select(*key).distinct().count() >= n:
-            return top.distinct().orderBy(*ordering).limit(n)
+        rows = df.orderBy(*ordering).limit(take).collect()
+        first = {}
+        for row in rows:
+            first.setdefault(tuple(row[k] for k in key), row)
+        if len(rows) < take or len(first) >= n:
+            return df.sparkSession.createDataFrame(list(first.values())[:n], df.schema)
         take *= 4
 
 

@@ -54,6 +54,16 @@ def user_department_stream(spark: SparkSession, base_dir: str, place: str | None
                    "user_department_stream")
 
 
+def enriched_logins(spark: SparkSession, base_dir: str, place: str | None = None) -> DataFrame:
+    """Every login with its user's profile, department and country risk as they stood at that moment,
+    published under this name."""
+    rows = enrich.enriched_logins(
+        read_table(spark, base_dir, "login_events"), read_table(spark, base_dir, "user_events"),
+        changelog.department_versions(read_table(spark, base_dir, "department_changes")),
+        changelog.country_risk_versions(read_table(spark, base_dir, "country_risk_changes")))
+    return publish(spark, rows, place or default_place(spark, base_dir), "enriched_logins")
+
+
 def user_department_inner(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users whose department exists at the event's time, with its name and budget."""
     users = read_table(spark, base_dir, "user_events")

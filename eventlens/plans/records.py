@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators import records
+from eventlens.operators.fraud import fraud_alert_updates
 from eventlens.schemas import LOGIN_FIELDS
 from eventlens.session import work_dir
 from eventlens.sources import log as logio
@@ -14,6 +15,9 @@ from eventlens.sources.tables import distinct_by, read_table
 
 LOGIN_SUBJECT = "login-events-value"
 USER_SUBJECT = "user-events-value"
+ALERT_TOPIC = "fraud-alerts"
+#: The schema version that each topic's records are upgraded to.
+UPGRADES = {"user-events": (USER_SUBJECT, 3), "login-events": (LOGIN_SUBJECT, 2)}
 
 
 def _decoded(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:
@@ -89,6 +93,53 @@ def peek_topic(spark: SparkSession, base_dir: str, topic: str = "login-events",
     return records.peek(decoded)
 
 
+def write_alert_topic(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
+    """Every alert update as a text message of the topic ``fraud-alerts``, stored in the log's shape: the user
+    as key, the alert as value, the ``seq`` of the login that raised it as offset, the end of its window as time."""
+    updates = fraud_alert_updates(read_table(spark, base_dir, "login_events"))
+    return materialize(spark, updates.select(
+        F.encode("user_id", "UTF-8").alias("key"), F.encode("alert", "UTF-8").alias("value"),
+        F.lit(ALERT_TOPIC).alias("topic"), F.lit(0).alias("partition"), F.col("seq").alias("offset"),
+        F.col("window_end").alias("timestamp")), path)
+
+
+def browse_topics(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """The first n messages of every topic: records decoded, and the stored alert topic as plain text."""
+    log = read_table(spark, base_dir, "topic_log").where(F.col("topic") != ALERT_TOPIC)
+    first = records.first_of_each_topic(log, n)
+    decoded = logio.decode_records(first, read_table(spark, base_dir, "schema_fields"), ("position",)).select(
+        "topic", "position", F.lit("AVRO").alias("type"), "key", "record", "error",
+        F.lit(None).cast("string").alias("text"))
+    alerts = write_alert_topic(spark, base_dir, f"{work_dir(spark, 'browse_topics')}/{ALERT_TOPIC}")
+    # Alerts are shown in the order of their offsets.
+    shown = logio.text_view(alerts.orderBy("offset").limit(n)).withColumn(
+        "position", F.row_number().over(Window.partitionBy("topic").orderBy("offset"))).select(
+        "topic", "position", F.lit("STRING").alias("type"), F.col("key_text").alias("key"),
+        F.lit(None).cast("string").alias("record"), F.lit(None).cast("string").alias("error"),
+        F.trim("value_text").alias("text"))
+    return records.merge_streams(decoded, shown)
+
+
+def upgrade_log_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User and login records rewritten under one schema version per topic, so that older ones can be retired.
+
+    The new messages are stored in the log's shape. Messages that can't be read, or not as that version,
+    are kept apart with their bytes and the reason."""
+    fields = read_table(spark, base_dir, "schema_fields")
+    log = read_table(spark, base_dir, "topic_log").withColumn("raw_key", F.col("key")).withColumn("old_value", F.col("value"))
+    upgraded = []
+    for topic, (subject, version) in UPGRADES.items():
+        messages = logio.decode_records(records.messages(log.where(F.col("topic") == topic)), fields, ("raw_key", "old_value"))
+        upgraded.append(records.upgrade_records(messages, fields, subject, version))
+    root = work_dir(spark, "upgrade_log_records")
+    stored = materialize(spark, records.merge_streams(*upgraded), f"{root}/upgraded")
+    write_table(stored.where(F.col("error").isNull()).select("key", "value", "topic", "partition", "offset", "timestamp"),
+                f"{root}/log", ["topic"])
+    write_table(stored.where(F.col("error").isNotNull()).drop("value").withColumnRenamed("old_value", "raw"),
+                f"{root}/quarantine")
+    return stored.drop("old_value")
+
+
 def schema_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored messages per topic and schema version."""
     return records.schema_usage(read_table(spark, base_dir, "topic_log"),

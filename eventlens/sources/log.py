@@ -91,13 +91,14 @@ def _decode_bodies(layout: pa.Array, body: pa.Array) -> pa.Array:
                                        pa.array(np.concatenate(oks)[order[1:]])], ["record", "ok"])
 
 
-def decode_records(log: DataFrame, schema_fields: DataFrame) -> DataFrame:
+def decode_records(log: DataFrame, schema_fields: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode every message by its schema id.
 
     Output: ``topic, partition, offset, timestamp, key`` (UTF-8 text, invalid bytes
     replaced), ``schema_id, subject, version, record`` (JSON object, null when
     unreadable), ``error`` (null, ``null_value``, ``bad_magic``, ``unknown_schema`` or
-    ``bad_body``) and ``raw`` (the value bytes of unreadable messages).
+    ``bad_body``) and ``raw`` (the value bytes of unreadable messages), and the columns ``keep``
+    of the log.
     """
     def decode(layout: pa.Array, body: pa.Array) -> pa.Array:
         return _decode_bodies(layout, body)
@@ -116,7 +117,7 @@ def decode_records(log: DataFrame, schema_fields: DataFrame) -> DataFrame:
             .select("topic", "partition", "offset", "timestamp", utf8_text("key").alias("key"),
                     "schema_id", "subject", "version",
                     F.when(F.col("error").isNull(), F.col("_d.record")).alias("record"),
-                    "error", F.when(F.col("error").isNotNull(), F.col("value")).alias("raw")))
+                    "error", F.when(F.col("error").isNotNull(), F.col("value")).alias("raw"), *keep))
 
 
 def frame(schema_id: int, body: Column) -> Column:
