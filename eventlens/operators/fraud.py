@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import alert_text, tumbling_window
+from eventlens.operators.components import components, stored
 from eventlens.operators.scans import running_count, running_max_before
 from eventlens.sources.tables import distinct_by
 
@@ -206,3 +207,40 @@ def account_takeovers(logins: DataFrame, size_ms: int = 600_000, threshold: int
     failed = F.coalesce(F.count_if(~F.col("_success")).over(before), F.lit(0)).cast("long")
     return (placed.withColumn("failed_before", failed).where(F.col("_success") & (F.col("failed_before") > threshold))
             .select("seq", "login_id", "user_id", "device", "ip", "event_time", "failed_before"))
+
+
+def attack_campaigns(logins: DataFrame, size: str = WINDOW_SIZE, threshold: int = THRESHOLD) -> DataFrame:
+    """Alerts linked through shared source addresses, one row per campaign.
+
+    Two alerts are linked when their failed logins share an address and their windows start at most ``size``
+    apart; a campaign holds all that links connect. An address ties its alerts of one window to the first of
+    them, and that one to the first of the window before, so its links grow with its alerts and not with
+    their pairs. Output: ``first_window, first_user`` (the least user of that window), ``last_window_end,
+    alerts, accounts, addresses, failed_logins``.
+    """
+    failed = with_window(failed_logins(logins, cols=["user_id", "ip", "event_time"]), size)
+    keys = ["user_id", "window_start"]
+    alerts = stored(failed.groupBy(*keys, "window_end").agg(F.count(F.lit(1)).alias("failed_count"))
+                    .where(F.col("failed_count") > threshold)
+                    .withColumn("alert_id", F.monotonically_increasing_id()), "campaign_alerts")
+    sources = stored(failed.where(F.col("ip").isNotNull()).select(*keys, "ip").distinct()
+                     .join(alerts.select(*keys, "alert_id"), keys).select("ip", "window_start", "alert_id"),
+                     "campaign_sources")
+    firsts = sources.groupBy("ip", "window_start").agg(F.min("alert_id").alias("first"))
+    earlier = Window.partitionBy("ip").orderBy("window_start")  # one row per window that the address was seen in
+    near = F.lag("window_start").over(earlier) >= F.col("window_start") - F.expr(f"INTERVAL {size}")
+    links = (sources.join(firsts, ["ip", "window_start"]).select(F.col("alert_id").alias("a"), F.col("first").alias("b"))
+             .unionByName(firsts.select(F.col("first").alias("a"), F.when(near, F.lag("first").over(earlier)).alias("b"))
+                          .where(F.col("b").isNotNull())))
+    roots = stored(components(links), "campaign_roots").withColumnRenamed("node", "alert_id")
+    campaign = F.coalesce("root", "alert_id").alias("campaign")
+    seen = (sources.join(roots, "alert_id", "left").select(campaign, "ip").distinct()
+            .groupBy("campaign").agg(F.count(F.lit(1)).alias("addresses")))
+    return (alerts.join(roots, "alert_id", "left").select(campaign, *alerts.columns).groupBy("campaign")
+            .agg(F.min(F.struct("window_start", "user_id")).alias("first"), F.max("window_end").alias("last_window_end"),
+                 F.count(F.lit(1)).alias("alerts"), F.count_distinct("user_id").alias("accounts"),
+                 F.sum("failed_count").alias("failed_logins"))
+            .join(seen, "campaign", "left")
+            .select(F.col("first.window_start").alias("first_window"), F.col("first.user_id").alias("first_user"),
+                    "last_window_end", "alerts", "accounts", F.coalesce("addresses", F.lit(0)).cast("long").alias("addresses"),
+                    "failed_logins"))

@@ -86,3 +86,8 @@ def peek_alerts(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
 def account_takeovers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Successful logins that follow a burst of failed ones on the same account."""
     return fraud.account_takeovers(read_table(spark, base_dir, "login_events"))
+
+
+def attack_campaigns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fraud alerts linked through shared source addresses into campaigns."""
+    return fraud.attack_campaigns(read_table(spark, base_dir, "login_events"))
