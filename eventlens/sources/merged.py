@@ -19,15 +19,16 @@ KEEP = 5  # batches whose state stays readable
 
 
 class MergedTable:
-    """The table under ``path``, with one row per value of ``keys``.
+    """The table under ``path``, with one row per value of ``keys``. Parts are split by those of the keys in
+    ``partition_by``, so that a filter on them reads only what it needs.
 
     A batch that is written again replaces its own part and manifest, so replays change nothing. Each
     instance removes the parts and manifests that it wrote itself once they are out of use for
     ``KEEP`` batches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
-        self.spark, self.path, self.keys = spark, path.rstrip("/"), keys
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], partition_by: tuple[str, ...] = ()):
+        self.spark, self.path, self.keys, self.partition_by = spark, path.rstrip("/"), keys, partition_by
         self.made: dict[str, int] = {}  # folders and manifests of this run, and the last batch that used each
 
     def _file(self, name: str):
@@ -90,7 +91,7 @@ class MergedTable:
         return self.spark.createDataFrame([], schema) if table is None else table
 
     def _write(self, rows: DataFrame, folder: str, level: int, batch_id: int) -> dict:
-        rows.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
         self.made[folder] = batch_id
         return {"folder": folder, "level": level}
 

@@ -89,38 +89,6 @@ class Snapshots:
             files.delete(folder, True)
 
 
-class DailySnapshots(Snapshots):
-    """A table with a ``day`` column of which a write replaces the days that it holds, and no others.
-
-    The newest complete folder of each day, under ``<path>/batch_id=<n>/day=<d>``, is that day's
-    part of the table. Of each day, too, an instance keeps only its last snapshots.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keep: int = 5):
-        super().__init__(spark, path, keep)
-        self.days: dict[str, list[int]] = {}
-
-    def _days(self, batch_id: int) -> list[str]:
-        files, folder = self._folder(f"batch_id={batch_id}")
-        names = [status.getPath().getName() for status in files.listStatus(folder)]
-        return [name for name in names if name.startswith("day=")]
-
-    def before(self, batch_id: int) -> DataFrame | None:
-        newest = {day: n for n in self.ids() if n < batch_id for day in self._days(n)}
-        if not newest:
-            return None
-        return self.spark.read.option("basePath", self.path).parquet(
-            *[f"{self.path}/batch_id={n}/{day}" for day, n in newest.items()])
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        write_batch(df, self.path, batch_id, ["day"])
-        for day in self._days(batch_id):
-            written = self.days[day] = [n for n in self.days.get(day, []) if n != batch_id] + [batch_id]
-            while len(written) > self.keep:
-                files, folder = self._folder(f"batch_id={written.pop(0)}/{day}")
-                files.delete(folder, True)
-
-
 def days_of(df: DataFrame, time_col: str) -> list:
     """The UTC days that ``time_col`` falls on."""
     return [r["day"] for r in df.select(utc_date(time_col).alias("day")).distinct().collect()]

@@ -4,7 +4,7 @@ A streaming aggregate publishes one updated count per key and micro-batch; publi
 every intermediate count (6, 7, 8 for eight failures) needs per-row output. Each
 micro-batch ranks its failed logins per (user, window) in ``seq`` order with the
 blocked running count, adds the window's total from earlier batches (a stored table of
-counts per window), appends the rows, and stores the new totals of the days it touched.
+counts per window), appends the rows, and stores the new totals of the windows it touched.
 Both writes are keyed by the batch id, so a replayed batch overwrites its own output.
 Everything runs as Spark SQL; copies of a message are dropped by ``seq`` over the whole stream before the batch
 is handed over, so every failed login is counted once however late it arrives.
@@ -20,7 +20,8 @@ from eventlens.functions.columns import utc_date
 from eventlens.operators.fraud import with_window
 from eventlens.operators.scans import running_count
 from eventlens.session import work_dir
-from eventlens.sources.sinks import DailySnapshots, days_of, write_batch
+from eventlens.sources.merged import MergedTable
+from eventlens.sources.sinks import days_of, write_batch
 from eventlens.streaming.alerts import distinct_failed
 from eventlens.streaming.backlog import catch_up
 
@@ -32,7 +33,7 @@ def start_count_changes(logins: DataFrame, root: str, once: bool = True) -> Stre
     """Append every running count to ``<root>/count_changes``; per-window totals are
     kept in ``<root>/counts``."""
     spark = logins.sparkSession
-    stored_counts = DailySnapshots(spark, f"{root}/counts")
+    stored_counts = MergedTable(spark, f"{root}/counts", ["day", *KEYS], ("day",))
     failed = (distinct_failed(logins.where(F.col("login_status") == F.lit("FAILED")))
               .select("seq", "user_id", "event_time"))
 
@@ -45,7 +46,7 @@ def start_count_changes(logins: DataFrame, root: str, once: bool = True) -> Stre
             return
         previous = stored_counts.before(batch_id)
         ranked = running_count(with_window(batch), KEYS, "seq", "_n")
-        if previous is not None:  # only the days of the batch are read, and written again
+        if previous is not None:  # only the days of the batch are read
             previous = previous.where(F.col("day").isin(days_of(batch, "event_time"))).select(*KEYS, "count")
             ranked = ranked.join(previous.withColumnRenamed("count", "_before"), KEYS, "left")
         else:
@@ -55,9 +56,6 @@ def start_count_changes(logins: DataFrame, root: str, once: bool = True) -> Stre
         write_batch(rows.select(*COLUMNS), f"{root}/count_changes", batch_id)
         written = spark.read.parquet(f"{root}/count_changes/batch_id={int(batch_id)}")
         totals = written.groupBy(*KEYS).agg(F.max("running_count").alias("count"))
-        if previous is not None:
-            totals = (previous.unionByName(totals)
-                      .groupBy(*KEYS).agg(F.max("count").alias("count")))
         stored_counts.write(totals.withColumn("day", utc_date("window_start")), batch_id)
         batch.unpersist()
 

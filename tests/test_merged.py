@@ -46,6 +46,18 @@ def test_expired_rows_leave_with_a_merge(spark, scratch):
     assert {r.value for r in table.newest().collect()} == {FAN - 2, FAN - 1}
 
 
+def test_a_filter_reads_only_its_partitions(spark, scratch):
+    table = MergedTable(spark, f"{scratch}/t", ["day", "key"], ("day",))
+    for n in range(3):
+        rows = [(f"2025-03-0{day}", key, n) for day in (n + 1, 1) for key in range(2)]
+        table.write(spark.createDataFrame(rows, "day string, key long, value int").dropDuplicates(["day", "key"])
+                    .withColumn("day", F.to_date("day")), n)
+    first = table.newest().where(F.col("day") == F.lit("2025-03-01").cast("date"))
+    assert sorted((r.key, r.value) for r in first.collect()) == [(0, 2), (1, 2)]
+    scans = first._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in scans and table.newest().count() == 6
+
+
 def test_current_activity_holds_recent_windows(spark, scratch):
     """Invented failed logins on both sides of the limit of a day."""
     end = datetime(2025, 3, 10, 12, 5)
