@@ -16,9 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.llm.words import positions
+
 NEIGHBOURS = 5
 SHARD_VECTORS = 8_000
 LEAF_VECTORS = 64
+DIGITS = 12  # beyond which two cosines or directions differ by rounding only
 BLOCK_QUERIES = 1_000
 #: On random directions in 64 dimensions, the hardest case, this keeps a recall of 0.99.
 FACTOR = 0.3
@@ -89,17 +92,20 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _index(k: int):
-    """The tree of a shard. Of equal vectors only the smallest ids can be among the nearest."""
+    """The tree of a shard. Vectors of one direction are one point, of which only the smallest ids can be among
+    the nearest."""
     def run(table: pa.Table) -> pa.Table:
         width = table.column("width")[0].as_py()
-        ids = table.column("vec_id").to_numpy()
-        order = np.argsort(ids, kind="stable")
-        ids, vectors = ids[order], _matrix(table.column("vector"), width)[order]
-        distinct, same = np.unique(vectors, axis=0, return_inverse=True)
+        ids, vectors = table.column("vec_id").to_numpy(), _matrix(table.column("vector"), width)
+        units = _unit(vectors)
+        _, first, same = np.unique(units.round(DIGITS) + 0.0, axis=0, return_index=True, return_inverse=True)
         by = np.lexsort((ids, same.ravel()))
-        cuts = np.searchsorted(same.ravel()[by], np.arange(len(distinct) + 1))
-        holders = [np.unique(ids[by[a:b]])[:k + 1] for a, b in zip(cuts[:-1], cuts[1:])]
-        packed = pickle.dumps((VantagePointTree(_unit(distinct)), distinct, holders))
+        cuts = np.searchsorted(same.ravel()[by], np.arange(len(first) + 1))
+        # Repeated rows of one id are one vector.
+        holders = [part[np.unique(ids[part], return_index=True)[1]][:k + 1] for part in map(by.__getitem__, map(slice, cuts[:-1], cuts[1:]))]
+        held = np.concatenate(holders)
+        ends = np.cumsum([len(part) for part in holders])
+        packed = pickle.dumps((VantagePointTree(units[first]), vectors[held], ids[held], np.append(0, ends)))
         return pa.table({"shard": table.column("shard")[:1], "width": table.column("width")[:1],
                          "tree": pa.array([packed], pa.binary())})
 
@@ -116,18 +122,18 @@ def _search(k: int, factor: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for packed_tree, packed_queries in zip(batch.column("tree"), batch.column("queries")):
-                tree, vectors, holders = pickle.loads(packed_tree.as_py())
+                tree, vectors, near, cuts = pickle.loads(packed_tree.as_py())
                 ids, queries = pickle.loads(packed_queries.as_py())
                 found, _ = tree.search(_unit(queries), k + 1, factor)
                 query, rank = np.nonzero(found >= 0)
                 point = found[query, rank]
-                x, y = queries[query], vectors[point]
+                counts = cuts[point + 1] - cuts[point]
+                query, held = np.repeat(query, counts), np.repeat(cuts[point], counts) + positions(counts)
+                other = near[held] != ids[query]
+                query, held = query[other], held[other]
+                x, y = queries[query], vectors[held]
                 score = np.einsum("ij,ij->i", x, y) / np.sqrt(np.einsum("ij,ij->i", x, x) * np.einsum("ij,ij->i", y, y))
-                counts = [len(holders[p]) for p in point]
-                query, score = np.repeat(query, counts), np.repeat(score, counts)
-                near = np.concatenate([holders[p] for p in point]) if len(point) else np.zeros(0, np.int64)
-                other = near != ids[query]
-                yield pa.RecordBatch.from_pydict({"query_id": ids[query][other], "vec_id": near[other], "score": score[other]})
+                yield pa.RecordBatch.from_pydict({"query_id": ids[query], "vec_id": near[held], "score": score})
 
     return run
 
@@ -155,7 +161,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS,
              .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))))
     found = (trees.join(asked, ["shard", "width"]).select("tree", "queries")
              .mapInArrow(_search(k, factor), "query_id long, vec_id long, score double"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", DIGITS)), "vec_id")
     return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -183,6 +184,43 @@ def test_exact_neighbours_at_factor_one(spark):
         assert [r["vec_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["query_id"] == q] == order
 
 
+def test_neighbours_of_one_direction_go_by_id(spark):
+    """Invented vectors that differ in length only, under ids in any order and with repeated rows."""
+    rng = np.random.default_rng(4)
+    x, lengths = rng.normal(size=8), rng.permutation(20) * 0.37 + 0.1
+    rows = [(100 + i, [float(v) for v in x * n]) for i, n in enumerate(lengths)] * 2
+    rows += [(i, [float(v) for v in rng.normal(size=8)]) for i in range(1, 60)] + [(0, [float(v) for v in x + 0.01])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
+    for shard_vectors in (20, 1000):
+        got = nearest_neighbours(frame, F.col("vec_id").isin(0, 103), factor=1.0, shard_vectors=shard_vectors).collect()
+        near = {q: [r["vec_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["query_id"] == q] for q in (0, 103)}
+        assert near == {0: [100, 101, 102, 103, 104], 103: [100, 101, 102, 104, 105]}
+
+
+def test_recall_at_the_default_factor(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3000, 64))
+    frame = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {(r["query_id"], r["vec_id"]) for r in nearest_neighbours(frame, F.col("vec_id") % 50 == 0).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = {(q, int(i)) for q in range(0, 3000, 50) for i in np.argsort(-(unit @ unit[q]))[1:6]}
+    assert len(got) == len(want) and len(got & want) >= 0.9 * len(want)
+
+
+def test_no_markup_reaches_the_text():
+    page = ("<p title=\"5\" tall\">First part.</p><p title='a > b'>x < 3 and <3 > 2<!-- <p>no --><SCRIPT>1 > 0</script >"
+            "<p a=\"b>Open</p><svg><path></svg>after<b")
+    assert [b.text for b in read_blocks(page)] == ["First part.", "x < 3 and <3 > 2", "Open", "after"]
+    assert read_blocks("<p>a</p><style>p > b") == read_blocks("<p>a</p><!-- b > c") == read_blocks("<p>a</p>")
+
+
+@pytest.mark.parametrize("piece", ["<b ", "<b", "<a =\">\" ", "<!--", "<a ='", "<div>", "</p>", "<script></script ", "<div>x"])
+def test_broken_pages_take_linear_time(piece):
+    begin = time.process_time()
+    read_blocks("<p>x</p>" + piece * (500_000 // len(piece)) + ">")
+    assert time.process_time() - begin < 5
+
+
 def test_article_without_its_surroundings():
     page = ("<title>T</title><nav><ul><li><a href=x>Home</a></ul></nav><article><h1>Head</h1><p>First &amp; best <b>part"
             "<br>of it.<p>Second one.</article><div class='comments'><p>Nice.</p></div><footer>Copyright</footer>")
