@@ -11,13 +11,14 @@ from eventlens.llm.decontamination import contaminated
 from eventlens.llm.html_text import extract_text
 from eventlens.llm.line_repeats import drop_shared_lines
 from eventlens.llm.languages import fit_languages, identify_languages
-from eventlens.llm.mixing import mix_sources
+from eventlens.llm.mixing import in_training_order, mix_sources, word_count
 from eventlens.llm.near_duplicates import near_duplicates
 from eventlens.llm.credentials import SECRETS, find_secrets, spans_text
 from eventlens.llm.neighbours import nearest_neighbours
 from eventlens.llm.repeats import remove_repeats
 from eventlens.llm.scoring import score_texts
 from eventlens.llm.sharding import byte_shards, text_size
+from eventlens.llm.stored import stored
 from eventlens.llm.token_alignment import align_tokenizers
 
 SHARDS = 16
@@ -48,9 +49,10 @@ def near_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def curriculum_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """What a mix of the sources takes of every document, and when in training it is read."""
-    mixed = mix_sources(_table(spark, base_dir, "documents").select("doc_id", "text", "source"))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "position")
+    """What a mix of the sources takes of every document, in the order in which training first reads them."""
+    counted = stored(_table(spark, base_dir, "documents").select(
+        "doc_id", "source", word_count(F.col("text")).alias("words")), "word_counts")
+    return in_training_order(mix_sources(counted, F.col("words"))).select("doc_id", "size", "source_size", "target", "taken", "source", "position")
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -66,17 +66,17 @@ def _position(offset: Column) -> Column:
     return F.least(F.when(a + root > 0, 2 * area / (a + root)).otherwise(0.0), F.lit(1.0))
 
 
-def mix_sources(docs: DataFrame, **settings) -> DataFrame:
+def mix_sources(docs: DataFrame, size: Column | None = None, **settings) -> DataFrame:
     """``docs`` (doc_id, text, source) with what the mix takes of each row.
 
     Adds ``size`` (words), the source's ``source_size`` and ``target``, ``taken`` (words taken,
     repeats counted), ``offset`` (words of the source before the row) and ``position`` (training
     time of its first reading). A source's ``taken`` sums up to its target, rounded: the last
     reading may end within a row. Rows without words take no part (taken 0); a null source is a
-    source of its own. The order of rows comes from hashes of their values, so runs agree; equal
+    source of its own. ``size`` names the words of a row where they are already counted. The order of rows comes from hashes of their values, so runs agree; equal
     rows are interchangeable.
     """
-    sized = docs.withColumn("size", word_count(F.col("text")))
+    sized = docs.withColumn("size", word_count(F.col("text")) if size is None else size)
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"),
                                           F.count("*").alias("source_rows"))
     # A source's rows are cut into blocks by hash, so that its order needs no single task.
@@ -105,6 +105,11 @@ def mix_sources(docs: DataFrame, **settings) -> DataFrame:
                     "opening", "closing"))
 
 
+def in_training_order(mixed: DataFrame) -> DataFrame:
+    """Rows with a ``position``, sorted by it across all partitions."""
+    return mixed.repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id")
+
+
 def curriculum(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself: the rows of ``docs`` once for each reading, sorted by training time.
 
@@ -113,8 +118,7 @@ def curriculum(docs: DataFrame, **settings) -> DataFrame:
     """
     mixed = mix_sources(docs, **settings)
     readings = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + 0.5)).otherwise(0)
-    return (mixed.withColumn("readings", readings.cast("int")).where("readings > 0")
+    read = (mixed.withColumn("readings", readings.cast("int")).where("readings > 0")
             .withColumn("reading", F.explode(F.sequence(F.lit(0), F.col("readings") - 1)))
-            .withColumn("position", _position(F.col("offset") + F.col("reading") * F.col("source_size")))
-            .repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id")
-            .select(*docs.columns))
+            .withColumn("position", _position(F.col("offset") + F.col("reading") * F.col("source_size"))))
+    return in_training_order(read).select(*docs.columns)

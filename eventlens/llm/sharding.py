@@ -58,7 +58,9 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     tells every text its shard where it lies.
     """
     try:
-        keyed = docs.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("row_order"))
+        # Numbers in file names are padded, but only up to five digits.
+        part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).try_cast("long")
+        keyed = docs.select("*", F.struct(part.alias("part"), "_metadata.file_path", "_metadata.row_index").alias("row_order"))
     except AnalysisException:  # not read from files
         keyed = docs.withColumn("row_order", F.struct("doc_id", F.xxhash64("text")))
     narrow = keyed.select("row_order", text_size(F.col("text")).alias("size"))

@@ -17,7 +17,7 @@ from eventlens.llm.decontamination import contaminated, tile
 from eventlens.llm.html_blocks import read_blocks
 from eventlens.llm.html_text import article_texts, train_labeller
 from eventlens.llm.languages import DIMENSIONS, fit_languages, identify_languages, trigram_counts
-from eventlens.llm.mixing import mix_sources
+from eventlens.llm.mixing import in_training_order, mix_sources, word_count
 from eventlens.llm.near_duplicates import near_duplicates
 from eventlens.llm.neighbours import nearest_neighbours
 from eventlens.llm.repeats import remove_repeats
@@ -97,6 +97,14 @@ def test_mix_meets_its_targets(docs):
     assert all(0 <= r["taken"] <= 2 * r["size"] and 0 <= r["position"] <= 1 for r in rows)
 
 
+def test_the_mix_is_in_order_of_training(docs):
+    rows = in_training_order(mix_sources(docs.drop("size"))).collect()
+    assert [r["position"] for r in rows] == sorted(r["position"] for r in rows) and len(rows) == len(_invented_rows())
+    counted = docs.select("doc_id", "source", word_count(F.col("text")).alias("words"))
+    again = mix_sources(counted, F.col("words")).select("doc_id", "taken", "position").collect()
+    assert sorted(map(repr, map(tuple, again))) == sorted(repr((r["doc_id"], r["taken"], r["position"])) for r in rows)
+
+
 def test_languages_of_unseen_texts(spark):
     rng, kinds = random.Random(1), {"xa": ["ba", "lo", "mi", "ta"], "xb": ["sch", "ung", "er", "ik"]}
     text = lambda lang: " ".join("".join(rng.choices(kinds[lang], k=3)) for _ in range(30))

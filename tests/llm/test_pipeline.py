@@ -52,9 +52,24 @@ def test_one_document_of_each_group_stays_whatever_the_ids(spark, scratch):
     assert sorted(((r["doc_id"], r["text"]) for r in kept), key=repr) == sorted(want, key=repr)
 
 
+def test_stages_pass_any_columns_through(spark, scratch):
+    rng = random.Random(9)
+    names = ["size", "score", "rejected", "position", "target", "source_size", "shard", "row_key", "text_key", "a.b"]
+    rows = [(i, _prose(rng, 90), "xa", "s0", 7, *[f"{name} {i}" for name in names]) for i in range(12)]
+    schema = SCHEMAS["documents"] + "".join(f", `{name}` string" for name in names)
+    spark.createDataFrame([(1, "an item")], SCHEMAS["benchmark"]).write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame(rows, schema)
+    for name, stage in corpus_pipeline.STAGES:
+        docs.write.parquet(f"{scratch}/{name}")
+        docs = stage(spark, spark.read.parquet(f"{scratch}/{name}"), scratch)
+        assert docs.columns[:15] == ["doc_id", "text", "lang", "source", "n_chars", *names]
+        assert {tuple(row)[:15] for row in docs.collect()} == set(rows)
+    assert docs.columns[15:] == ["new_shard"]
+
+
 @pytest.mark.parametrize("job", [
     jobs.similar_embeddings, jobs.repeated_passages, jobs.language_model_scores, jobs.page_texts, jobs.benchmark_leaks,
-    jobs.balanced_shards, jobs.near_duplicate_components, jobs.curriculum_mix, jobs.document_languages, jobs.secret_spans,
+    jobs.documents_without_shared_lines, jobs.balanced_shards, jobs.near_duplicate_components, jobs.curriculum_mix, jobs.document_languages, jobs.secret_spans,
     corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_tables_without_rows_give_none(spark, scratch, job):
     for name, schema in SCHEMAS.items():
