@@ -1,38 +1,33 @@
 """Scoring texts with a language model that mixes the bits of hashed contexts.
 
-A text is a sequence of words and one end. Each word is coded in binary decisions: the frequent
-words by a Huffman tree, all others by one leaf of it and then their share of the rare words. Every
-decision is predicted from counts under three hashed contexts (none, the last word, the last two),
-learnt from the whole training corpus. A logistic mixer adds the predictions up, with weights that a
-gate picks by how much the longest context has seen, and refines its weights as it reads a text. The
-score is the log10 probability of the text; it also gives the bits per byte.
+A text is a sequence of words and one end. The probability of a word is that of its code, which the
+contexts predict bit by bit (see :mod:`eventlens.llm.bit_mixing`), times the word's share of all words of
+that code. The model is as large as the corpus: nothing is trained in one place. Every word travels to the
+bucket of the word before it, where all that ever followed that word meets; there its contexts are counted
+and its bits are scored. Only sums per text come back.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.packs import FLUSH_VALUES, bucket_count, buckets_of, joined, narrow, pack
+from eventlens.llm.bit_mixing import CodeTree, code_of, code_scores
+from eventlens.llm.packs import FLUSH_VALUES, bucket_count, buckets_of, joined, narrow, pack, widen
 from eventlens.llm.stored import stored
-from eventlens.llm.words import find_words, mix, positions, slices
+from eventlens.llm.words import find_words, mix, slices
 
-END = np.uint64(0x5E4D)     # stands for the hash of the end of a text
-FREQUENT = 4096             # words with a code of their own
-SLOTS = 1 << 19             # counts of each hashed context
-CONTEXTS = 3
-PIECES = 64                 # that the counts are summed in
-GATES = 4
-WEIGHTS = (0.3, 0.45, 0.35)  # of the contexts at the start of a text
-RATE = 0.5
-FIRST_STEP = 32             # words read before the weights are first refined; each step is twice as long
+END = np.uint64(0x5E4D << 48 | 0x5E4D)  # stands for the hash of the end of a text
+MOST_DEPTH = 16         # bits of a code
+HELD_TOKENS = 1_000_000  # in a task's memory before it writes them out
+GROUP = 500_000         # occurrences of one word whose followers meet in one bucket
+SHARE = 200_000         # a word is split over buckets only above this part of all tokens, so few can be
+WORD_BYTES, BEFORE_BYTES, CODE_BYTES = 6, 3, 2
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -80,209 +75,138 @@ def word_counts(texts: DataFrame, buckets: int) -> DataFrame:
             .applyInArrow(add, "bucket long, words binary, times binary, tokens long, distinct long"))
 
 
-def _most_frequent(counts: DataFrame, number: int) -> tuple[np.ndarray, np.ndarray]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words, times in zip(batch.column("words"), batch.column("times")):
-                words, times = np.frombuffer(words.as_py(), np.int64), np.frombuffer(times.as_py(), np.int64)
-                top = np.argsort(-times, kind="stable")[:number]
-                yield pa.RecordBatch.from_pydict({"word": words[top], "times": times[top]})
+@dataclass
+class Corpus:
+    """What every task knows of the training texts. Its size is bounded by MOST_DEPTH and SHARE."""
 
-    rows = counts.mapInArrow(run, "word long, times long").orderBy(F.desc("times"), "word").limit(number).toArrow()
-    return rows.column("word").to_numpy().view(np.uint64), rows.column("times").to_numpy()
+    tree: CodeTree
+    frequent: np.ndarray    # words too frequent for one bucket, sorted by their lower bytes
+    times: np.ndarray
 
+    def times_of(self, words: np.ndarray) -> np.ndarray:
+        """Occurrences of frequent words, 0 for others; the lower bytes of the hashes are enough."""
+        if not len(self.frequent):
+            return np.zeros(len(words), np.int64)
+        words = words & np.uint64((1 << 8 * WORD_BYTES) - 1)
+        at = np.minimum(np.searchsorted(self.frequent, words), len(self.frequent) - 1)
+        return np.where(self.frequent[at] == words, self.times[at], 0)
 
-@dataclass
-class Codes:
-    """The binary code of each frequent word and of the leaf for all others, which comes last."""
 
-    words: np.ndarray
-    times: np.ndarray
-    lookup: np.ndarray      # number of a frequent word by the upper bits of its hash
-    starts: np.ndarray      # of each code in nodes and bits
-    lengths: np.ndarray
-    nodes: np.ndarray
-    bits: np.ndarray
-
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        found = self.lookup[hashes >> np.uint64(44)]
-        return np.where(self.words[np.minimum(found, len(self.words) - 1)] == hashes, found, len(self.words)) if len(
-            self.words) else np.zeros(len(hashes), np.int64)
-
-
-def huffman_codes(words: np.ndarray, times: np.ndarray, rare: int) -> Codes:
-    """Codes by frequency; of words that share a lookup slot only the most frequent gets one."""
-    slots = (words >> np.uint64(44)).astype(np.int64)
-    first = np.sort(np.unique(slots, return_index=True)[1])
-    rare += int(times.sum() - times[first].sum())
-    words, times = words[first], times[first]
-    lookup = np.full(1 << 20, len(words), np.int64)
-    lookup[slots[first]] = np.arange(len(words))
-    heap = [(int(n), i, i) for i, n in enumerate([*times, rare + 1])]
-    heapq.heapify(heap)
-    parent: dict[int, tuple[int, int]] = {}
-    inner = len(heap)
-    while len(heap) > 1:
-        low, high = heapq.heappop(heap), heapq.heappop(heap)
-        parent[low[2]], parent[high[2]] = (inner, 0), (inner, 1)
-        heapq.heappush(heap, (low[0] + high[0], inner, inner))
-        inner += 1
-    codes = []
-    for leaf in range(len(words) + 1):
-        code = []
-        while leaf in parent:
-            leaf, bit = parent[leaf]
-            code.append((leaf, bit))
-        codes.append(code[::-1])
-    lengths = np.array([len(c) for c in codes])
-    flat = np.array([step for c in codes for step in c], np.int64).reshape(-1, 2)
-    return Codes(words, times, lookup, np.cumsum(lengths) - lengths, lengths, flat[:, 0], flat[:, 1].astype(np.uint8))
-
-
-def _decisions(hashes: np.ndarray, counts: np.ndarray, codes: Codes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All decisions of some texts: their token, their bit, their slot under each context; and the
-    number of each token."""
-    number = codes.numbers(hashes)
-    lengths = codes.lengths[number]
-    token = np.repeat(np.arange(len(hashes)), lengths)
-    step = np.repeat(codes.starts[number], lengths) + positions(lengths)
-    starts = np.cumsum(counts) - counts
-    last = np.roll(hashes, 1)
-    last[starts] = 0
-    before = np.roll(last, 1)
-    before[starts] = 0
-    node = codes.nodes[step].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    slot = np.empty((CONTEXTS, len(token)), np.int32)
-    for i, context in enumerate((None, mix(last + np.uint64(1)), mix(last * np.uint64(3) + mix(before + np.uint64(2))))):
-        hashed = node if context is None else (node ^ context[token]) * np.uint64(0xD6E8FEB86659FD93)
-        slot[i] = hashed >> np.uint64(45)
-    return token, codes.bits[step], slot, number
-
-
-def context_counts(texts: DataFrame, codes: Codes) -> np.ndarray:
-    """How often each slot of each context saw a 0 and a 1, over all of ``texts``.
-
-    The size of the result is fixed. Tasks send their counts in pieces, which are summed in two
-    steps, so that no task takes in more than a part of the others' counts.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast(codes)
+def _corpus(counts: DataFrame, tokens: int, distinct: int) -> Corpus:
+    depth = min(MOST_DEPTH, max(1, distinct.bit_length() - 2))
+    least = max(GROUP, tokens // SHARE)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CONTEXTS * SLOTS * 2, np.int64)
+    def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
-            for part in slices(batch):
-                _, bits, slot, _ = _decisions(*_tokens(part.column("text")), shared.value)
-                for i in range(CONTEXTS):
-                    total[i * SLOTS * 2:(i + 1) * SLOTS * 2] += np.bincount(slot[i] * 2 + bits, minlength=SLOTS * 2)
-        if total.any():
-            yield pa.RecordBatch.from_pydict({"piece": np.arange(PIECES), "counts": pa.array(
-                [p.astype(np.uint32).tobytes() for p in np.split(total, PIECES)], pa.binary())})
+            for words, times in zip(batch.column("words"), batch.column("times")):
+                yield np.frombuffer(words.as_py(), np.uint64), np.frombuffer(times.as_py(), np.int64)
 
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c.as_py(), np.uint32 if table.schema.names[-1] == "counts" else np.int64).astype(np.int64)
-                    for c in table.column(table.num_columns - 1))
-        return pa.table({"piece": table.column("piece")[:1], "sums": pa.array([total.tobytes()], pa.binary())})
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, times in arrays(batches):
+            codes, at = np.unique(code_of(words, depth), return_inverse=True)
+            yield pa.RecordBatch.from_pydict({"code": codes, "mass": np.bincount(at, times + 1).astype(np.int64)})
 
-    parts = (texts.select("text").mapInArrow(run, "piece long, counts binary")
-             .withColumn("some", F.spark_partition_id() % F.ceil(F.sqrt(F.lit(texts.rdd.getNumPartitions()))))
-             .select("piece", "some", "counts"))
-    sums = parts.groupBy("piece", "some").applyInArrow(add, "piece long, sums binary").groupBy("piece").applyInArrow(
-        add, "piece long, sums binary")
-    out = np.zeros((PIECES, CONTEXTS * SLOTS * 2 // PIECES), np.int64)
-    for row in sums.toLocalIterator():
-        out[row["piece"]] = np.frombuffer(row["sums"], np.int64)
-    return out.reshape(CONTEXTS, SLOTS, 2)
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, times in arrays(batches):
+            some = times > least
+            yield pa.RecordBatch.from_pydict({"word": words[some].view(np.int64), "times": times[some]})
 
+    weighed = counts.mapInArrow(weigh, "code long, mass long").groupBy("code").agg(F.sum("mass").alias("mass")).toArrow()
+    masses = np.ones(1 << depth, np.int64)  # each code may also stand for one unknown word
+    masses[weighed.column("code").to_numpy()] += weighed.column("mass").to_numpy()
+    picked = counts.mapInArrow(pick, "word long, times long").toArrow()
+    words = picked.column("word").to_numpy().view(np.uint64) & np.uint64((1 << 8 * WORD_BYTES) - 1)
+    order = np.argsort(words)
+    return Corpus(CodeTree(depth, masses), words[order], picked.column("times").to_numpy()[order])
 
-@dataclass
-class MixingModel:
-    codes: Codes
-    stretched: np.ndarray   # log-odds of a 1 in each slot of each context
-    seen: np.ndarray        # gate by how often the longest context's slot was seen
-
-    def score(self, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log10 probability of each text, but for the rare words' own share; each token's number."""
-        token, bits, slot, number = _decisions(hashes, counts, self.codes)
-        text = np.repeat(np.arange(len(counts)), counts)
-        step = np.log2(positions(counts) / FIRST_STEP + 1).astype(np.int8)[token]
-        place = text[token] * GATES + self.seen[slot[-1]]
-        weights = np.tile(np.array(WEIGHTS, np.float32)[:, None], len(counts) * GATES)
-        total = np.zeros(len(counts))
-        for n in range(int(step.max(initial=-1)) + 1):
-            some = np.flatnonzero(step == n)
-            at, inputs = place[some], [self.stretched[i][slot[i][some]] for i in range(CONTEXTS)]
-            logit = sum(w[at] * x for w, x in zip(weights, inputs))
-            surprise = np.logaddexp(0, np.where(bits[some] == 1, -logit, logit))
-            total -= np.bincount(at // GATES, surprise, len(counts))
-            error = bits[some] - 1 / (1 + np.exp(-logit))
-            share = RATE / (np.bincount(at, minlength=len(counts) * GATES) + 100)
-            for w, x in zip(weights, inputs):
-                w += share * np.bincount(at, error * x, len(counts) * GATES)
-        return total / np.log(10), number
-
-
-def mixing_model(codes: Codes, counts: np.ndarray) -> MixingModel:
-    seen = counts[-1].sum(axis=1)
-    return MixingModel(codes, np.log((counts[..., 1] + 0.3) / (counts[..., 0] + 0.3)).astype(np.float32),
-                       np.digitize(seen, (1, 8, 64)).astype(np.int8))
-
-
-def _first(values: np.ndarray) -> np.ndarray:
-    """Where each value occurs for the first time."""
-    out = np.zeros(len(values), bool)
-    out[np.unique(values, return_index=True)[1]] = True
-    return out
-
-
-def _rare_words(docs: DataFrame, counts: DataFrame, codes, buckets: int) -> DataFrame:
-    """For each row with words outside the codes: at_row, how many were counted, and the sum of
-    log10(count + 1)."""
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush(held: list) -> pa.RecordBatch:
-            hashes, number = (np.concatenate([h[i] for h in held]) for i in (0, 1))
-            rows = np.concatenate([h[2] for h in held])
-            owner = np.repeat(np.arange(len(rows)), number)
-            once = _first(rows)[owner]  # copies of a text ask once
-            return pack(buckets_of(hashes[once], buckets), owner[once], {"words": hashes[once]},
-                        {"rows": rows}).select(["bucket", "counts", "rows", "words"])
 
+def _followers(corpus, buckets: int):
+    """Sends every word to the bucket of the word before it; a text starts after an end.
+
+    What follows a very frequent word is split by text into classes of about GROUP words, each a context
+    of its own. Copies of a text go once.
+    """
+    def flush(held: list) -> pa.RecordBatch:
+        words, number, rows, learnt = (np.concatenate([h[i] for h in held]) for i in range(4))
+        held.clear()
+        keys, first, same = np.unique(rows, return_index=True, return_inverse=True)
+        times = np.bincount(same, learnt, len(keys)).astype(np.int32)
+        once = np.zeros(len(rows), bool)
+        once[first] = True
+        words, number, same = words[np.repeat(once, number)], number[once], same[once]
+        starts, owner = np.cumsum(number) - number, np.repeat(same, number)
+        last = np.roll(words, 1)
+        last[starts] = END
+        before = np.roll(last, 1)
+        before[starts] = END
+        classes = (corpus.value.times_of(last) // GROUP + 1).astype(np.uint64)
+        own = mix(keys.view(np.uint64))[owner] % classes
+        # A word of one class stays where its count is.
+        bucket = buckets_of(np.where(classes > 1, mix(last + own), last), buckets)
+        return pack(bucket, owner, {
+            "last": narrow(last, WORD_BYTES), "before": narrow(mix(before), BEFORE_BYTES),
+            "codes": narrow(code_of(words, corpus.value.tree.depth), CODE_BYTES)}, {"rows": keys, "learnt": times},
+        ).select(["bucket", "counts", "rows", "learnt", "last", "before", "codes"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, values = [], 0
         for batch in batches:
             for part in slices(batch):
-                hashes, number = _tokens(part.column("text"))
-                rare = codes.value.numbers(hashes) == len(codes.value.words)
-                text = np.repeat(np.arange(len(part)), number)[rare]
-                held.append((hashes[rare], np.bincount(text, minlength=len(part)), part.column("row_key").to_numpy()))
+                held.append((*_tokens(part.column("text")), part.column("row_key").to_numpy(),
+                             part.column("learn").to_numpy(zero_copy_only=False)))
                 values += len(held[-1][0])
-                if values >= FLUSH_VALUES:
+                if values >= HELD_TOKENS:
                     yield flush(held)
-                    held, values = [], 0
-        if values:
+                    values = 0
+        if held:
             yield flush(held)
 
-    def answer(asked: pa.Table, counted: pa.Table) -> pa.Table:
-        number = np.frombuffer(joined(asked, "counts"), np.uint32)
-        hashes, rows = np.frombuffer(joined(asked, "words"), np.uint64), np.frombuffer(joined(asked, "rows"), np.int64)
-        words = np.append(np.frombuffer(joined(counted, "words"), np.uint64), np.uint64(0))
-        times = np.append(np.frombuffer(joined(counted, "times"), np.int64), 0)
-        order = np.argsort(words, kind="stable")
-        at = order[np.minimum(np.searchsorted(words[order], hashes), len(words) - 1)]
-        times = np.where(words[at] == hashes, times[at], 0)
-        owner, once = np.repeat(np.arange(len(rows)), number), np.flatnonzero(_first(rows))
-        packed = pack(buckets_of(mix(rows[once].view(np.uint64)), buckets), once, {}, {
-            "rows": rows, "known": np.bincount(owner, times > 0, len(rows)).astype(np.int32),
-            "logs": np.bincount(owner, np.log10(times + 1), len(rows))})
-        return pa.Table.from_batches([packed]).select(["bucket", "rows", "known", "logs"])
-
-    def gather(table: pa.Table) -> pa.Table:
-        rows, at = np.unique(np.frombuffer(joined(table, "rows"), np.int64), return_inverse=True)
-        return pa.table({"at_row": rows, "rare_known": np.bincount(at, np.frombuffer(joined(table, "known"), np.int32)).astype(np.int64),
-                         "rare_logs": np.bincount(at, np.frombuffer(joined(table, "logs"), np.float64))})
-
-    asked = docs.select("row_key", "text").mapInArrow(ask, "bucket long, counts binary, rows binary, words binary")
-    return (asked.groupBy("bucket").cogroup(counts.select("bucket", "words", "times").groupBy("bucket"))
-            .applyInArrow(answer, "bucket long, rows binary, known binary, logs binary")
-            .groupBy("bucket").applyInArrow(gather, "at_row long, rare_known long, rare_logs double"))
+    return run
+
+
+def _score_bucket(corpus, buckets: int):
+    """Sums per text over the words of one bucket: how many there are, how many of the words before them were
+    counted, the sum of log10(count + 1) of these, and the score of the words' codes.
+
+    Over all buckets, the words before are the text's tokens: its end stands before its first word.
+    """
+    def run(sent: pa.Table, counted: pa.Table) -> pa.Table:
+        number = np.frombuffer(joined(sent, "counts"), np.uint32)
+        rows, first, same = np.unique(np.frombuffer(joined(sent, "rows"), np.int64), return_index=True, return_inverse=True)
+        learnt = np.bincount(same, np.frombuffer(joined(sent, "learnt"), np.int32), len(rows))
+        once = np.zeros(len(number), bool)
+        once[first] = True  # copies of a text may come from several tasks
+        kept, owner = np.repeat(once, number), np.repeat(same, number)
+        last, before, codes = (widen(joined(sent, name), width)[kept] for name, width in (
+            ("last", WORD_BYTES), ("before", BEFORE_BYTES), ("codes", CODE_BYTES)))
+        order = np.lexsort((owner[kept], last))
+        last, before, codes, owner = last[order], before[order], codes[order].astype(np.int64), owner[kept][order]
+
+        words = np.frombuffer(joined(counted, "words"), np.uint64) & np.uint64((1 << 8 * WORD_BYTES) - 1)
+        order = np.argsort(words)
+        words = np.append(words[order], np.uint64(1 << 63))
+        times = np.append(np.frombuffer(joined(counted, "times"), np.int64)[order], 0)
+        at = np.searchsorted(words, last)
+        split = corpus.value.times_of(last)
+        times = np.where(split > 0, split, np.where(words[at] == last, times[at], 0))
+
+        tree = corpus.value.tree
+        scores = code_scores(tree, codes, last, before, learnt[owner]) - tree.shares[codes]
+        add = lambda values, kind: np.bincount(owner, values, len(rows)).astype(kind)
+        packed = pack(buckets_of(mix(rows.view(np.uint64)), buckets), np.arange(len(rows)), {}, {
+            "rows": rows, "tokens": add(None, np.int32), "known": add(times > 0, np.int32),
+            "logs": add(np.log10(times + 1), np.float64), "scores": add(scores, np.float32)})
+        return pa.Table.from_batches([packed]).select(["bucket", "rows", "tokens", "known", "logs", "scores"])
+
+    return run
+
+
+def _gather(table: pa.Table) -> pa.Table:
+    rows, at = np.unique(np.frombuffer(joined(table, "rows"), np.int64), return_inverse=True)
+    add = lambda name, kind: np.bincount(at, np.frombuffer(joined(table, name), kind), len(rows))
+    return pa.table({"at_row": rows, "n_tokens": add("tokens", np.int32).astype(np.int64),
+                     "n_known": add("known", np.int32).astype(np.int64), "logs": add("logs", np.float64),
+                     "scores": add("scores", np.float32)})
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -290,41 +214,27 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
 
     Returns doc_id, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (log10 probability by word counts with one added), ``score`` (by the mixing model)
-    and ``bits_per_byte``. A null text is an empty one: just its end. Without training rows the scores
-    come from the smoothing alone.
+    and ``bits_per_byte``. The contexts of a training text are those of the other texts and of its own
+    copies, so a text that occurs twice stands out. A null text is an empty one: just its end; repeated rows
+    get equal scores. Without training rows the scores come from the smoothing alone.
     """
     buckets = bucket_count(docs)
-    training = docs.where(learn)
-    counts = stored(word_counts(training, buckets), "word_counts")
+    counts = stored(word_counts(docs.where(learn), buckets), "word_counts")
     tokens, distinct = (n or 0 for n in counts.agg(F.sum("tokens"), F.sum("distinct")).first())
-    words, times = _most_frequent(counts, FREQUENT)
-    codes = huffman_codes(words, times, tokens - int(times.sum()))
-    model = docs.sparkSession.sparkContext.broadcast(mixing_model(codes, context_counts(training, codes)))
-    shared = docs.sparkSession.sparkContext.broadcast(codes)
-    all_mass = float(np.log10(tokens + distinct + 1))
-    rare_mass = float(np.log10(tokens - int(codes.times.sum()) + distinct - len(codes.words) + 1))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = np.append(np.log10(model.value.codes.times + 1), 0)
-        for batch in batches:
-            for part in slices(batch):
-                hashes, number = _tokens(part.column("text"))
-                score, found = model.value.score(hashes, number)
-                text = np.repeat(np.arange(len(part)), number)
-                coded = np.bincount(text, found < len(logs) - 1, len(part)).astype(np.int64)
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": part.column("doc_id"), "row_key": part.column("row_key"), "n_tokens": number, "coded": coded,
-                    "logs": np.bincount(text, logs[found], len(part)), "bits": score,
-                    "bytes": pc.fill_null(pc.binary_length(part.column("text")), 0).cast(pa.int64())})
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("row_key"))
-    scored = keyed.mapInArrow(run, f"doc_id {kind}, row_key long, n_tokens long, coded long, logs double, bits double, bytes long")
-    rare = _rare_words(keyed, counts, shared, buckets)
-    logs, score = F.coalesce("rare_logs", F.lit(0.0)), F.col("score")
-    return (scored.join(rare, F.col("row_key") == F.col("at_row"), "left")
-            .withColumn("score", F.col("bits") + logs - (F.col("n_tokens") - F.col("coded")) * rare_mass)
-            .select("doc_id", "n_tokens", (F.col("coded") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-                    F.lit(tokens).cast("long").alias("train_tokens"),
-                    (F.col("logs") + logs - F.col("n_tokens") * all_mass).alias("base_score"), "score",
+    corpus = docs.sparkSession.sparkContext.broadcast(_corpus(counts, tokens, distinct))
+    keyed = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn")).withColumn(
+        "row_key", F.xxhash64(F.coalesce("text", F.lit("")), "learn"))
+    sent = keyed.select("text", "learn", "row_key").mapInArrow(
+        _followers(corpus, buckets),
+        "bucket long, counts binary, rows binary, learnt binary, last binary, before binary, codes binary")
+    scored = (sent.groupBy("bucket").cogroup(counts.select("bucket", "words", "times").groupBy("bucket"))
+              .applyInArrow(_score_bucket(corpus, buckets),
+                            "bucket long, rows binary, tokens binary, known binary, logs binary, scores binary")
+              .groupBy("bucket").applyInArrow(_gather, "at_row long, n_tokens long, n_known long, logs double, scores double"))
+    score = F.col("logs") + F.col("scores")
+    return (keyed.select("doc_id", "row_key", F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"))
+            .join(scored, F.col("row_key") == F.col("at_row"), "left")
+            .select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+                    (F.col("logs") - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"),
+                    score.alias("score"),
                     (-score * float(np.log2(10)) / F.greatest("bytes", F.lit(1))).alias("bits_per_byte")))
