@@ -8,19 +8,18 @@ gate picks by how much both contexts have seen, and refines the weights every ``
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from eventlens.llm.words import mix
-
 STEP = 256              # words between two refinements of the weights
 RATE = 0.2
 PRIOR = 0.5             # weight of a shorter context's prediction beside one observation of a longer one
 SEEN = (1, 2, 8)        # observations at which a context's gate changes
 GATES = (len(SEEN) + 1) ** 2
 OPENING = (0.1, 0.3, 0.6)  # weights before anything is learnt, from the shortest context to the longest
-CHUNK = 1 << 18         # words whose contexts are counted in one table
+CHUNK = 1 << 16         # words that are scored together, more if one word has more followers
 
 
 @dataclass
@@ -43,39 +42,50 @@ def code_of(hashes: np.ndarray, depth: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - depth)).astype(np.int64)
 
 
-def _observed(context: np.ndarray, node: np.ndarray, bit: np.ndarray, times: np.ndarray, own: np.ndarray,
-              size: int) -> tuple[np.ndarray, np.ndarray]:
-    """How often other texts had any bit, and a 1, at this node and context."""
-    slot = (mix(context ^ (node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))) & np.uint64(size - 1)).astype(np.int64)
-    table = np.bincount(slot * 2 + bit, times, 2 * size)
-    ones = table[slot * 2 + 1] - own * bit
-    return table[slot * 2] - own * (1 - bit) + ones, ones
+def _observed(context: np.ndarray, codes: np.ndarray, times: np.ndarray, own: np.ndarray,
+              depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each bit of the codes: how often other texts had a 0 and a 1 there, in the same context and after
+    the same bits."""
+    keys = context << np.uint64(depth) | codes.astype(np.uint64)
+    order = np.argsort(keys)
+    keys, times, own = keys[order], times[order].astype(np.float32), own[order]
+    differ = keys[1:] ^ keys[:-1]
+    for level in range(depth):
+        # Words of one context and node lie side by side.
+        starts = np.append(0, np.flatnonzero(differ >> np.uint64(depth - level)) + 1)
+        lengths = np.diff(np.append(starts, len(keys)))
+        bit = (keys >> np.uint64(depth - level - 1) & np.uint64(1)).astype(np.float32)
+        both = np.empty((2, len(keys)), np.float32)
+        for value, has in enumerate((1 - bit, bit)):
+            both[value, order] = np.repeat(np.add.reduceat(times * has, starts), lengths) - own * has
+        yield both[0], both[1]
 
 
 def predictions(tree: CodeTree, codes: np.ndarray, last: np.ndarray, before: np.ndarray,
                 times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Log-odds of a 1 under each context, the gate, and the bit itself, for every word and bit.
+    """Log-odds of a 1 under each context, the gate, and the bit itself, for every bit and word.
 
-    ``times`` says how often the word's text is in the training set; a training text is predicted from the
-    others and from its own copies, never from itself.
+    ``last`` is sorted and ``before`` has at most 24 bits. ``times`` says how often the word's text is in the
+    training set; a training text is predicted from the others and from its own copies, never from itself.
     """
-    size = 1 << (4 * len(codes)).bit_length()  # slots, so that few contexts share one
-    own = np.minimum(times, 1)
-    odds = np.empty((3, len(codes), tree.depth), np.float32)
-    gates = np.empty((len(codes), tree.depth), np.int8)
-    bits = np.empty((len(codes), tree.depth), np.int8)
-    contexts = mix(last + np.uint64(1)), mix(mix(last + np.uint64(2)) ^ before)
-    for level in range(tree.depth):
-        node = (codes >> (tree.depth - level)) + (1 << level)
-        bit = codes >> (tree.depth - level - 1) & 1
-        bits[:, level], odds[0, :, level] = bit, tree.odds[node]
-        chance, gate = 1 / (1 + np.exp(-odds[0, :, level].astype(np.float64))), 0
-        for i, context in enumerate(contexts):
-            seen, ones = _observed(context, node, bit, times, own, size)
-            chance = (ones + PRIOR * chance) / (seen + PRIOR)
-            odds[i + 1, :, level] = np.log(chance / (1 - chance))
-            gate = gate * (len(SEEN) + 1) + sum((seen >= n).astype(np.int8) for n in SEEN)
-        gates[:, level] = gate
+    own = np.minimum(times, 1).astype(np.float32)
+    odds = np.empty((3, tree.depth, len(codes)), np.float32)
+    gates = np.zeros((tree.depth, len(codes)), np.int8)
+    bits = np.empty((tree.depth, len(codes)), np.int8)
+    group = np.cumsum(np.append(False, last[1:] != last[:-1])).astype(np.uint64)
+    contexts = [_observed(c, codes, times, own, tree.depth) for c in (group, group << np.uint64(24) | before)]
+    for level, observed in enumerate(zip(*contexts)):
+        bits[level] = codes >> (tree.depth - level - 1) & 1
+        odds[0, level] = tree.odds[(codes >> (tree.depth - level)) + (1 << level)]
+        one = 1 / (1 + np.exp(-odds[0, level]))
+        zero = 1 - one
+        for i, (zeros, ones) in enumerate(observed):
+            seen = zeros + ones
+            zero, one = ((n + np.float32(PRIOR) * p) / (seen + np.float32(PRIOR)) for n, p in ((zeros, zero), (ones, one)))
+            odds[i + 1, level] = np.log(np.maximum(one, 1e-7) / np.maximum(zero, 1e-7))
+            gates[level] *= len(SEEN) + 1
+            for least in SEEN:
+                gates[level] += seen >= least
     return odds, gates, bits
 
 
@@ -86,17 +96,17 @@ def opening_weights() -> np.ndarray:
 def mixed(odds: np.ndarray, gates: np.ndarray, bits: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Log10 probability of each word's code; refines ``weights`` on the way."""
     chances = np.empty(bits.shape, np.float32)
-    for start in range(0, len(bits), STEP):
+    for start in range(0, bits.shape[1], STEP):
         some = slice(start, start + STEP)
-        inputs, gate, bit = odds[:, some].reshape(len(odds), -1), gates[some].ravel(), bits[some].ravel()
-        logit = np.clip(np.einsum("ij,ij->j", weights[:, gate], inputs), -15, 15)
+        inputs, gate, bit = odds[:, :, some].reshape(len(odds), -1), gates[:, some].ravel(), bits[:, some].ravel()
+        logit = np.clip(sum(w[gate] * x for w, x in zip(weights, inputs)), -15, 15)
         one = 1 / (1 + np.exp(-logit))
         error = bit - one
-        chances[some] = (1 - np.abs(error)).reshape(-1, bits.shape[1])
+        chances[:, some] = (1 - np.abs(error)).reshape(len(bits), -1)
         share = RATE / (np.bincount(gate, minlength=GATES) + 100)
         for i, values in enumerate(inputs):
             weights[i] += share * np.bincount(gate, error * values, GATES)
-    return np.log10(np.maximum(chances, 1e-7)).sum(axis=1, dtype=np.float64)
+    return np.log10(np.maximum(chances, 1e-7)).sum(axis=0, dtype=np.float64)
 
 
 def code_scores(tree: CodeTree, codes: np.ndarray, last: np.ndarray, before: np.ndarray, times: np.ndarray) -> np.ndarray:
@@ -112,7 +122,7 @@ def code_scores(tree: CodeTree, codes: np.ndarray, last: np.ndarray, before: np.
         known = predictions(tree, codes[part], last[part], before[part], times[part])
         if weights is None:  # the first words are read twice: to learn the weights from training texts, and to score
             weights, learnt = opening_weights(), times[part] > 0
-            mixed(known[0][:, learnt], known[1][learnt], known[2][learnt], weights)
+            mixed(*(values[..., learnt] for values in known), weights)
         out[part] = mixed(*known, weights)
         start = end
     return out

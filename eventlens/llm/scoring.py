@@ -27,7 +27,7 @@ MOST_DEPTH = 16         # bits of a code
 HELD_TOKENS = 1_000_000  # in a task's memory before it writes them out
 GROUP = 500_000         # occurrences of one word whose followers meet in one bucket
 SHARE = 200_000         # a word is split over buckets only above this part of all tokens, so few can be
-WORD_BYTES, BEFORE_BYTES, CODE_BYTES = 6, 3, 2
+WORD_BYTES, BEFORE_BYTES, CODE_BYTES = 6, 2, 2  # of the hashes that travel
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
