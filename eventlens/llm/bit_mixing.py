@@ -42,71 +42,67 @@ def code_of(hashes: np.ndarray, depth: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - depth)).astype(np.int64)
 
 
-def _observed(context: np.ndarray, codes: np.ndarray, times: np.ndarray, own: np.ndarray,
-              depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each bit of the codes: how often other texts had a 0 and a 1 there, in the same context and after
-    the same bits."""
+def _followers(context: np.ndarray, codes: np.ndarray, times: np.ndarray, depth: int) -> Iterator[np.ndarray]:
+    """How many training words follow in the same context with the same first 0, 1, ... ``depth`` bits."""
     keys = context << np.uint64(depth) | codes.astype(np.uint64)
     order = np.argsort(keys)
-    keys, times, own = keys[order], times[order].astype(np.float32), own[order]
+    keys, times = keys[order], times[order].astype(np.float32)
     differ = keys[1:] ^ keys[:-1]
-    for level in range(depth):
+    for level in range(depth + 1):
         # Words of one context and node lie side by side.
-        starts = np.append(0, np.flatnonzero(differ >> np.uint64(depth - level)) + 1)
-        lengths = np.diff(np.append(starts, len(keys)))
-        bit = (keys >> np.uint64(depth - level - 1) & np.uint64(1)).astype(np.float32)
-        both = np.empty((2, len(keys)), np.float32)
-        for value, has in enumerate((1 - bit, bit)):
-            both[value, order] = np.repeat(np.add.reduceat(times * has, starts), lengths) - own * has
-        yield both[0], both[1]
+        starts = np.append(0, np.flatnonzero(differ >= np.uint64(1 << (depth - level))) + 1)
+        found = np.empty(len(keys), np.float32)
+        found[order] = np.repeat(np.add.reduceat(times, starts), np.diff(np.append(starts, len(keys))))
+        yield found
 
 
 def predictions(tree: CodeTree, codes: np.ndarray, last: np.ndarray, before: np.ndarray,
-                times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Log-odds of a 1 under each context, the gate, and the bit itself, for every bit and word.
+                times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every bit and word: the log-odds that each context gives to the bit that comes, and the gate.
 
     ``last`` is sorted and ``before`` has at most 24 bits. ``times`` says how often the word's text is in the
     training set; a training text is predicted from the others and from its own copies, never from itself.
     """
-    own = np.minimum(times, 1).astype(np.float32)
+    own, prior = np.minimum(times, 1).astype(np.float32), np.float32(PRIOR)
     odds = np.empty((3, tree.depth, len(codes)), np.float32)
     gates = np.zeros((tree.depth, len(codes)), np.int8)
-    bits = np.empty((tree.depth, len(codes)), np.int8)
     group = np.cumsum(np.append(False, last[1:] != last[:-1])).astype(np.uint64)
-    contexts = [_observed(c, codes, times, own, tree.depth) for c in (group, group << np.uint64(24) | before)]
-    for level, observed in enumerate(zip(*contexts)):
-        bits[level] = codes >> (tree.depth - level - 1) & 1
-        odds[0, level] = tree.odds[(codes >> (tree.depth - level)) + (1 << level)]
-        one = 1 / (1 + np.exp(-odds[0, level]))
-        zero = 1 - one
-        for i, (zeros, ones) in enumerate(observed):
-            seen = zeros + ones
-            zero, one = ((n + np.float32(PRIOR) * p) / (seen + np.float32(PRIOR)) for n, p in ((zeros, zero), (ones, one)))
-            odds[i + 1, level] = np.log(np.maximum(one, 1e-7) / np.maximum(zero, 1e-7))
+    followers = [_followers(c, codes, times, tree.depth) for c in (group, group << np.uint64(24) | before)]
+    at_node = [next(f) for f in followers]
+    for level in range(tree.depth):
+        bit = codes >> (tree.depth - level - 1) & 1
+        odds[0, level] = tree.odds[(codes >> (tree.depth - level)) + (1 << level)] * (2 * bit - 1)
+        right = 1 / (1 + np.exp(-odds[0, level]))
+        wrong = 1 - right
+        for i, follower in enumerate(followers):
+            behind = next(follower)  # those with this bit too
+            seen = at_node[i] - own
+            right = (behind - own + prior * right) / (seen + prior)
+            wrong = (at_node[i] - behind + prior * wrong) / (seen + prior)
+            odds[i + 1, level] = np.log(np.maximum(right, 1e-7) / np.maximum(wrong, 1e-7))
             gates[level] *= len(SEEN) + 1
             for least in SEEN:
                 gates[level] += seen >= least
-    return odds, gates, bits
+            at_node[i] = behind
+    return odds, gates
 
 
 def opening_weights() -> np.ndarray:
     return np.repeat(np.array(OPENING, np.float32)[:, None], GATES, axis=1)
 
 
-def mixed(odds: np.ndarray, gates: np.ndarray, bits: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def mixed(odds: np.ndarray, gates: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Log10 probability of each word's code; refines ``weights`` on the way."""
-    chances = np.empty(bits.shape, np.float32)
-    for start in range(0, bits.shape[1], STEP):
+    chances = np.empty(gates.shape, np.float32)
+    for start in range(0, gates.shape[1], STEP):
         some = slice(start, start + STEP)
-        inputs, gate, bit = odds[:, :, some].reshape(len(odds), -1), gates[:, some].ravel(), bits[:, some].ravel()
-        logit = np.clip(sum(w[gate] * x for w, x in zip(weights, inputs)), -15, 15)
-        one = 1 / (1 + np.exp(-logit))
-        error = bit - one
-        chances[:, some] = (1 - np.abs(error)).reshape(len(bits), -1)
+        inputs, gate = odds[:, :, some].reshape(len(odds), -1), gates[:, some].ravel()
+        chance = 1 / (1 + np.exp(-np.clip(sum(w[gate] * x for w, x in zip(weights, inputs)), -15, 15)))
+        chances[:, some] = chance.reshape(len(gates), -1)
         share = RATE / (np.bincount(gate, minlength=GATES) + 100)
         for i, values in enumerate(inputs):
-            weights[i] += share * np.bincount(gate, error * values, GATES)
-    return np.log10(np.maximum(chances, 1e-7)).sum(axis=0, dtype=np.float64)
+            weights[i] += share * np.bincount(gate, (1 - chance) * values, GATES)
+    return np.log10(chances).sum(axis=0, dtype=np.float64)
 
 
 def code_scores(tree: CodeTree, codes: np.ndarray, last: np.ndarray, before: np.ndarray, times: np.ndarray) -> np.ndarray:
