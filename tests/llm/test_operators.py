@@ -250,3 +250,16 @@ def test_scores_count_every_token(docs):
         base = sum(np.log10((counts.get(w, 0) + 1) / (len(learnt) + len(counts) + 1)) for w in words)
         assert (rows[i]["n_tokens"], rows[i]["n_known"]) == (len(words), sum(w in counts for w in words))
         assert rows[i]["base_score"] == pytest.approx(base) and rows[i]["score"] < 0
+
+
+def test_model_knows_texts_that_occur_twice(spark):
+    """Invented texts of random words: copies are predicted from one another, others aren't from themselves."""
+    rng = random.Random(8)
+    texts = [" ".join(f"w{rng.randrange(500)}" for _ in range(150)) for _ in range(30)]
+    rows = [*enumerate(texts), (30, texts[0]), (31, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in score_texts(docs, F.lit(True)).collect()}
+    assert scores[0] == scores[30] > max(scores[i] for i in range(1, 30)) / 2
+    untrained = score_texts(docs, F.lit(False)).collect()
+    assert len(untrained) == 32 and all(r["score"] < 0 and r["n_known"] == 0 for r in untrained)
+    assert score_texts(docs.limit(0), F.lit(True)).count() == 0
