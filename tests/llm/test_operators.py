@@ -19,6 +19,7 @@ from eventlens.llm.html_text import article_texts, train_labeller
 from eventlens.llm.languages import DIMENSIONS, fit_languages, identify_languages, trigram_counts
 from eventlens.llm.mixing import in_training_order, mix_sources, word_count
 from eventlens.llm.near_duplicates import near_duplicates
+from eventlens.llm import neighbours
 from eventlens.llm.neighbours import nearest_neighbours
 from eventlens.llm.repeats import remove_repeats
 from eventlens.llm.scoring import score_texts
@@ -205,6 +206,19 @@ def test_neighbours_of_one_direction_go_by_id(spark):
         assert near == {0: [100, 101, 102, 103, 104], 103: [100, 101, 102, 104, 105]}
 
 
+def test_trees_are_searched_where_they_are_built(spark, monkeypatch):
+    """Shards and groups of queries form a grid: nothing is joined, and every query meets every shard once."""
+    monkeypatch.setattr(neighbours, "GROUP_QUERIES", 7)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 3)
+    x = np.random.default_rng(6).normal(size=(1200, 8))
+    frame = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(frame, F.col("vec_id") % 50 == 0, factor=1.0, shard_vectors=300)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = {(q, rank, int(i)) for q in range(0, 1200, 50) for rank, i in enumerate(np.argsort(-(unit @ unit[q]))[1:6], 1)}
+    assert {(r["query_id"], r["rank"], r["vec_id"]) for r in found.collect()} == want
+
+
 def test_recall_at_the_default_factor(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(3000, 64))
