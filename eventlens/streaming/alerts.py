@@ -6,7 +6,9 @@ replayed after a failure overwrites its own output. The alerts count every faile
 however late it arrives: a log partition can lag days behind the others, and a watermark,
 which is common to all partitions, would drop its rows. Their state holds the ``seq`` of
 each failed login and the count of each window; a job that may drop old rows bounds it with
-``lateness``. The hopping statistics drop rows more than a day behind. Each batch adds the counts
+``lateness``. The hopping statistics drop rows more than a day behind. They count each login once, in a slot as
+long as the windows' advance, since overlapping windows are sums of such slots; what earlier batches held is
+looked up in stored tables, so that no state has to fit in memory. Each batch adds the counts
 that it changed to a keyed table, so results show counts as they arrive, not only those of closed windows,
 and reading them costs the same after many batches as after few.
 """
@@ -17,14 +19,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.functions.columns import alert_text, is_failed, status_is
+from eventlens.functions.columns import alert_text, hopping_window, is_failed, status_is, utc_date
 from eventlens.operators.fraud import THRESHOLD
 from eventlens.operators.records import MESSAGE_KEY, value_contains
 from eventlens.session import work_dir
 from eventlens.sources.merged import MergedTable
+from eventlens.sources.sinks import days_of
 from eventlens.sources.tables import read_stream
+from eventlens.streaming.arrivals import Arrivals
 
 HOPPING_LATENESS = "24 hours"
+HOPPING_SIZE, HOPPING_ADVANCE = "30 minutes", "5 minutes"  # a window is a whole number of advances
+SLOT_KEYS = ["user_id", "slot_start"]
 RETENTION = "24 hours"  # of windows in each user's current activity
 WINDOW_KEYS = ["user_id", "window_start"]
 WINDOW_COUNTS = "user_id string, window_start timestamp, window_end timestamp, failed_count long"
@@ -117,28 +123,45 @@ def read_window_counts(spark: SparkSession, base_dir: str, root: str | None = No
     return window_counts_in_state(spark, f"{root}/checkpoint")
 
 
-def hopping_counts(logins: DataFrame, size: str = "30 minutes", advance: str = "5 minutes",
-                   lateness: str = HOPPING_LATENESS) -> DataFrame:
-    """Streaming failed and successful logins per user and hopping window."""
-    rows = logins.withWatermark("event_time", lateness).dropDuplicates(["seq", "event_time"])
-    return (rows.groupBy(F.window("event_time", size, advance).alias("w"), F.col("user_id"))
-            .agg(F.count_if(status_is("login_status", "FAILED")).alias("fail_count"),
-                 F.count_if(status_is("login_status", "SUCCESS")).alias("success_count"))
-            .select("user_id", F.col("w.start").alias("window_start"),
-                    F.col("w.end").alias("window_end"), "fail_count", "success_count"))
-
+def start_hopping_stats(logins: DataFrame, root: str, once: bool = True, lateness: str = HOPPING_LATENESS) -> StreamingQuery:
+    """Start the hopping statistics job. Each micro-batch adds the logins that no earlier one held to their slots
+    under ``<root>/stats``; those of the last ``lateness`` are kept under ``<root>/logins`` to tell copies."""
+    spark = logins.sparkSession
+    held = Arrivals(spark, f"{root}/logins", lateness)
+    stored = MergedTable(spark, f"{root}/stats", ["day", *SLOT_KEYS], ("day",))
+    rows = logins.select(
+        "seq", "event_time", "user_id", status_is("login_status", "FAILED").alias("failed"),
+        status_is("login_status", "SUCCESS").alias("succeeded"))
 
-def start_hopping_stats(logins: DataFrame, root: str, once: bool = True) -> StreamingQuery:
-    """Start the hopping statistics job; each micro-batch writes its updated windows."""
-    stored = MergedTable(logins.sparkSession, f"{root}/stats", WINDOW_KEYS)
-    return _start(hopping_counts(logins), stored.write, f"{root}/checkpoint", "update", once)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        fresh, _ = held.add(batch, batch_id, held.newest(batch_id))
+        if fresh.isEmpty():
+            return
+        counts = (fresh.groupBy("user_id", F.window("event_time", HOPPING_ADVANCE).alias("w"))
+                  .agg(F.count_if("failed").alias("fail_count"), F.count_if("succeeded").alias("success_count"))
+                  .select(utc_date("w.start").alias("day"), "user_id", F.col("w.start").alias("slot_start"),
+                          "fail_count", "success_count"))
+        before = stored.before(batch_id)
+        if before is not None:  # only the days of the batch are read
+            before = before.where(F.col("day").isin(days_of(fresh, "event_time"))).select(
+                F.col("user_id").alias("user"), F.col("slot_start").alias("slot"),
+                F.col("fail_count").alias("failed_before"), F.col("success_count").alias("succeeded_before"))
+            total = lambda now, earlier: (F.col(now) + F.coalesce(earlier, F.lit(0))).alias(now)
+            counts = counts.join(before, F.col("user_id").eqNullSafe(F.col("user")) & (F.col("slot_start") == F.col("slot")), "left").select(
+                "day", *SLOT_KEYS, total("fail_count", "failed_before"), total("success_count", "succeeded_before"))
+        stored.write(counts, batch_id)
+
+    return _start(rows, sink, f"{root}/checkpoint", "append", once)
 
 
 def hopping_table(spark: SparkSession, root: str) -> DataFrame:
-    """The results table: the latest counts of every (user, window)."""
-    stats = MergedTable(spark, f"{root}/stats", WINDOW_KEYS).rows(
-        "user_id string, window_start timestamp, window_end timestamp, fail_count long, success_count long")
-    return stats.select("user_id", "window_start", "window_end", "fail_count", "success_count")
+    """The latest counts of every (user, window)."""
+    slots = MergedTable(spark, f"{root}/stats", ["day", *SLOT_KEYS], ("day",)).rows(
+        "day date, user_id string, slot_start timestamp, fail_count long, success_count long")
+    return (slots.groupBy("user_id", hopping_window("slot_start", HOPPING_SIZE, HOPPING_ADVANCE).alias("w"))
+            .agg(F.sum("fail_count").alias("fail_count"), F.sum("success_count").alias("success_count"))
+            .select("user_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "fail_count", "success_count"))
 
 
 def hopping_stats_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
