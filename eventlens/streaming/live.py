@@ -6,26 +6,28 @@ enriched as soon as it is read, with what is known then, and a change that comes
 earlier rows of its department or country that are not older than itself. Both write changed rows only.
 
 Waiting is bounded by event time. A change more than ``grace`` behind the newest one before it is stale and
-ignored, so it never reaches further back; logins and user events wait for each other in Spark's join
-state until the watermark has passed them.
+ignored, so it never reaches further back; logins and user events wait for each other in stored tables until
+both streams have passed them by ``grace``.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.operators.changelog import as_of_join, validity_ranges
-from eventlens.operators.enrich import is_high_risk, off_corporate_failure, paid_over
+from eventlens.operators.enrich import interval_join, is_high_risk, off_corporate_failure, paid_over
 from eventlens.operators.scans import running_max_before
 from eventlens.session import work_dir
 from eventlens.sources.merged import MergedTable
 from eventlens.sources.tables import read_stream, read_user_stream
-from eventlens.streaming.activity import GRACE, activity_pairs
+from eventlens.streaming.activity import GRACE, WITHIN
 from eventlens.streaming.alerts import run_to_end
+from eventlens.streaming.arrivals import Arrivals
 
 
 @dataclass(frozen=True)
@@ -79,13 +81,13 @@ class _Updater:
         self.changes = MergedTable(spark, f"{root}/{derived.dimension}", ["seq"])
         self.rows = MergedTable(spark, f"{root}/{derived.name}", list(derived.keys))
 
-    def update(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store what ``batch`` adds or changes, and return these rows."""
+    def update(self, batch: DataFrame, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store what the events ``rows`` and the changes in ``batch`` add or change, and return these rows."""
         d = self.derived
         arrived = self.changes.write(batch.where(F.col("kind") == d.dimension).dropDuplicates(["seq"])
                                      .select("seq", d.by, *d.added, "event_time"), batch_id)
         changes = changes_in_time(self.changes.before(batch_id + 1), self.grace)
-        rows = batch.where(F.col("kind") == d.name).select(*d.events)
+        rows = rows.select(*d.events)
         earlier = self.rows.before(batch_id)
         if earlier is not None:
             since = (changes.join(arrived.select("seq"), "seq", "left_semi").groupBy(F.col(d.by).alias("changed"))
@@ -98,28 +100,50 @@ class _Updater:
                                           F.col("event_time"), columns=d.added), batch_id)
 
 
+class _Pairs:
+    """Pairs every login with the user events of the same user within an hour, whichever comes first."""
+
+    def __init__(self, spark: SparkSession, root: str, grace: str):
+        self.logins, self.users = (Arrivals(spark, f"{root}/{name}", grace, WITHIN) for name in ("logins", "users"))
+
+    def of(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The pairs that ``batch`` completes."""
+        # The stream that lags behind says how long both are needed.
+        newest = [side.newest(batch_id) for side in (self.logins, self.users)]
+        newest = None if None in newest else min(newest)
+        sides = []
+        for side, kind, columns in (
+                (self.logins, "login_events", ("login_seq", "user_id", "login_id", "login_status", "device", "login_time")),
+                (self.users, "user_events", ("user_seq", "user_id", "country", "salary", "user_time"))):
+            found = side.add(batch.where(F.col("kind") == kind).select("seq", *columns[1:-1], "event_time"), batch_id, newest)
+            sides.append([rows if rows is None else rows.select("seq", *columns[1:-1], "event_time").toDF(*columns) for rows in found])
+        (logins, earlier_logins), (users, earlier_users) = sides
+        join = lambda l, u: interval_join(l, u, "user_id", "login_time", "user_time")
+        pairs = join(logins, users if earlier_users is None else users.unionByName(earlier_users))
+        if earlier_logins is not None:
+            pairs = pairs.unionByName(join(earlier_logins, users))
+        return pairs.withColumn("event_time", F.greatest("login_time", "user_time"))
+
+
 def start_live_enrichment(logins: DataFrame, user_events: DataFrame, department_changes: DataFrame,
                           risk_changes: DataFrame, root: str, grace: str = GRACE, once: bool = True) -> StreamingQuery:
     """Keep the three derived tables under ``root`` up to date from four streams; see :func:`derived_table`."""
     spark = logins.sparkSession
     departments, activity = (_Updater(spark, root, derived, grace) for derived in (DEPARTMENTS, ACTIVITY))
     high_risk = MergedTable(spark, f"{root}/{HIGH_RISK}", list(ACTIVITY.keys))
+    pairs = _Pairs(spark, root, grace)
 
-    def named(df: DataFrame, kind: str) -> DataFrame:
-        return df.withColumn("kind", F.lit(kind))
-
-    pairs = activity_pairs(logins, user_events, grace).withColumn("event_time", F.greatest("login_time", "user_time"))
-    users = user_events.withColumnRenamed("seq", "user_seq").select(*DEPARTMENTS.events)
-    everything = named(pairs.select(*ACTIVITY.events), ACTIVITY.name)
-    for other in (named(users, DEPARTMENTS.name), named(department_changes, DEPARTMENTS.dimension),
-                  named(risk_changes, ACTIVITY.dimension)):
-        everything = everything.unionByName(other, allowMissingColumns=True)
+    streams = {"login_events": logins, "user_events": user_events, DEPARTMENTS.dimension: department_changes,
+               ACTIVITY.dimension: risk_changes}
+    everything = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True),
+                        [stream.withColumn("kind", F.lit(name)) for name, stream in streams.items()])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         if not batch.isEmpty():
-            departments.update(batch, batch_id)
-            changed = activity.update(batch, batch_id)
+            users = batch.where(F.col("kind") == "user_events").withColumnRenamed("seq", "user_seq")
+            departments.update(batch, users, batch_id)
+            changed = activity.update(batch, pairs.of(batch, batch_id), batch_id)
             # A later change of the country's risk can turn these rows either way.
             high_risk.write(changed.where(paid_over() & off_corporate_failure()), batch_id)
         batch.unpersist()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from datetime import datetime, timedelta
 
-from eventlens.streaming import alerts
+from eventlens.streaming import alerts, live
 from eventlens.streaming.arrivals import Arrivals
 
 
@@ -29,3 +29,8 @@ def test_rows_arrive_once_and_stale_ones_never(spark, scratch):
 def test_statistics_keep_no_state_in_memory(spark, sf0001, scratch):
     assert alerts.hopping_stats_stream(spark, sf0001, scratch).count()
     assert os.path.isdir(f"{scratch}/checkpoint/commits") and not os.path.isdir(f"{scratch}/checkpoint/state")
+
+
+def test_enrichment_keeps_no_state_in_memory(spark, sf0001, scratch):
+    assert live.live_enrichment(spark, sf0001, scratch).count()
+    assert os.path.isdir(f"{scratch}/checkpoint/commits") and not os.path.isdir(f"{scratch}/checkpoint/state")
